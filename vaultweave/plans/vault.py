@@ -312,3 +312,12 @@ def cold_path_conflicts(spark: SparkSession, root: str) -> DataFrame:
     """Archived notes whose path a live file occupies again."""
     t = Tables(spark, root)
     return retention.cold_path_conflicts(t.note_files, t.cold_notes)
+
+
+def export_notes(spark: SparkSession, root: str) -> DataFrame:
+    """Write every document of the vault table as a file under a new export folder
+    and return what was written."""
+    from vaultweave.sources.files import export_documents
+    from vaultweave.sources.state import new_run_id
+
+    return export_documents(Tables(spark, root).note_files, f"{shared_dir(spark)}/export/{new_run_id()}")
