@@ -89,3 +89,84 @@ def approx_link_target_counts(outlinks: DataFrame, rsd: float = 0.01) -> DataFra
         F.approx_count_distinct("outlinks", rsd).cast("double").alias("estimate"),
         F.count("outlinks").alias("n_links"),
     )
+
+
+def _both_ways(e: DataFrame) -> DataFrame:
+    return e.unionByName(e.select("vault_id", F.col("v").alias("u"), F.col("u").alias("v"))).distinct()
+
+
+def _large_star(e: DataFrame) -> DataFrame:
+    """Link every neighbour larger than a node to the node's smallest neighbour."""
+    nb = _both_ways(e)
+    low = nb.groupBy("vault_id", "u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
+    return (
+        nb.join(low, ["vault_id", "u"])
+        .filter(F.col("v") > F.col("u"))
+        .select("vault_id", F.col("v").alias("u"), F.col("m").alias("v"))
+        .distinct()
+    )
+
+
+def _small_star(e: DataFrame) -> DataFrame:
+    """Link a node and its smaller neighbours to the smallest of them."""
+    nb = _both_ways(e).filter(F.col("v") < F.col("u"))
+    low = nb.groupBy("vault_id", "u").agg(F.min("v").alias("m"))
+    spokes = nb.join(low, ["vault_id", "u"]).select("vault_id", F.col("v").alias("u"), F.col("m").alias("v"))
+    centre = low.select("vault_id", "u", F.col("m").alias("v"))
+    return spokes.unionByName(centre).filter(F.col("u") != F.col("v")).distinct()
+
+
+def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+    """Component label of every node of an undirected graph.
+
+    ``nodes`` has ``(vault_id, node)``, ``edges`` ``(vault_id, u, v)``.  Alternates
+    the large-star and small-star steps (Kiveris et al., 2014) until every edge
+    points at a star centre; each node's label is then the smallest node of its
+    component.  No step emits all pairs of a group, and the state is checkpointed
+    each round so plans stay short.
+    """
+    from vaultweave.session import shared_dir
+
+    shared_dir(nodes.sparkSession)
+    e = edges.filter(F.col("u") != F.col("v")).select(
+        "vault_id", F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")
+    ).distinct().checkpoint()
+    for _ in range(max_rounds):
+        e = _small_star(_large_star(e)).checkpoint()
+        centres = e.select("vault_id", F.col("v").alias("u")).distinct()
+        if e.join(centres, ["vault_id", "u"], "left_semi").isEmpty():
+            break
+    labels = e.select("vault_id", F.col("u").alias("node"), F.col("v").alias("label"))
+    return nodes.select("vault_id", "node").distinct().join(labels, ["vault_id", "node"], "left").select(
+        "vault_id", "node", F.coalesce("label", "node").alias("label")
+    )
+
+
+def link_components(edges: DataFrame, notes: DataFrame) -> DataFrame:
+    """Clusters of notes joined by links in either direction.
+
+    A link reaches every note with the target's name.  Rather than pairing every
+    linking note with every note of that name, each linked name becomes a node
+    of its own, so a popular name costs one edge per note.  ``component`` is the
+    smallest note path of the cluster and ``size`` its number of notes.
+    """
+    named = notes.select("vault_id", "path", paths.note_name("path").alias("fname"))
+    names = named.select("vault_id", F.col("fname").alias("outlinks")).distinct()
+    note_key = F.concat(F.lit("n"), F.col("path"))
+    to_name = (
+        edges.filter(F.col("outlinks").isNotNull())
+        .join(names, ["vault_id", "outlinks"], "left_semi")
+        .join(named.select("vault_id", F.col("path").alias("file")), ["vault_id", "file"], "left_semi")
+        .select("vault_id", F.concat(F.lit("n"), F.col("file")).alias("u"), F.concat(F.lit("t"), F.col("outlinks")).alias("v"))
+    )
+    has_name = named.select("vault_id", note_key.alias("u"), F.concat(F.lit("t"), F.col("fname")).alias("v")).join(
+        to_name.select("vault_id", "v").distinct(), ["vault_id", "v"], "left_semi"
+    )
+    graph = to_name.unionByName(has_name)
+    nodes = named.select("vault_id", note_key.alias("node"))
+    labels = connected_components(nodes, graph)
+    notes_only = labels.filter(F.col("node").startswith("n")).select(
+        "vault_id", F.expr("substring(node, 2)").alias("path"), "label"
+    )
+    per = notes_only.groupBy("vault_id", "label").agg(F.min("path").alias("component"), F.count(F.lit(1)).alias("size"))
+    return notes_only.join(per, ["vault_id", "label"]).select("vault_id", "path", "component", "size")

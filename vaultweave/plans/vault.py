@@ -321,3 +321,9 @@ def export_notes(spark: SparkSession, root: str) -> DataFrame:
     from vaultweave.sources.state import new_run_id
 
     return export_documents(Tables(spark, root).note_files, f"{shared_dir(spark)}/export/{new_run_id()}")
+
+
+def link_components(spark: SparkSession, root: str) -> DataFrame:
+    """Connected clusters of notes in the undirected link graph."""
+    v = Vault(spark, root)
+    return links.link_components(v.edges, v.notes)
