@@ -16,7 +16,7 @@ def _cell(v):
         return None
     if isinstance(v, float) and math.isnan(v):
         return None
-    if v is pd.NaT:
+    if v is pd.NaT or v is pd.NA:
         return None
     if isinstance(v, (list, tuple, np.ndarray)):
         return tuple(_cell(x) for x in v)
