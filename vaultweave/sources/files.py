@@ -19,13 +19,17 @@ from pyspark.sql import functions as F
 from vaultweave import schemas
 from vaultweave.sources.state import new_run_id
 
-EXPORTED = "vault_id long, path string, n_bytes long"
+EXPORTED = "vault_id long, path string, n_bytes long, error string"
 
 # The task functions below travel to executors by value, so executors need not
 # have this package installed.
 cloudpickle.register_pickle_by_value(__import__(__name__, fromlist=["_"]))
 
 
+# Longest file or folder name most file systems accept, in bytes.
+MAX_NAME_BYTES = 255
+
+
 def _safe_relative(path: str) -> bool:
     parts = path.split("/")
     return bool(path) and not path.startswith("/") and ".." not in parts and "" not in parts[:-1]
@@ -34,21 +38,30 @@ def _safe_relative(path: str) -> bool:
 def _write_files(root: str):
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
-            sizes = []
+            sizes, errors = [], []
             for vault_id, path, body in zip(pdf["vault_id"], pdf["path"], pdf["text"]):
                 if not _safe_relative(path):
-                    raise ValueError(f"refusing to write outside the vault: {path!r}")
+                    sizes.append(None)
+                    errors.append("outside_vault")
+                    continue
+                if any(len(part.encode("utf-8")) > MAX_NAME_BYTES for part in path.split("/")):
+                    sizes.append(None)
+                    errors.append("name_too_long")
+                    continue
                 data = body.encode("utf-8")
                 target = os.path.join(root, str(vault_id), *path.split("/"))
                 os.makedirs(os.path.dirname(target), exist_ok=True)
                 # Write beside the target and rename over it, so a retried task
                 # or a reader never sees a half-written file.
-                tmp = f"{target}.{os.getpid()}.partial"
+                tmp = os.path.join(os.path.dirname(target), f".{os.getpid()}.partial")
                 with open(tmp, "wb") as fh:
                     fh.write(data)
                 os.replace(tmp, target)
                 sizes.append(len(data))
-            yield pd.DataFrame({"vault_id": pdf["vault_id"], "path": pdf["path"], "n_bytes": sizes})
+                errors.append(None)
+            yield pd.DataFrame(
+                {"vault_id": pdf["vault_id"], "path": pdf["path"], "n_bytes": pd.array(sizes, dtype="Int64"), "error": errors}
+            )
 
     return write
 
@@ -58,14 +71,17 @@ def export_documents(docs: DataFrame, root: str) -> DataFrame:
     byte, and return ``(vault_id, path, n_bytes)`` of the files written.
 
     Writing is idempotent per path, so a retried or repeated task leaves the same
-    files.  The list of written files is itself saved under ``<root>/_exported/``
-    (not a vault folder), which runs the export once and keeps its result durable.
+    files.  The listing of every row, with an ``error`` for rows that cannot be
+    files (a name longer than the file system allows, a path leaving the vault),
+    is saved under ``<root>/_exported/`` (not a vault folder); this runs the
+    export once and keeps its outcome durable.
     """
     rows = docs.filter(F.col("text").isNotNull()).select("vault_id", "path", "text")
     written = rows.mapInPandas(_write_files(root), EXPORTED)
     listing = f"{root.rstrip('/')}/_exported/{new_run_id()}"
     written.write.parquet(listing)
-    return docs.sparkSession.read.parquet(listing)
+    done = docs.sparkSession.read.parquet(listing)
+    return done.filter(F.col("error").isNull()).select("vault_id", "path", "n_bytes")
 
 
 def _walk_vault(root: str):
