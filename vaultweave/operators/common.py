@@ -22,3 +22,13 @@ def keep_latest_ties(df: DataFrame, keys: Sequence[str], col: str) -> DataFrame:
     """Rows whose ``col`` equals the maximum of their ``keys`` group (ties all kept)."""
     w = Window.partitionBy(*keys)
     return df.withColumn("__max", F.max(col).over(w)).filter(F.col(col) == F.col("__max")).drop("__max")
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once into the session's shared checkpoint folder and cut its
+    lineage.  Used for intermediates that several branches of a plan read, so the
+    inputs are not scanned and parsed again per branch."""
+    from vaultweave.session import shared_dir
+
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)

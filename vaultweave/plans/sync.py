@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from vaultweave import NOW, OFFSET_MINUTES, schemas
 from vaultweave.operators import links, mining, reconcile, retention
 from vaultweave.operators import tasks as T
+from vaultweave.operators.common import materialize
 from vaultweave.plans.tasks import Feeds, fresh_store, ingest_into
 from vaultweave.plans.vault import Vault
 from vaultweave.sources.state import RunStore
@@ -90,7 +91,8 @@ def sync(
     history = ingest_into(store, t.task_completions, t.task_payloads, now, offset_minutes)
     new_completions = history.join(before, ["vault_id", "uid"], "left_anti")
     run = store.begin()
-    run.write("all_tasks", T.refresh_tasks(T.conform_active_tasks(t.task_payloads, now, offset_minutes), history))
+    unified = materialize(T.unify_tasks(T.conform_active_tasks(t.task_payloads, now, offset_minutes), history))
+    run.write("all_tasks", T.resolve_title_collisions(unified, T.title_collisions(unified)))
     run.write("new_completions", new_completions.groupBy("vault_id").agg(F.count(F.lit(1)).alias("n")))
     run.commit()
     _snapshot(store, get("docs"), t.note_dirs, get("notes"), get("deleted_notes"))

@@ -14,6 +14,7 @@ from vaultweave import NOW, OFFSET_MINUTES, schemas
 from vaultweave.functions import text
 from vaultweave.functions.times import parse_iso_utc_seconds, shift_minutes, whole_seconds_between
 from vaultweave.operators import tasks as T
+from vaultweave.operators.common import materialize
 from vaultweave.session import shared_dir
 from vaultweave.sources.state import RunStore, new_run_id
 from vaultweave.sources.tables import Tables
@@ -48,8 +49,8 @@ class Feeds:
 
     @property
     def history(self) -> DataFrame:
-        """The history one ingest from empty state produces."""
-        return self._get("history", lambda: T.completions_to_history(self.enriched, self.now, self.offset))
+        """The history one ingest from empty state produces (computed once)."""
+        return self._get("history", lambda: materialize(T.completions_to_history(self.enriched, self.now, self.offset)))
 
     @property
     def active(self) -> DataFrame:
@@ -57,7 +58,7 @@ class Feeds:
 
     @property
     def unified(self) -> DataFrame:
-        return self._get("unified", lambda: T.unify_tasks(self.active, self.history))
+        return self._get("unified", lambda: materialize(T.unify_tasks(self.active, self.history)))
 
     @property
     def collisions(self) -> DataFrame:
@@ -65,7 +66,7 @@ class Feeds:
 
     @property
     def all_tasks(self) -> DataFrame:
-        return self._get("all_tasks", lambda: T.resolve_title_collisions(self.unified, self.collisions))
+        return self._get("all_tasks", lambda: materialize(T.resolve_title_collisions(self.unified, self.collisions)))
 
 
 def fresh_store(spark: SparkSession, name: str) -> RunStore:
@@ -126,9 +127,9 @@ def refresh_task_table(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     store = fresh_store(spark, "tasks")
     history = ingest_into(store, t.task_completions, t.task_payloads)
-    active = T.conform_active_tasks(t.task_payloads, NOW)
+    unified = materialize(T.unify_tasks(T.conform_active_tasks(t.task_payloads, NOW), history))
     run = store.begin()
-    run.write("all_tasks", T.refresh_tasks(active, history))
+    run.write("all_tasks", T.resolve_title_collisions(unified, T.title_collisions(unified)))
     run.commit()
     return store.read("all_tasks", schemas.HISTORY)
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from vaultweave import INDEX_NOTE, NOW, schemas
 from vaultweave.functions import paths
 from vaultweave.operators import links, mining, retention
+from vaultweave.operators.common import materialize
 from vaultweave.session import shared_dir
 from vaultweave.sources.state import RunStore
 from vaultweave.sources.tables import Tables
@@ -38,11 +39,11 @@ class Vault:
 
     @property
     def catalog(self) -> DataFrame:
-        return self._get("catalog", lambda: mining.note_catalog(self.notes))
+        return self._get("catalog", lambda: materialize(mining.note_catalog(self.notes)))
 
     @property
     def outlinks(self) -> DataFrame:
-        return self._get("outlinks", lambda: mining.note_outlinks(self.notes))
+        return self._get("outlinks", lambda: materialize(mining.note_outlinks(self.notes)))
 
     @property
     def edges(self) -> DataFrame:
