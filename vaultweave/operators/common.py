@@ -32,3 +32,19 @@ def materialize(df: DataFrame) -> DataFrame:
 
     shared_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+# Largest per-vault side that is broadcast to every task (rows).  Such sides
+# have one row per vault, so they grow with the number of vaults, not the data.
+MAX_BROADCAST_ROWS = 2_000_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """``df`` computed once and marked for broadcast when its checked row count is
+    at most ``max_rows``; otherwise left to an ordinary shuffled join.
+
+    Used for per-vault sides joined on ``vault_id`` alone: shuffling those joins
+    would send all rows of a large vault to one task.
+    """
+    small = materialize(df)
+    return F.broadcast(small) if small.count() <= max_rows else small

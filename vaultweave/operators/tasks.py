@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from vaultweave import OFFSET_MINUTES, schemas
 from vaultweave.functions.times import fetch_format, naive, parse_iso_utc_seconds, shift_minutes
-from vaultweave.operators.common import keep_first
+from vaultweave.operators.common import broadcast_if_small, keep_first
 from vaultweave.session import shared_dir
 
 HISTORY_COLUMNS = [f.name for f in schemas.HISTORY.fields]
@@ -69,7 +69,7 @@ def high_watermark(history: DataFrame, offset_minutes: int = OFFSET_MINUTES) ->
 def since_watermark(feed: DataFrame, watermarks: DataFrame) -> DataFrame:
     """Parseable feed rows at or after their vault's watermark; a vault without one
     keeps everything.  Expects ``completed_utc`` on the feed."""
-    wm = watermarks.select("vault_id", "since_ts")
+    wm = broadcast_if_small(watermarks.select("vault_id", "since_ts"))
     return (
         feed.filter(F.col("completed_utc").isNotNull())
         .join(wm, ["vault_id"], "left")
@@ -245,7 +245,7 @@ def task_root_ancestors(payloads: DataFrame, max_rounds: int = 64) -> DataFrame:
     """
     shared_dir(payloads.sparkSession)
     p = distinct_payloads(payloads).select("vault_id", "id", "parent_id")
-    sizes = p.groupBy("vault_id").agg(F.count(F.lit(1)).alias("__n"))
+    sizes = broadcast_if_small(p.groupBy("vault_id").agg(F.count(F.lit(1)).alias("__n")))
     ids = p.select("vault_id", F.col("id").alias("parent_id")).withColumn("__ok", F.lit(True))
     init = p.join(ids, ["vault_id", "parent_id"], "left").select(
         "vault_id",

@@ -14,7 +14,7 @@ from vaultweave import NOW, OFFSET_MINUTES, schemas
 from vaultweave.functions import text
 from vaultweave.functions.times import parse_iso_utc_seconds, shift_minutes, whole_seconds_between
 from vaultweave.operators import tasks as T
-from vaultweave.operators.common import materialize
+from vaultweave.operators.common import broadcast_if_small, materialize
 from vaultweave.session import shared_dir
 from vaultweave.sources.state import RunStore, new_run_id
 from vaultweave.sources.tables import Tables
@@ -93,7 +93,7 @@ def ingest_into(
     at or after the watermark can overlap the batch, so only they are compared.
     """
     history = store.read("completed_tasks_history", schemas.HISTORY)
-    wm = T.high_watermark(history, offset_minutes)
+    wm = broadcast_if_small(T.high_watermark(history, offset_minutes))
     rows = T.with_completion_time(feed)
     fetched = rows.join(wm.select("vault_id", "since_ts"), ["vault_id"], "left").filter(
         F.col("since_ts").isNull() | F.col("completed_utc").isNull() | (F.col("completed_utc") >= F.col("since_ts"))
