@@ -71,3 +71,17 @@ def test_vaults_do_not_affect_each_other(spark):
         whole = job(spark, root).filter(F.col("vault_id") == one)
         alone = job(spark, sub)
         assert rows(spark_rows(alone)) == rows(spark_rows(whole)), job.__name__
+
+
+def test_json_feeds_round_trip(spark):
+    from vaultweave.sources.feeds import read_task_feed, write_completion_pages
+
+    t = Tables(spark, data_dir(SMALL))
+    out = tempfile.mkdtemp(prefix="feed-")
+    write_completion_pages(t.task_completions, f"{out}/completions", page_size=50)
+    back = read_task_feed(spark, f"{out}/completions", "completions", landed_at="2024-06-01 00:00:00")
+    cols = ["vault_id", "id", "task_id", "completed_at"]
+    assert rows(spark_rows(back.select(*cols))) == rows(spark_rows(t.task_completions.select(*cols)))
+    t.task_payloads.write.json(f"{out}/tasks")
+    tasks = read_task_feed(spark, f"{out}/tasks", "tasks")
+    assert rows(spark_rows(tasks)) == rows(spark_rows(t.task_payloads))
