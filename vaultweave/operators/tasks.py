@@ -37,12 +37,21 @@ def distinct_payloads(payloads: DataFrame) -> DataFrame:
     return payloads.dropDuplicates(["vault_id", "id"])
 
 
-def classify_completions(feed: DataFrame, payloads: DataFrame) -> DataFrame:
-    """Every delivered row with ``completed_utc`` and the first issue that applies:
-    ``missing_time``, ``bad_time``, ``unknown_task``, ``repeat`` (each copy of an id
-    beyond the first), or null for a usable row."""
-    known = payloads.select("vault_id", F.col("id").alias("task_id")).distinct().withColumn("__known", F.lit(True))
-    rows = with_completion_time(feed).join(known, ["vault_id", "task_id"], "left")
+def check_completions(feed: DataFrame, payloads: DataFrame) -> DataFrame:
+    """Every delivered row, matched to its task payload by one left join on
+    ``(vault_id, task_id)``, with ``completed_utc`` and the first issue that
+    applies: ``missing_time``, ``bad_time``, ``unknown_task``, ``repeat`` (each copy
+    of an id beyond the first), or null for a usable row.
+
+    Usable rows carry the payload's fields, so a single pass over the feed gives
+    both the quarantine and the rows to enrich.
+    """
+    fields = [c for c in PAYLOAD_FIELDS if c != "id"]
+    pl = distinct_payloads(payloads).select(
+        "vault_id", F.col("id").alias("task_id"), *fields, F.lit(True).alias("__known")
+    )
+    rows = with_completion_time(feed.select("vault_id", "id", "task_id", "completed_at", "landed_at"))
+    rows = rows.join(pl, ["vault_id", "task_id"], "left")
     copy = F.row_number().over(Window.partitionBy("vault_id", "id").orderBy("landed_at"))
     issue = (
         F.when(F.col("completed_at").isNull(), "missing_time")
@@ -50,7 +59,21 @@ def classify_completions(feed: DataFrame, payloads: DataFrame) -> DataFrame:
         .when(F.col("__known").isNull(), "unknown_task")
         .when(copy > 1, "repeat")
     )
-    return rows.withColumn("issue", issue).select(
+    return rows.withColumn("issue", issue).drop("__known")
+
+
+def checked_to_enriched(checked: DataFrame) -> DataFrame:
+    """Usable checked rows in the shape of ``enrich_completions`` (plus ``completed_utc``)."""
+    return checked.filter(F.col("issue").isNull()).select(
+        "vault_id", F.col("id").alias("uid"), "completed_at", "completed_utc", F.col("task_id").alias("id"),
+        *[c for c in PAYLOAD_FIELDS if c != "id"],
+    )
+
+
+def classify_completions(feed: DataFrame, payloads: DataFrame) -> DataFrame:
+    """Every delivered row with ``completed_utc`` and its first issue (see
+    ``check_completions``), without the payload fields."""
+    return check_completions(feed, payloads).select(
         "vault_id", "id", "task_id", "completed_at", "completed_utc", "issue", "landed_at"
     )
 

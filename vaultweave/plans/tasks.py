@@ -97,13 +97,12 @@ def ingest_into(
     rows = T.with_completion_time(feed)
     fetched = rows.join(wm.select("vault_id", "since_ts"), ["vault_id"], "left").filter(
         F.col("since_ts").isNull() | F.col("completed_utc").isNull() | (F.col("completed_utc") >= F.col("since_ts"))
-    ).drop("since_ts")
-    checked = T.classify_completions(fetched.drop("completed_utc"), payloads)
+    ).drop("since_ts", "completed_utc")
+    checked = materialize(T.check_completions(fetched, payloads))
     quarantine = checked.filter(F.col("issue").isNotNull() & (F.col("issue") != "repeat")).select(
         *[f.name for f in schemas.QUARANTINE.fields]
     )
-    good = fetched.filter(F.col("completed_utc").isNotNull())
-    batch = T.completions_to_history(T.enrich_completions(good, payloads), now, offset_minutes)
+    batch = T.completions_to_history(T.checked_to_enriched(checked), now, offset_minutes)
     held = history.join(wm.select("vault_id", "since_ts"), ["vault_id"]).filter(
         F.col("completed_at") >= F.col("since_ts")
     )

@@ -20,18 +20,17 @@ from pyspark.sql.streaming import StreamingQuery
 
 from vaultweave import NOW, OFFSET_MINUTES, schemas
 from vaultweave.operators import tasks as T
+from vaultweave.operators.common import materialize
 from vaultweave.sources.state import Run, RunStore
 
 
 def _append_batch(store: RunStore, payloads: DataFrame, now: str, offset_minutes: int):
     def handle(batch: DataFrame, batch_id: int) -> None:
-        rows = T.with_completion_time(batch.drop("__event_time"))
-        checked = T.classify_completions(rows.drop("completed_utc"), payloads)
+        checked = materialize(T.check_completions(batch.drop("__event_time"), payloads))
         quarantine = checked.filter(F.col("issue").isin("missing_time", "bad_time", "unknown_task")).select(
             *[f.name for f in schemas.QUARANTINE.fields]
         )
-        good = rows.filter(F.col("completed_utc").isNotNull())
-        new_rows = T.completions_to_history(T.enrich_completions(good, payloads), now, offset_minutes)
+        new_rows = T.completions_to_history(T.checked_to_enriched(checked), now, offset_minutes)
         run = Run(store, f"stream-{batch_id:012d}")
         run.write("completed_tasks_history", new_rows, mode="append")
         run.write("completion_quarantine", quarantine, mode="append")
