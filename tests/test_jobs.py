@@ -47,11 +47,13 @@ def test_second_sync_creates_and_renames_nothing(spark):
 
 
 def test_export_then_scan_round_trips(spark):
-    files = Tables(spark, data_dir(SMALL)).note_files
+    long_name = "x" * 300 + " ü.md"  # made-up name longer than a file system allows
+    extra = spark.createDataFrame([(7, f"deep/{long_name}", "body\r\n", None, None)], Tables(spark, data_dir(SMALL)).note_files.schema)
+    files = Tables(spark, data_dir(SMALL)).note_files.unionByName(extra)
     out = tempfile.mkdtemp(prefix="export-")
     written = export_documents(files, out)
     again = export_documents(files, out)
-    assert written.count() == again.count() > 0
+    assert written.count() == again.count() == files.filter(F.col("text").isNotNull()).count()
     back = scan_documents(spark, out).select("vault_id", "path", "text")
     src = files.filter(F.col("text").isNotNull()).join(written.select("vault_id", "path"), ["vault_id", "path"], "left_semi")
     assert rows(spark_rows(back)) == rows(spark_rows(src.select("vault_id", "path", "text")))

@@ -7,6 +7,7 @@ passes document text through the driver.  Layout: ``<root>/<vault_id>/<path>``.
 
 from __future__ import annotations
 
+import hashlib
 import os
 from collections.abc import Iterator
 from datetime import datetime, timezone
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 from vaultweave import schemas
 from vaultweave.sources.state import new_run_id
 
-EXPORTED = "vault_id long, path string, n_bytes long, error string"
+EXPORTED = "vault_id long, path string, n_bytes long, stored_path string, error string"
 
 # The task functions below travel to executors by value, so executors need not
 # have this package installed.
@@ -30,6 +31,23 @@ cloudpickle.register_pickle_by_value(__import__(__name__, fromlist=["_"]))
 MAX_NAME_BYTES = 255
 
 
+def fit_name(name: str) -> str:
+    """``name`` if the file system accepts it, else a shortened name that keeps its
+    start and extension and adds a hash of the whole name, so it stays unique."""
+    raw = name.encode("utf-8")
+    if len(raw) <= MAX_NAME_BYTES:
+        return name
+    stem, dot, ext = name.rpartition(".")
+    suffix = f"~{hashlib.sha1(raw).hexdigest()[:16]}" + (f".{ext}" if dot and len(ext) <= 16 else "")
+    head = raw[: MAX_NAME_BYTES - len(suffix.encode("utf-8"))].decode("utf-8", errors="ignore")
+    return head + suffix
+
+
+def stored_path(path: str) -> str:
+    """The relative path a document is stored under (overlong names shortened)."""
+    return "/".join(fit_name(part) for part in path.split("/"))
+
+
 def _safe_relative(path: str) -> bool:
     parts = path.split("/")
     return bool(path) and not path.startswith("/") and ".." not in parts and "" not in parts[:-1]
@@ -38,18 +56,17 @@ def _safe_relative(path: str) -> bool:
 def _write_files(root: str):
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
-            sizes, errors = [], []
+            sizes, stored, errors = [], [], []
             for vault_id, path, body in zip(pdf["vault_id"], pdf["path"], pdf["text"]):
                 if not _safe_relative(path):
                     sizes.append(None)
+                    stored.append(None)
                     errors.append("outside_vault")
                     continue
-                if any(len(part.encode("utf-8")) > MAX_NAME_BYTES for part in path.split("/")):
-                    sizes.append(None)
-                    errors.append("name_too_long")
-                    continue
+                rel = stored_path(path)
+                stored.append(None if rel == path else rel)
                 data = body.encode("utf-8")
-                target = os.path.join(root, str(vault_id), *path.split("/"))
+                target = os.path.join(root, str(vault_id), *rel.split("/"))
                 os.makedirs(os.path.dirname(target), exist_ok=True)
                 # Write beside the target and rename over it, so a retried task
                 # or a reader never sees a half-written file.
@@ -60,7 +77,13 @@ def _write_files(root: str):
                 sizes.append(len(data))
                 errors.append(None)
             yield pd.DataFrame(
-                {"vault_id": pdf["vault_id"], "path": pdf["path"], "n_bytes": pd.array(sizes, dtype="Int64"), "error": errors}
+                {
+                    "vault_id": pdf["vault_id"],
+                    "path": pdf["path"],
+                    "n_bytes": pd.array(sizes, dtype="Int64"),
+                    "stored_path": stored,
+                    "error": errors,
+                }
             )
 
     return write
@@ -71,10 +94,11 @@ def export_documents(docs: DataFrame, root: str) -> DataFrame:
     byte, and return ``(vault_id, path, n_bytes)`` of the files written.
 
     Writing is idempotent per path, so a retried or repeated task leaves the same
-    files.  The listing of every row, with an ``error`` for rows that cannot be
-    files (a name longer than the file system allows, a path leaving the vault),
-    is saved under ``<root>/_exported/`` (not a vault folder); this runs the
-    export once and keeps its outcome durable.
+    files.  A file or folder name longer than the file system allows is stored
+    under ``fit_name`` of it.  The listing of every row, with the stored path of
+    renamed ones and an ``error`` for paths leaving the vault, is saved under
+    ``<root>/_exported/`` (not a vault folder); it runs the export once, keeps its
+    outcome durable and lets ``scan_documents`` restore the original paths.
     """
     rows = docs.filter(F.col("text").isNotNull()).select("vault_id", "path", "text")
     written = rows.mapInPandas(_write_files(root), EXPORTED)
@@ -137,4 +161,15 @@ def scan_documents(spark: SparkSession, root: str, partitions: int | None = None
     found = listing.mapInPandas(_walk_vault(root), "vault_id long, path string")
     spread = found.repartition(n, "vault_id", "path")
     docs = spread.mapInPandas(_read_files(root), schemas.DOCS)
+    index = os.path.join(root, "_exported")
+    if os.path.isdir(index):
+        renamed = (
+            spark.read.schema(EXPORTED).parquet(os.path.join(index, "*"))
+            .filter(F.col("stored_path").isNotNull())
+            .select("vault_id", F.col("stored_path").alias("path"), F.col("path").alias("__original"))
+            .distinct()
+        )
+        docs = docs.join(renamed, ["vault_id", "path"], "left").select(
+            "vault_id", F.coalesce("__original", "path").alias("path"), "text", "ctime", "mtime"
+        )
     return docs
