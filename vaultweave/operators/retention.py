@@ -8,13 +8,13 @@ task id.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vaultweave import IDLE_DAYS, INDEX_NOTE
 from vaultweave.functions import paths
 from vaultweave.functions.times import naive, whole_days_between
-from vaultweave.operators.common import keep_first, keep_latest_ties
+from vaultweave.operators.common import broadcast_if_small, keep_first, keep_latest_ties
 
 LOG_COLUMNS = ["vault_id", "file", "fname", "ctime", "mtime", "todoist_id", "idle_time", "archival_timestamp"]
 DOC_COLUMNS = ["vault_id", "path", "text", "ctime", "mtime"]
@@ -113,17 +113,58 @@ def merge_archive_log(old: DataFrame, new: DataFrame, cold: DataFrame) -> DataFr
     return latest.join(cold_paths, ["vault_id", "file"], "left_semi")
 
 
-def archive_index(cold: DataFrame, index: str = INDEX_NOTE) -> DataFrame:
+def rank_within_vault(df: DataFrame, order: list[str], partitions: int | None = None) -> DataFrame:
+    """Add ``rank`` (1, 2, ...) within each vault in the given order, without
+    sorting a whole vault in one task.
+
+    Rows are range-partitioned on ``(vault_id, *order)`` and sorted within
+    partitions; a row's position in its partition comes from
+    ``monotonically_increasing_id``.  Per (partition, vault) counts are small
+    (at most partitions + vaults rows), and their running sums give each
+    partition's offset within the vault.  ``order`` must be a total order.
+    """
+    spark = df.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    low_bits = (1 << 33) - 1
+    s = (
+        df.repartitionByRange(n, "vault_id", *order)
+        .sortWithinPartitions("vault_id", *order)
+        .withColumn("__mid", F.monotonically_increasing_id())
+        .withColumn("__part", F.shiftright("__mid", 33))
+        .withColumn("__pos", F.col("__mid").bitwiseAND(F.lit(low_bits)))
+    )
+    stats = s.groupBy("vault_id", "__part").agg(F.min("__pos").alias("__first"), F.count(F.lit(1)).alias("__n"))
+    before = Window.partitionBy("vault_id").orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
+    stats = stats.withColumn("__offset", F.coalesce(F.sum("__n").over(before), F.lit(0)))
+    stats = broadcast_if_small(stats.select("vault_id", "__part", "__first", "__offset"))
+    return s.join(stats, ["vault_id", "__part"]).withColumn(
+        "rank", (F.col("__pos") - F.col("__first") + F.col("__offset") + 1).cast("bigint")
+    ).drop("__mid", "__part", "__pos", "__first", "__offset")
+
+
+def archive_index(cold: DataFrame, index: str = INDEX_NOTE, chunk_lines: int = 5000) -> DataFrame:
     """One index note per vault with cold notes: lines ``N. [[name]]`` ordered by
-    name then path, joined by '\\n'.
+    name then path, joined by '\n'.
 
-    The index is one document per vault by definition, so its lines are gathered
-    per vault; only the name and path of each cold note travel.
+    Lines are numbered by a distributed rank and joined in chunks of
+    ``chunk_lines`` in parallel; the last step per vault only concatenates the
+    chunk strings, so no task sorts or formats a whole vault.
     """
     entries = cold.select("vault_id", paths.note_name("path").alias("name"), "path")
-    per_vault = entries.groupBy("vault_id").agg(F.array_sort(F.collect_list(F.struct("name", "path"))).alias("e"))
-    lines = F.transform("e", lambda x, i: F.concat((i + 1).cast("string"), F.lit(". [["), x["name"], F.lit("]]")))
-    return per_vault.select("vault_id", F.lit(index).alias("path"), F.array_join(lines, "\n").alias("text"))
+    ranked = rank_within_vault(entries, ["name", "path"])
+    lines = ranked.select(
+        "vault_id",
+        F.floor((F.col("rank") - 1) / F.lit(chunk_lines)).alias("chunk"),
+        "rank",
+        F.concat(F.col("rank").cast("string"), F.lit(". [["), F.col("name"), F.lit("]]")).alias("line"),
+    )
+    chunks = lines.groupBy("vault_id", "chunk").agg(
+        F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("rank", "line"))), lambda x: x["line"]), "\n").alias("part")
+    )
+    notes = chunks.groupBy("vault_id").agg(
+        F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("chunk", "part"))), lambda x: x["part"]), "\n").alias("text")
+    )
+    return notes.select("vault_id", F.lit(index).alias("path"), "text")
 
 
 def stale_index_entries(index_links: DataFrame, cold: DataFrame) -> DataFrame:
