@@ -289,3 +289,14 @@ def test_approx_targets_within_five_percent(spark):
     for r in links.approx_link_target_counts(o).collect():
         exact = min(5000, r["vault_id"] * 700)
         assert abs(r["estimate"] - exact) <= 0.05 * exact and r["n_links"] == 5000
+
+
+def test_fetch_cap_keeps_earliest_per_vault(spark):
+    feed = spark.createDataFrame(
+        [(v, f"{v}-{i}", ts(f"2024-01-0{i} 00:00:00")) for v in (1, 2) for i in range(1, 6)],
+        "vault_id long, id string, completed_utc timestamp_ntz",
+    )
+    wm = spark.createDataFrame([(1, ts("2024-01-02 00:00:00"))], "vault_id long, since_ts timestamp_ntz")
+    got = sorted((r["vault_id"], r["id"]) for r in T.since_watermark(feed, wm, limit=2).collect())
+    assert got == [(1, "1-2"), (1, "1-3"), (2, "2-1"), (2, "2-2")]
+    assert T.since_watermark(feed, wm).count() == 9

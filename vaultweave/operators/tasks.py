@@ -89,16 +89,26 @@ def high_watermark(history: DataFrame, offset_minutes: int = OFFSET_MINUTES) ->
     )
 
 
-def since_watermark(feed: DataFrame, watermarks: DataFrame) -> DataFrame:
+def since_watermark(feed: DataFrame, watermarks: DataFrame, limit: int | None = None) -> DataFrame:
     """Parseable feed rows at or after their vault's watermark; a vault without one
-    keeps everything.  Expects ``completed_utc`` on the feed."""
+    keeps everything.  Expects ``completed_utc`` on the feed.
+
+    ``limit`` caps each vault's fetch to its earliest ``limit`` completions (by
+    time, then id), as a paged task service would; by default nothing is capped.
+    The cap is a ``row_number`` filter that Spark pre-applies in every map task,
+    so a large vault sends at most ``limit`` rows per task to the final ranking.
+    """
     wm = broadcast_if_small(watermarks.select("vault_id", "since_ts"))
-    return (
+    rows = (
         feed.filter(F.col("completed_utc").isNotNull())
         .join(wm, ["vault_id"], "left")
         .filter(F.col("since_ts").isNull() | (F.col("completed_utc") >= F.col("since_ts")))
         .drop("since_ts")
     )
+    if limit is None:
+        return rows
+    w = Window.partitionBy("vault_id").orderBy("completed_utc", "id")
+    return rows.withColumn("__rn", F.row_number().over(w)).filter(F.col("__rn") <= limit).drop("__rn")
 
 
 def enrich_completions(events: DataFrame, payloads: DataFrame) -> DataFrame:
