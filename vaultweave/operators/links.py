@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vaultweave.functions import paths
+from vaultweave.functions import paths, text
 
 
 def link_edges(outlinks: DataFrame) -> DataFrame:
@@ -170,3 +170,31 @@ def link_components(edges: DataFrame, notes: DataFrame) -> DataFrame:
     )
     per = notes_only.groupBy("vault_id", "label").agg(F.min("path").alias("component"), F.count(F.lit(1)).alias("size"))
     return notes_only.join(per, ["vault_id", "label"]).select("vault_id", "path", "component", "size")
+
+
+def note_link_lists(notes: DataFrame) -> DataFrame:
+    """``(vault_id, file, fname, links)``: each note's link targets in order, one
+    row per note.  Edges and out-degrees follow from it without a shuffle."""
+    return notes.select(
+        "vault_id", F.col("path").alias("file"), paths.note_name("path").alias("fname"), text.wiki_links("text").alias("links")
+    )
+
+
+def outlinks_from_lists(lists: DataFrame) -> DataFrame:
+    """Link occurrences, a null row for a note without links (as ``note_outlinks``)."""
+    return lists.select("vault_id", "file", F.explode_outer("links").alias("outlinks"))
+
+
+def edges_from_lists(lists: DataFrame) -> DataFrame:
+    """Distinct edges per note (as ``link_edges``), given one row per note."""
+    return lists.select("vault_id", "file", F.explode_outer(F.array_distinct("links")).alias("outlinks"), "fname")
+
+
+def degrees_from_lists(lists: DataFrame) -> DataFrame:
+    """``link_degrees`` from per-note link lists: the out-degree is the size of the
+    distinct list, so only the in-links are aggregated across notes."""
+    out = lists.select("vault_id", "file", "fname", F.size(F.array_distinct("links")).cast("bigint").alias("outlink_cnt"))
+    inc = inlink_counts(edges_from_lists(lists))
+    return out.join(inc, (out.vault_id == inc.vault_id) & (out.fname == inc.target), "left").select(
+        out.vault_id, "file", "fname", "outlink_cnt", F.coalesce("inlink_cnt", F.lit(0)).cast("bigint").alias("inlink_cnt")
+    )

@@ -41,17 +41,22 @@ class Vault:
     def catalog(self) -> DataFrame:
         return self._get("catalog", lambda: materialize(mining.note_catalog(self.notes)))
 
+    @property
+    def link_lists(self) -> DataFrame:
+        """Each note's link targets, computed once from the text."""
+        return self._get("link_lists", lambda: materialize(links.note_link_lists(self.notes)))
+
     @property
     def outlinks(self) -> DataFrame:
-        return self._get("outlinks", lambda: materialize(mining.note_outlinks(self.notes)))
+        return self._get("outlinks", lambda: links.outlinks_from_lists(self.link_lists))
 
     @property
     def edges(self) -> DataFrame:
-        return self._get("edges", lambda: links.link_edges(self.outlinks))
+        return self._get("edges", lambda: links.edges_from_lists(self.link_lists))
 
     @property
     def degrees(self) -> DataFrame:
-        return self._get("degrees", lambda: links.link_degrees(self.edges))
+        return self._get("degrees", lambda: links.degrees_from_lists(self.link_lists))
 
     @property
     def orphans(self) -> DataFrame:
