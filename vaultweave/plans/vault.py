@@ -15,7 +15,7 @@ from vaultweave.functions import paths
 from vaultweave.operators import links, mining, retention
 from vaultweave.operators.common import materialize
 from vaultweave.session import shared_dir
-from vaultweave.sources.state import RunStore
+from vaultweave.sources.state import RunStore, new_run_id
 from vaultweave.sources.tables import Tables
 
 
@@ -92,7 +92,8 @@ class Vault:
 
 
 def _store(spark: SparkSession, name: str) -> RunStore:
-    return RunStore(spark, f"{shared_dir(spark)}/{name}")
+    """A new, empty state store for one run of a job."""
+    return RunStore(spark, f"{shared_dir(spark)}/{name}/{new_run_id()}")
 
 
 # ---- scan and catalogue -------------------------------------------------------
@@ -324,7 +325,6 @@ def export_notes(spark: SparkSession, root: str) -> DataFrame:
     """Write every document of the vault table as a file under a new export folder
     and return what was written."""
     from vaultweave.sources.files import export_documents
-    from vaultweave.sources.state import new_run_id
 
     return export_documents(Tables(spark, root).note_files, f"{shared_dir(spark)}/export/{new_run_id()}")
 
