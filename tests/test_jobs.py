@@ -87,3 +87,16 @@ def test_json_feeds_round_trip(spark):
     t.task_payloads.write.json(f"{out}/tasks")
     tasks = read_task_feed(spark, f"{out}/tasks", "tasks")
     assert rows(spark_rows(tasks)) == rows(spark_rows(t.task_payloads))
+
+
+def test_folder_scan_lists_empty_and_dotted_folders(spark):
+    from vaultweave.operators import mining
+    from vaultweave.sources.files import scan_folders
+
+    out = tempfile.mkdtemp(prefix="folders-")
+    for rel in ("3/+ journal", "3/.trash", "3/a.b/c", "3/work/empty"):
+        os.makedirs(os.path.join(out, rel))
+    got = sorted((r["vault_id"], r["path"]) for r in scan_folders(spark, out).collect())
+    assert got == [(3, "+ journal"), (3, ".trash"), (3, "a.b"), (3, "a.b/c"), (3, "work"), (3, "work/empty")]
+    cat = sorted(r["folder"] for r in mining.folder_catalog(scan_folders(spark, out)).collect())
+    assert cat == ["empty", "journal", "work"]

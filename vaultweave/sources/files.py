@@ -173,3 +173,28 @@ def scan_documents(spark: SparkSession, root: str, partitions: int | None = None
             "vault_id", F.coalesce("__original", "path").alias("path"), "text", "ctime", "mtime"
         )
     return docs
+
+
+def _walk_folders(root: str):
+    def walk(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            vids, rels = [], []
+            for vault in pdf["vault"]:
+                base = os.path.join(root, vault)
+                for here, _dirs, _files in os.walk(base):
+                    rel = os.path.relpath(here, base)
+                    if rel != ".":
+                        vids.append(int(vault))
+                        rels.append(rel.replace(os.sep, "/"))
+            yield pd.DataFrame({"vault_id": pd.Series(vids, dtype="int64"), "path": pd.Series(rels, dtype="object")})
+
+    return walk
+
+
+def scan_folders(spark: SparkSession, root: str) -> DataFrame:
+    """Every folder under ``<root>/<vault_id>/`` as ``(vault_id, path)``, empty and
+    dotted ones included, listed on executors one vault per task."""
+    vaults = [d for d in sorted(os.listdir(root)) if d.isdigit()]
+    n = max(1, min(len(vaults), spark.sparkContext.defaultParallelism))
+    listing = spark.createDataFrame([(v,) for v in vaults], "vault string").repartition(n)
+    return listing.mapInPandas(_walk_folders(root), schemas.DIRS)
