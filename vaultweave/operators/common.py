@@ -25,13 +25,17 @@ def keep_latest_ties(df: DataFrame, keys: Sequence[str], col: str) -> DataFrame:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once into the session's shared checkpoint folder and cut its
-    lineage.  Used for intermediates that several branches of a plan read, so the
-    inputs are not scanned and parsed again per branch."""
+    """Compute ``df`` once into a Parquet table in the session's shared folder and
+    read it back, which cuts its lineage.  Used for intermediates that several
+    branches of a plan read, so the inputs are not scanned and parsed again per
+    branch.  (A reliable ``checkpoint()`` would compute the plan twice: once to
+    count and once to write.)"""
     from vaultweave.session import shared_dir
+    from vaultweave.sources.state import new_run_id
 
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    path = f"{shared_dir(df.sparkSession)}/materialized/{new_run_id()}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 # Largest per-vault side that is broadcast to every task (rows).  Such sides

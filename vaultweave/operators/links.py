@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vaultweave.functions import paths, text
+from vaultweave.operators.common import materialize
 
 
 def link_edges(outlinks: DataFrame) -> DataFrame:
@@ -122,17 +123,16 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
     ``nodes`` has ``(vault_id, node)``, ``edges`` ``(vault_id, u, v)``.  Alternates
     the large-star and small-star steps (Kiveris et al., 2014) until every edge
     points at a star centre; each node's label is then the smallest node of its
-    component.  No step emits all pairs of a group, and the state is checkpointed
-    each round so plans stay short.
+    component.  No step emits all pairs of a group, and the state is written to
+    the shared folder each round so plans stay short.
     """
-    from vaultweave.session import shared_dir
-
-    shared_dir(nodes.sparkSession)
-    e = edges.filter(F.col("u") != F.col("v")).select(
-        "vault_id", F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")
-    ).distinct().checkpoint()
+    e = materialize(
+        edges.filter(F.col("u") != F.col("v"))
+        .select("vault_id", F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v"))
+        .distinct()
+    )
     for _ in range(max_rounds):
-        e = _small_star(_large_star(e)).checkpoint()
+        e = materialize(_small_star(_large_star(e)))
         centres = e.select("vault_id", F.col("v").alias("u")).distinct()
         if e.join(centres, ["vault_id", "u"], "left_semi").isEmpty():
             break

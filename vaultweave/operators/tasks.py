@@ -13,8 +13,7 @@ from pyspark.sql import functions as F
 
 from vaultweave import OFFSET_MINUTES, schemas
 from vaultweave.functions.times import fetch_format, naive, parse_iso_utc_seconds, shift_minutes
-from vaultweave.operators.common import broadcast_if_small, keep_first
-from vaultweave.session import shared_dir
+from vaultweave.operators.common import broadcast_if_small, keep_first, materialize
 
 HISTORY_COLUMNS = [f.name for f in schemas.HISTORY.fields]
 PAYLOAD_FIELDS = ["id", "content", "parent_id", "created_at", "labels", "url", "due", "is_completed", "priority", "description"]
@@ -274,9 +273,8 @@ def task_root_ancestors(payloads: DataFrame, max_rounds: int = 64) -> DataFrame:
     Each round every unresolved task jumps to its pointer's pointer, so depth
     ``d`` resolves in ``log2(d)`` rounds.  A task whose jumps exceed the size of
     its vault is on or leads into a cycle and gets nulls.  The state is
-    checkpointed each round to keep plans short.
+    written to the shared folder each round to keep plans short.
     """
-    shared_dir(payloads.sparkSession)
     p = distinct_payloads(payloads).select("vault_id", "id", "parent_id")
     sizes = broadcast_if_small(p.groupBy("vault_id").agg(F.count(F.lit(1)).alias("__n")))
     ids = p.select("vault_id", F.col("id").alias("parent_id")).withColumn("__ok", F.lit(True))
@@ -287,7 +285,7 @@ def task_root_ancestors(payloads: DataFrame, max_rounds: int = 64) -> DataFrame:
         F.when(F.col("__ok"), F.lit(1)).otherwise(F.lit(0)).cast("bigint").alias("depth"),
         F.col("__ok").isNull().alias("done"),
     ).join(sizes, ["vault_id"])
-    state = init.checkpoint()
+    state = materialize(init)
     for _ in range(max_rounds):
         open_rows = state.filter(~F.col("done") & (F.col("depth") <= F.col("__n")))
         if open_rows.isEmpty():
@@ -297,7 +295,7 @@ def task_root_ancestors(payloads: DataFrame, max_rounds: int = 64) -> DataFrame:
             "vault_id", "id", F.col("a2").alias("anc"), (F.col("depth") + F.col("d2")).alias("depth"), F.col("done2").alias("done"), "__n"
         )
         rest = state.join(open_rows.select("vault_id", "id"), ["vault_id", "id"], "left_anti")
-        state = rest.unionByName(stepped).checkpoint()
+        state = materialize(rest.unionByName(stepped))
     return state.select(
         "vault_id",
         "id",

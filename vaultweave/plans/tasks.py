@@ -93,20 +93,27 @@ def ingest_into(
     at or after the watermark can overlap the batch, so only they are compared.
     """
     history = store.read("completed_tasks_history", schemas.HISTORY)
-    wm = broadcast_if_small(T.high_watermark(history, offset_minutes))
+    first_run = not store.paths("completed_tasks_history")
     rows = T.with_completion_time(feed)
-    fetched = rows.join(wm.select("vault_id", "since_ts"), ["vault_id"], "left").filter(
-        F.col("since_ts").isNull() | F.col("completed_utc").isNull() | (F.col("completed_utc") >= F.col("since_ts"))
-    ).drop("since_ts", "completed_utc")
+    if first_run:
+        fetched = rows.drop("completed_utc")
+    else:
+        wm = broadcast_if_small(T.high_watermark(history, offset_minutes))
+        fetched = rows.join(wm.select("vault_id", "since_ts"), ["vault_id"], "left").filter(
+            F.col("since_ts").isNull() | F.col("completed_utc").isNull() | (F.col("completed_utc") >= F.col("since_ts"))
+        ).drop("since_ts", "completed_utc")
     checked = materialize(T.check_completions(fetched, payloads))
     quarantine = checked.filter(F.col("issue").isNotNull() & (F.col("issue") != "repeat")).select(
         *[f.name for f in schemas.QUARANTINE.fields]
     )
     batch = T.completions_to_history(T.checked_to_enriched(checked), now, offset_minutes)
-    held = history.join(wm.select("vault_id", "since_ts"), ["vault_id"]).filter(
-        F.col("completed_at") >= F.col("since_ts")
-    )
-    new_rows = T.new_history_rows(batch, held)
+    if first_run:
+        new_rows = batch
+    else:
+        held = history.join(wm.select("vault_id", "since_ts"), ["vault_id"]).filter(
+            F.col("completed_at") >= F.col("since_ts")
+        )
+        new_rows = T.new_history_rows(batch, held)
     run = store.begin()
     run.write("completed_tasks_history", new_rows, mode="append")
     run.write("completion_quarantine", quarantine)
