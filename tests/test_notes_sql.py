@@ -1,4 +1,4 @@
-"""The reconciliation jobs agree with their reference SQL on the shared tables."""
+"""The reconciliation jobs agree with their check SQL on the shared tables."""
 
 import pytest
 

@@ -18,7 +18,7 @@ Layout:
 
 __all__ = ["NOW", "OFFSET_MINUTES", "IDLE_DAYS", "INDEX_NOTE"]
 
-# Defaults shared by the jobs.  ``NOW`` is the reference clock of a sync run.
+# Defaults shared by the jobs.  ``NOW`` is the clock a sync run is stamped with.
 NOW = "2024-06-01 00:00:00"
 OFFSET_MINUTES = 330
 IDLE_DAYS = 60

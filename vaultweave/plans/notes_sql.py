@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) for the reconciliation jobs, used by the tests as an
+"""Check SQL (DuckDB) for the reconciliation jobs, used by the tests as an
 independent statement of what each job returns."""
 
 from vaultweave.plans.tasks_sql import HISTORY_COLS, TASKS_CTE

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) for the per-vault sync counts."""
+"""Check SQL (DuckDB) for the per-vault sync counts."""
 
 from vaultweave.plans.tasks_sql import TASKS_CTE
 from vaultweave.plans.vault_sql import NOTES_CTE

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) for the task jobs, used by the tests as an independent
+"""Check SQL (DuckDB) for the task jobs, used by the tests as an independent
 statement of what each job returns.  Input tables are views under their names.
 """
 
