@@ -27,6 +27,7 @@ CASES = {
     "normalize_task_times": tasks_sql.NORMALIZE_TASK_TIMES_SQL,
     "clean_task_titles": tasks_sql.CLEAN_TASK_TITLES_SQL,
     "task_root_ancestors": tasks_sql.TASK_ROOT_ANCESTORS_SQL,
+    "task_tree_progress": tasks_sql.TASK_TREE_PROGRESS_SQL,
 }
 
 

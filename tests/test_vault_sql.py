@@ -33,6 +33,7 @@ CASES = {
     "cold_path_conflicts": vault_sql.COLD_PATH_CONFLICTS_SQL,
     "stale_index_entries": vault_sql.STALE_INDEX_ENTRIES_SQL,
     "mine_vault_snapshot": vault_sql.NOTE_CATALOG_SQL,
+    "archive_forecast": vault_sql.ARCHIVE_FORECAST_SQL,
     "archive_idle_notes": vault_sql.ARCHIVE_IDLE_NOTES_SQL,
     "restore_linked_notes": vault_sql.RESTORE_LINKED_NOTES_SQL,
 }

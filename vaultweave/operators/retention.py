@@ -185,3 +185,25 @@ def cold_path_conflicts(files: DataFrame, cold: DataFrame) -> DataFrame:
     c = cold.groupBy("vault_id", "path").agg(F.max("mtime").alias("cold_mtime"))
     live = files.select("vault_id", "path", F.col("mtime").alias("live_mtime"))
     return live.join(c, ["vault_id", "path"]).select("vault_id", "path", "live_mtime", "cold_mtime")
+
+
+def archive_forecast(report: DataFrame, now: str | Column, idle_days: int = IDLE_DAYS) -> DataFrame:
+    """Orphan notes not yet archivable, one row per note, with the day their idle
+    time first exceeds ``idle_days`` if nothing links to or edits them."""
+    notes = report.filter(F.col("idle_time").isNotNull() & (F.col("idle_time") <= idle_days))
+    last = F.greatest("ctime", "mtime")
+    return (
+        notes.select("vault_id", "file", "fname", "idle_time", last.alias("__last"))
+        .distinct()
+        .select(
+            "vault_id",
+            "file",
+            "fname",
+            "idle_time",
+            F.to_date(_plus_days(F.col("__last"), idle_days + 1)).alias("archivable_on"),
+        )
+    )
+
+
+def _plus_days(col: Column, days: int) -> Column:
+    return col + F.make_dt_interval(F.lit(days), F.lit(0), F.lit(0), F.lit(0))

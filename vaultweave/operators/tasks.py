@@ -302,3 +302,21 @@ def task_root_ancestors(payloads: DataFrame, max_rounds: int = 64) -> DataFrame:
         F.when(F.col("done"), F.col("anc")).alias("root_id"),
         F.when(F.col("done"), F.col("depth")).alias("depth"),
     )
+
+
+def task_tree_progress(payloads: DataFrame, ancestors: DataFrame) -> DataFrame:
+    """Per top-level task, how many tasks hang below it (any depth) and how many of
+    them are completed.  Tasks in parent cycles belong to no tree."""
+    p = distinct_payloads(payloads).select("vault_id", "id", "is_completed")
+    below = ancestors.filter(F.col("depth") > 0).select("vault_id", "id", "root_id")
+    counts = below.join(p, ["vault_id", "id"]).groupBy("vault_id", "root_id").agg(
+        F.count(F.lit(1)).alias("n_subtasks"),
+        F.count(F.when(F.col("is_completed"), True)).alias("n_completed"),
+    )
+    roots = ancestors.filter(F.col("depth") == 0).select("vault_id", F.col("id").alias("root_id"))
+    return roots.join(counts, ["vault_id", "root_id"], "left").select(
+        "vault_id",
+        "root_id",
+        F.coalesce("n_subtasks", F.lit(0)).cast("bigint").alias("n_subtasks"),
+        F.coalesce("n_completed", F.lit(0)).cast("bigint").alias("n_completed"),
+    )

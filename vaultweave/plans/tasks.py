@@ -276,3 +276,9 @@ def resolve_title_collisions(spark: SparkSession, root: str) -> DataFrame:
 def task_last_modified(spark: SparkSession, root: str) -> DataFrame:
     """Last modification of each top-level task through its direct subtasks."""
     return T.task_last_modified(Feeds(spark, root).all_tasks)
+
+
+def task_tree_progress(spark: SparkSession, root: str) -> DataFrame:
+    """Subtasks and completed subtasks under every top-level task."""
+    p = Tables(spark, root).task_payloads
+    return T.task_tree_progress(p, materialize(T.task_root_ancestors(p)))

@@ -193,3 +193,16 @@ ends AS (
 SELECT p.vault_id, p.id, e.cur AS root_id, CAST(e.depth AS BIGINT) AS depth
 FROM p LEFT JOIN ends e ON e.vault_id = p.vault_id AND e.id = p.id
 """
+
+TASK_TREE_PROGRESS_SQL = (
+    TASK_ROOT_ANCESTORS_SQL.replace(
+        "SELECT p.vault_id, p.id, e.cur AS root_id, CAST(e.depth AS BIGINT) AS depth\nFROM p LEFT JOIN ends e ON e.vault_id = p.vault_id AND e.id = p.id",
+        ", anc AS (SELECT p.vault_id, p.id, e.cur AS root_id, e.depth FROM p LEFT JOIN ends e ON e.vault_id = p.vault_id AND e.id = p.id),\n"
+        "done AS (SELECT DISTINCT vault_id, id, is_completed FROM task_payloads)\n"
+        "SELECT r.vault_id, r.id AS root_id,\n"
+        "  (SELECT count(*) FROM anc a WHERE a.vault_id = r.vault_id AND a.root_id = r.id AND a.depth > 0) AS n_subtasks,\n"
+        "  (SELECT count(*) FROM anc a JOIN done d ON d.vault_id = a.vault_id AND d.id = a.id\n"
+        "   WHERE a.vault_id = r.vault_id AND a.root_id = r.id AND a.depth > 0 AND d.is_completed) AS n_completed\n"
+        "FROM anc r WHERE r.depth = 0",
+    )
+)

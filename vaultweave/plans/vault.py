@@ -333,3 +333,9 @@ def link_components(spark: SparkSession, root: str) -> DataFrame:
     """Connected clusters of notes in the undirected link graph."""
     v = Vault(spark, root)
     return links.link_components(v.edges, v.notes)
+
+
+def archive_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Orphan notes that will become archivable, and from which day."""
+    v = Vault(spark, root)
+    return retention.archive_forecast(v.idle, v.now)

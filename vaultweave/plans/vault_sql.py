@@ -277,3 +277,11 @@ SEMI JOIN (SELECT vault_id, file AS path FROM restores) r USING (vault_id, path)
 ANTI JOIN (SELECT vault_id, path FROM note_files) f USING (vault_id, path)
 """
 )
+
+ARCHIVE_FORECAST_SQL = _with(
+    """
+SELECT DISTINCT vault_id, file, fname, idle_time,
+       CAST(greatest(ctime, mtime) + INTERVAL 61 DAY AS DATE) AS archivable_on
+FROM idle WHERE idle_time IS NOT NULL AND idle_time <= 60
+"""
+)
