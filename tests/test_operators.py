@@ -235,7 +235,7 @@ def test_log_keeps_latest_archival_of_cold_files(spark):
         schemas.ARCHIVE_LOG,
     )
     cold = spark.createDataFrame([(1, "X.md", "", ts(NOW), ts(NOW))], schemas.DOCS)
-    out = [(r["file"], r["archival_timestamp"]) for r in retention.merge_archive_log(old, old.limit(0), cold).collect()]
+    out = [(r["file"], r["archival_timestamp"]) for r in retention.merge_archive_log(old, spark.createDataFrame([], schemas.ARCHIVE_LOG), cold).collect()]
     assert out == [("X.md", ts("2024-02-01"))]
 
 

@@ -265,8 +265,8 @@ def archive_idle_notes(spark: SparkSession, root: str) -> DataFrame:
     """Archive idle orphans: move them to the cold tier, write the new archive log
     and rewrite the index note, all as one committed run.  Returns the log."""
     v = Vault(spark, root)
-    none = v.to_restore.limit(0)
-    hot, cold = retention.apply_tiering(v.t.note_files, v.t.cold_notes, v.to_archive, none, v.now)
+    no_restores = spark.createDataFrame([], "vault_id long, file string")
+    hot, cold = retention.apply_tiering(v.t.note_files, v.t.cold_notes, v.to_archive, no_restores, v.now)
     log = retention.merge_archive_log(v.t.archive_log, v.to_archive, cold)
     index = retention.archive_index(cold)
     docs = hot.filter(F.col("path") != INDEX_NOTE).unionByName(
