@@ -47,14 +47,15 @@ def vault_sync_counts(spark: SparkSession, root: str) -> DataFrame:
     return out.select("vault_id", *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in counts])
 
 
-def _snapshot(store: RunStore, docs: DataFrame, dirs: DataFrame, previous: DataFrame, tombstones: DataFrame) -> None:
-    """Scan ``docs`` and commit notes, links, folders and tombstones together."""
+def _snapshot(store: RunStore, docs: DataFrame, previous: DataFrame, tombstones: DataFrame) -> None:
+    """Scan ``docs`` and commit notes, links and tombstones together.  Folders do
+    not change between steps (notes are only created in existing folders), so the
+    folder table is written once when the store starts."""
     notes = mining.scan_notes(docs)
     catalog = mining.note_catalog(notes)
     run = store.begin()
     run.write("notes", catalog)
     run.write("outlinks", mining.note_outlinks(notes))
-    run.write("vault_folders", mining.folder_catalog(dirs))
     run.write("deleted_notes", mining.merge_tombstones(mining.detect_deletions(previous, catalog), tombstones))
     run.commit()
 
@@ -84,6 +85,7 @@ def sync(
         run.write("archived_notes", t.archive_log.select(*retention.LOG_COLUMNS))
         run.write("notes", t.prior_notes.select(*[f.name for f in schemas.NOTES.fields]))
         run.write("deleted_notes", t.prior_tombstones.select(*[f.name for f in schemas.NOTES.fields]))
+        run.write("vault_folders", mining.folder_catalog(t.note_dirs))
         run.commit()
 
     # 1. Tasks: incremental completion ingest, then the all-tasks table.
@@ -95,7 +97,7 @@ def sync(
     run.write("all_tasks", T.resolve_title_collisions(unified, T.title_collisions(unified)))
     run.write("new_completions", new_completions.groupBy("vault_id").agg(F.count(F.lit(1)).alias("n")))
     run.commit()
-    _snapshot(store, get("docs"), t.note_dirs, get("notes"), get("deleted_notes"))
+    _snapshot(store, get("docs"), get("notes"), get("deleted_notes"))
 
     # 2. Create notes for tasks without one.
     all_tasks = get("all_tasks")
@@ -109,7 +111,7 @@ def sync(
     run = store.begin()
     run.write("docs", reconcile.apply_plans(get("docs"), get("create_plan"), empty_renames, now))
     run.commit()
-    _snapshot(store, get("docs"), t.note_dirs, get("notes"), get("deleted_notes"))
+    _snapshot(store, get("docs"), get("notes"), get("deleted_notes"))
 
     # 3. Rename notes whose task title changed.
     notes = mining.scan_notes(get("docs"))
@@ -120,7 +122,7 @@ def sync(
     run = store.begin()
     run.write("docs", reconcile.apply_plans(get("docs"), empty_creates, get("rename_plan"), now))
     run.commit()
-    _snapshot(store, get("docs"), t.note_dirs, get("notes"), get("deleted_notes"))
+    _snapshot(store, get("docs"), get("notes"), get("deleted_notes"))
 
     # 4. Archive idle orphans, restore linked archived notes, rebuild the index.
     docs, cold, log = get("docs"), get("cold_docs"), get("archived_notes")
@@ -155,7 +157,7 @@ def sync(
     run.write("archived_notes", retention.merge_archive_log(log, archive, cold2))
     run.write("restored_batch", restored.select("vault_id", "path"))
     run.commit()
-    _snapshot(store, get("docs"), t.note_dirs, get("notes"), get("deleted_notes"))
+    _snapshot(store, get("docs"), get("notes"), get("deleted_notes"))
 
     # 5. What the run reports, per vault.
     notes = mining.scan_notes(get("docs"))
