@@ -100,3 +100,17 @@ def test_folder_scan_lists_empty_and_dotted_folders(spark):
     assert got == [(3, "+ journal"), (3, ".trash"), (3, "a.b"), (3, "a.b/c"), (3, "work"), (3, "work/empty")]
     cat = sorted(r["folder"] for r in mining.folder_catalog(scan_folders(spark, out)).collect())
     assert cat == ["empty", "journal", "work"]
+
+
+def test_results_do_not_depend_on_partitioning(spark):
+    root = data_dir(SMALL)
+    jobs = (vault.link_degrees, vault.archive_index, notes.render_new_notes, vault.link_components)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        results = []
+        for n in ("3", "17"):
+            spark.conf.set("spark.sql.shuffle.partitions", n)
+            results.append([rows(spark_rows(job(spark, root))) for job in jobs])
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert results[0] == results[1]
