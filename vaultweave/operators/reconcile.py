@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vaultweave.functions import paths, text
@@ -125,10 +125,12 @@ def render_notes(routed: DataFrame, existing: DataFrame) -> DataFrame:
     plans = routed.select(
         "vault_id", "id", "label", "title", target.alias("path"), note_body(F.col("id"), F.col("label"), F.col("url")).alias("text"), "status"
     )
-    routed_ok = plans.filter(F.col("path").isNotNull())
-    ranked = keep_first(routed_ok, ["vault_id", "path"], [F.col("id")]).select("vault_id", "path", F.col("id").alias("__winner"))
+    # The smallest id per target path wins it; a window keeps this one pass.
+    # Unrouted plans (null path) are spread by id instead of forming one group.
+    target = F.coalesce(F.col("path"), F.concat(F.lit("\u0000"), F.col("id")))
+    winner = F.min("id").over(Window.partitionBy("vault_id", target))
     taken = existing.select("vault_id", "path").distinct().withColumn("__exists", F.lit(True))
-    out = plans.join(ranked, ["vault_id", "path"], "left").join(taken, ["vault_id", "path"], "left")
+    out = plans.withColumn("__winner", winner).join(taken, ["vault_id", "path"], "left")
     status = (
         F.when(F.col("status") == "unrouted", "unrouted")
         .when(F.col("__exists") | (F.col("__winner") != F.col("id")), "conflict")
@@ -163,14 +165,15 @@ def plan_renames(modified: DataFrame, catalog: DataFrame, existing: DataFrame) -
         "path",
         paths.join_path(paths.folder("path"), F.concat(text.safe_file_title(new_title), F.lit(".md"))).alias("new_path"),
     )
-    by_target = keep_first(plan, ["vault_id", "new_path"], [F.col("id")]).select(
-        "vault_id", "new_path", F.col("id").alias("__t_winner")
+    # The smallest id claiming a target or a source wins it; windows keep this one pass.
+    plan = plan.withColumns(
+        {
+            "__t_winner": F.min("id").over(Window.partitionBy("vault_id", "new_path")),
+            "__s_winner": F.min("id").over(Window.partitionBy("vault_id", "path")),
+        }
     )
-    by_source = keep_first(plan, ["vault_id", "path"], [F.col("id")]).select("vault_id", "path", F.col("id").alias("__s_winner"))
     taken = existing.select("vault_id", F.col("path").alias("new_path")).distinct().withColumn("__exists", F.lit(True))
-    out = plan.join(by_target, ["vault_id", "new_path"], "left").join(by_source, ["vault_id", "path"], "left").join(
-        taken, ["vault_id", "new_path"], "left"
-    )
+    out = plan.join(taken, ["vault_id", "new_path"], "left")
     conflict = F.coalesce(F.col("__exists"), F.lit(False)) | (F.col("__t_winner") != F.col("id")) | (F.col("__s_winner") != F.col("id"))
     return out.select("vault_id", "id", "path", "new_path", F.when(conflict, "conflict").otherwise("ok").alias("status"))
 
