@@ -94,7 +94,7 @@ def sync(
     new_completions = history.join(before, ["vault_id", "uid"], "left_anti")
     run = store.begin()
     unified = materialize(T.unify_tasks(T.conform_active_tasks(t.task_payloads, now, offset_minutes), history))
-    run.write("all_tasks", T.resolve_title_collisions(unified, T.title_collisions(unified)))
+    run.write("all_tasks", T.resolve_title_collisions(unified, materialize(T.title_collisions(unified))))
     run.write("new_completions", new_completions.groupBy("vault_id").agg(F.count(F.lit(1)).alias("n")))
     run.commit()
     _snapshot(store, get("docs"), get("notes"), get("deleted_notes"))

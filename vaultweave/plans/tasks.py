@@ -62,7 +62,7 @@ class Feeds:
 
     @property
     def collisions(self) -> DataFrame:
-        return self._get("collisions", lambda: T.title_collisions(self.unified))
+        return self._get("collisions", lambda: materialize(T.title_collisions(self.unified)))
 
     @property
     def all_tasks(self) -> DataFrame:
@@ -135,7 +135,7 @@ def refresh_task_table(spark: SparkSession, root: str) -> DataFrame:
     history = ingest_into(store, t.task_completions, t.task_payloads)
     unified = materialize(T.unify_tasks(T.conform_active_tasks(t.task_payloads, NOW), history))
     run = store.begin()
-    run.write("all_tasks", T.resolve_title_collisions(unified, T.title_collisions(unified)))
+    run.write("all_tasks", T.resolve_title_collisions(unified, materialize(T.title_collisions(unified))))
     run.commit()
     return store.read("all_tasks", schemas.HISTORY)
 

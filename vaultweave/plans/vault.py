@@ -68,11 +68,11 @@ class Vault:
 
     @property
     def to_archive(self) -> DataFrame:
-        return self._get("to_archive", lambda: retention.archive_candidates(self.idle, self.now))
+        return self._get("to_archive", lambda: materialize(retention.archive_candidates(self.idle, self.now)))
 
     @property
     def to_restore(self) -> DataFrame:
-        return self._get("to_restore", lambda: retention.restore_candidates(self.edges, self.t.archive_log))
+        return self._get("to_restore", lambda: materialize(retention.restore_candidates(self.edges, self.t.archive_log)))
 
     @property
     def tiers(self) -> tuple[DataFrame, DataFrame]:
