@@ -47,15 +47,17 @@ def vault_sync_counts(spark: SparkSession, root: str) -> DataFrame:
     return out.select("vault_id", *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in counts])
 
 
-def _snapshot(store: RunStore, docs: DataFrame, previous: DataFrame, tombstones: DataFrame) -> None:
-    """Scan ``docs`` and commit notes, links and tombstones together.  Folders do
-    not change between steps (notes are only created in existing folders), so the
-    folder table is written once when the store starts."""
+def _snapshot(store: RunStore, docs: DataFrame, previous: DataFrame, tombstones: DataFrame, links_too: bool = True) -> None:
+    """Scan ``docs`` and commit notes, tombstones and (unless told not to) links
+    together.  Folders do not change between steps (notes are only created in
+    existing folders), so the folder table is written once when the store starts;
+    links are only read by the archive step, so earlier rescans may skip them."""
     notes = mining.scan_notes(docs)
     catalog = mining.note_catalog(notes)
     run = store.begin()
     run.write("notes", catalog)
-    run.write("outlinks", mining.note_outlinks(notes))
+    if links_too:
+        run.write("outlinks", mining.note_outlinks(notes))
     run.write("deleted_notes", mining.merge_tombstones(mining.detect_deletions(previous, catalog), tombstones))
     run.commit()
 
@@ -97,7 +99,7 @@ def sync(
     run.write("all_tasks", T.resolve_title_collisions(unified, materialize(T.title_collisions(unified))))
     run.write("new_completions", new_completions.groupBy("vault_id").agg(F.count(F.lit(1)).alias("n")))
     run.commit()
-    _snapshot(store, get("docs"), get("notes"), get("deleted_notes"))
+    _snapshot(store, get("docs"), get("notes"), get("deleted_notes"), links_too=False)
 
     # 2. Create notes for tasks without one.
     all_tasks = get("all_tasks")
@@ -111,7 +113,7 @@ def sync(
     run = store.begin()
     run.write("docs", reconcile.apply_plans(get("docs"), get("create_plan"), empty_renames, now))
     run.commit()
-    _snapshot(store, get("docs"), get("notes"), get("deleted_notes"))
+    _snapshot(store, get("docs"), get("notes"), get("deleted_notes"), links_too=False)
 
     # 3. Rename notes whose task title changed.
     notes = mining.scan_notes(get("docs"))
