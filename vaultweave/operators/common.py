@@ -52,3 +52,51 @@ def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> Dat
     """
     small = materialize(df)
     return F.broadcast(small) if small.count() <= max_rows else small
+
+
+def rank_within(df: DataFrame, groups: Sequence[str], order: Sequence[str], partitions: int | None = None) -> DataFrame:
+    """Add ``rank`` (1, 2, ...) within each ``groups`` key in the given order,
+    without sorting a whole group in one task.
+
+    Rows are range-partitioned on ``(*groups, *order)`` and sorted within
+    partitions; a row's position in its partition comes from
+    ``monotonically_increasing_id``.  Per (partition, group) counts are small (at
+    most partitions + groups rows), and their running sums give each partition's
+    offset within the group.  ``order`` must be a total order within a group, so
+    a recomputed task numbers its rows the same way.
+    """
+    spark = df.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    keys = list(groups)
+    low_bits = (1 << 33) - 1
+    s = (
+        df.repartitionByRange(n, *keys, *order)
+        .sortWithinPartitions(*keys, *order)
+        .withColumn("__mid", F.monotonically_increasing_id())
+        .withColumn("__part", F.shiftright("__mid", 33))
+        .withColumn("__pos", F.col("__mid").bitwiseAND(F.lit(low_bits)))
+    )
+    stats = s.groupBy(*keys, "__part").agg(F.min("__pos").alias("__first"), F.count(F.lit(1)).alias("__n"))
+    before = Window.partitionBy(*keys).orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
+    stats = stats.withColumn("__offset", F.coalesce(F.sum("__n").over(before), F.lit(0)))
+    stats = materialize(stats.select(*keys, "__part", "__first", "__offset"))
+    return s.join(stats, [*keys, "__part"]).withColumn(
+        "rank", (F.col("__pos") - F.col("__first") + F.col("__offset") + 1).cast("bigint")
+    ).drop("__mid", "__part", "__pos", "__first", "__offset")
+
+
+def ordered_list(df: DataFrame, groups: Sequence[str], order: str, value: str, name: str, chunk: int = 5000) -> DataFrame:
+    """``(*groups, name)``: each group's ``value`` column as a list sorted by
+    ``order`` (a total order within the group).
+
+    Built from a distributed rank in chunks of ``chunk`` values, so no task sorts
+    a whole group; the last step per group only concatenates sorted chunks.
+    """
+    keys = list(groups)
+    ranked = rank_within(df.select(*dict.fromkeys([*keys, order, value])), keys, [order])
+    parts = ranked.groupBy(*keys, F.floor((F.col("rank") - 1) / F.lit(chunk)).alias("__chunk")).agg(
+        F.transform(F.array_sort(F.collect_list(F.struct("rank", value))), lambda x: x[value]).alias("__part")
+    )
+    return parts.groupBy(*keys).agg(
+        F.flatten(F.transform(F.array_sort(F.collect_list(F.struct("__chunk", "__part"))), lambda x: x["__part"])).alias(name)
+    )

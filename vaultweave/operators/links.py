@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vaultweave.functions import paths, text
-from vaultweave.operators.common import materialize
+from vaultweave.operators.common import materialize, ordered_list
 
 
 def link_edges(outlinks: DataFrame) -> DataFrame:
@@ -53,15 +53,11 @@ def orphan_notes(degrees: DataFrame) -> DataFrame:
 
 def backlinks(edges: DataFrame, notes: DataFrame) -> DataFrame:
     """For every note with an incoming edge, the sorted distinct files linking to
-    its name.  The sources are reduced per target before being matched to notes,
-    so notes sharing a name reuse one list."""
-    lists = (
-        edges.filter(F.col("outlinks").isNotNull())
-        .select("vault_id", F.col("outlinks").alias("target"), "file")
-        .distinct()
-        .groupBy("vault_id", "target")
-        .agg(F.array_sort(F.collect_list("file")).alias("sources"))
-    )
+    its name.  The lists are built per target (sorted in bounded chunks, so a hub
+    note is not sorted in one task) before being matched to notes, so notes
+    sharing a name reuse one list."""
+    pairs = edges.filter(F.col("outlinks").isNotNull()).select("vault_id", F.col("outlinks").alias("target"), "file").distinct()
+    lists = ordered_list(pairs, ["vault_id", "target"], "file", "file", "sources")
     named = notes.select("vault_id", F.col("path").alias("file"), paths.note_name("path").alias("fname"))
     return named.join(lists, (named.vault_id == lists.vault_id) & (named.fname == lists.target)).select(
         named.vault_id, "file", "fname", "sources", F.size("sources").cast("bigint").alias("n_sources")

@@ -8,13 +8,13 @@ task id.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vaultweave import IDLE_DAYS, INDEX_NOTE
 from vaultweave.functions import paths
 from vaultweave.functions.times import naive, whole_days_between
-from vaultweave.operators.common import broadcast_if_small, keep_first, keep_latest_ties
+from vaultweave.operators.common import keep_first, keep_latest_ties, rank_within
 
 LOG_COLUMNS = ["vault_id", "file", "fname", "ctime", "mtime", "todoist_id", "idle_time", "archival_timestamp"]
 DOC_COLUMNS = ["vault_id", "path", "text", "ctime", "mtime"]
@@ -114,32 +114,8 @@ def merge_archive_log(old: DataFrame, new: DataFrame, cold: DataFrame) -> DataFr
 
 
 def rank_within_vault(df: DataFrame, order: list[str], partitions: int | None = None) -> DataFrame:
-    """Add ``rank`` (1, 2, ...) within each vault in the given order, without
-    sorting a whole vault in one task.
-
-    Rows are range-partitioned on ``(vault_id, *order)`` and sorted within
-    partitions; a row's position in its partition comes from
-    ``monotonically_increasing_id``.  Per (partition, vault) counts are small
-    (at most partitions + vaults rows), and their running sums give each
-    partition's offset within the vault.  ``order`` must be a total order.
-    """
-    spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    low_bits = (1 << 33) - 1
-    s = (
-        df.repartitionByRange(n, "vault_id", *order)
-        .sortWithinPartitions("vault_id", *order)
-        .withColumn("__mid", F.monotonically_increasing_id())
-        .withColumn("__part", F.shiftright("__mid", 33))
-        .withColumn("__pos", F.col("__mid").bitwiseAND(F.lit(low_bits)))
-    )
-    stats = s.groupBy("vault_id", "__part").agg(F.min("__pos").alias("__first"), F.count(F.lit(1)).alias("__n"))
-    before = Window.partitionBy("vault_id").orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
-    stats = stats.withColumn("__offset", F.coalesce(F.sum("__n").over(before), F.lit(0)))
-    stats = broadcast_if_small(stats.select("vault_id", "__part", "__first", "__offset"))
-    return s.join(stats, ["vault_id", "__part"]).withColumn(
-        "rank", (F.col("__pos") - F.col("__first") + F.col("__offset") + 1).cast("bigint")
-    ).drop("__mid", "__part", "__pos", "__first", "__offset")
+    """Add ``rank`` (1, 2, ...) within each vault in the given order (see ``rank_within``)."""
+    return rank_within(df, ["vault_id"], order, partitions)
 
 
 def archive_index(cold: DataFrame, index: str = INDEX_NOTE, chunk_lines: int = 5000) -> DataFrame:
