@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from vaultweave import INDEX_NOTE, NOW, schemas
 from vaultweave.functions import paths
 from vaultweave.operators import links, mining, retention
-from vaultweave.operators.common import materialize
+from vaultweave.operators.common import materialize, ordered_list
 from vaultweave.session import shared_dir
 from vaultweave.sources.state import RunStore, new_run_id
 from vaultweave.sources.tables import Tables
@@ -216,10 +216,9 @@ def duplicate_task_notes(spark: SparkSession, root: str) -> DataFrame:
     """Task ids claimed by two or more live notes."""
     cat = Vault(spark, root).catalog
     claimed = cat.filter(F.col("ids").isNotNull() & (F.col("ids") != "")).select("vault_id", F.col("ids").alias("task_id"), "path").distinct()
-    grouped = claimed.groupBy("vault_id", "task_id").agg(F.count(F.lit(1)).alias("n"))
-    multi = grouped.filter(F.col("n") >= 2)
-    lists = claimed.join(multi.select("vault_id", "task_id"), ["vault_id", "task_id"], "left_semi").groupBy("vault_id", "task_id").agg(
-        F.array_sort(F.collect_list("path")).alias("paths")
+    multi = claimed.groupBy("vault_id", "task_id").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") >= 2)
+    lists = ordered_list(
+        claimed.join(multi.select("vault_id", "task_id"), ["vault_id", "task_id"], "left_semi"), ["vault_id", "task_id"], "path", "path", "paths"
     )
     return lists.select("vault_id", "task_id", "paths", F.size("paths").cast("bigint").alias("n"))
 
