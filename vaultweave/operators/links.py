@@ -6,6 +6,8 @@ Edges run from a note's path to a target *name*; a note is reached through its
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -88,53 +90,61 @@ def approx_link_target_counts(outlinks: DataFrame, rsd: float = 0.01) -> DataFra
     )
 
 
-def _both_ways(e: DataFrame) -> DataFrame:
-    return e.unionByName(e.select("vault_id", F.col("v").alias("u"), F.col("u").alias("v"))).distinct()
+def _both_ways(e: DataFrame, keys: list[str]) -> DataFrame:
+    return e.unionByName(e.select(*keys, F.col("v").alias("u"), F.col("u").alias("v"))).distinct()
 
 
-def _large_star(e: DataFrame) -> DataFrame:
+def _large_star(e: DataFrame, keys: list[str]) -> DataFrame:
     """Link every neighbour larger than a node to the node's smallest neighbour."""
-    nb = _both_ways(e)
-    low = nb.groupBy("vault_id", "u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
+    nb = _both_ways(e, keys)
+    low = nb.groupBy(*keys, "u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
     return (
-        nb.join(low, ["vault_id", "u"])
+        nb.join(low, [*keys, "u"])
         .filter(F.col("v") > F.col("u"))
-        .select("vault_id", F.col("v").alias("u"), F.col("m").alias("v"))
+        .select(*keys, F.col("v").alias("u"), F.col("m").alias("v"))
         .distinct()
     )
 
 
-def _small_star(e: DataFrame) -> DataFrame:
+def _small_star(e: DataFrame, keys: list[str]) -> DataFrame:
     """Link a node and its smaller neighbours to the smallest of them."""
-    nb = _both_ways(e).filter(F.col("v") < F.col("u"))
-    low = nb.groupBy("vault_id", "u").agg(F.min("v").alias("m"))
-    spokes = nb.join(low, ["vault_id", "u"]).select("vault_id", F.col("v").alias("u"), F.col("m").alias("v"))
-    centre = low.select("vault_id", "u", F.col("m").alias("v"))
+    nb = _both_ways(e, keys).filter(F.col("v") < F.col("u"))
+    low = nb.groupBy(*keys, "u").agg(F.min("v").alias("m"))
+    spokes = nb.join(low, [*keys, "u"]).select(*keys, F.col("v").alias("u"), F.col("m").alias("v"))
+    centre = low.select(*keys, "u", F.col("m").alias("v"))
     return spokes.unionByName(centre).filter(F.col("u") != F.col("v")).distinct()
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def _unfinished(e: DataFrame, keys: list[str]) -> DataFrame:
+    """Nodes that keep a graph from being a set of stars: leaves of two centres,
+    and leaves that are centres too."""
+    ends = e.select(*keys, "u", F.lit(1).alias("leaf"), F.lit(0).alias("centre")).unionByName(
+        e.select(*keys, F.col("v").alias("u"), F.lit(0).alias("leaf"), F.lit(1).alias("centre"))
+    )
+    roles = ends.groupBy(*keys, "u").agg(F.sum("leaf").alias("leaf"), F.max("centre").alias("centre"))
+    return roles.filter((F.col("leaf") > 1) | ((F.col("leaf") == 1) & (F.col("centre") == 1)))
+
+
+def connected_components(nodes: DataFrame, edges: DataFrame, keys: Sequence[str] = ("vault_id",)) -> DataFrame:
     """Component label of every node of an undirected graph.
 
-    ``nodes`` has ``(vault_id, node)``, ``edges`` ``(vault_id, u, v)``.  Alternates
-    the large-star and small-star steps (Kiveris et al., 2014) until every edge
-    points at a star centre; each node's label is then the smallest node of its
-    component.  No step emits all pairs of a group, and the state is written to
-    the shared folder each round so plans stay short.
+    ``nodes`` has ``(*keys, node)``, ``edges`` ``(*keys, u, v)``; edges stay within one
+    value of ``keys``.  Alternates the large-star and small-star steps (Kiveris et
+    al., 2014) until every node has one edge, to the centre of its star; each node's
+    label is then the smallest node of its component.  No step emits all pairs of a
+    group, and the state is written to the shared folder each round so plans stay short.
     """
+    keys = list(keys)
     e = materialize(
         edges.filter(F.col("u") != F.col("v"))
-        .select("vault_id", F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v"))
+        .select(*keys, F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v"))
         .distinct()
     )
-    for _ in range(max_rounds):
-        e = materialize(_small_star(_large_star(e)))
-        centres = e.select("vault_id", F.col("v").alias("u")).distinct()
-        if e.join(centres, ["vault_id", "u"], "left_semi").isEmpty():
-            break
-    labels = e.select("vault_id", F.col("u").alias("node"), F.col("v").alias("label"))
-    return nodes.select("vault_id", "node").distinct().join(labels, ["vault_id", "node"], "left").select(
-        "vault_id", "node", F.coalesce("label", "node").alias("label")
+    while not _unfinished(e, keys).isEmpty():
+        e = materialize(_small_star(_large_star(e, keys), keys))
+    labels = e.select(*keys, F.col("u").alias("node"), F.col("v").alias("label"))
+    return nodes.select(*keys, "node").distinct().join(labels, [*keys, "node"], "left").select(
+        *keys, "node", F.coalesce("label", "node").alias("label")
     )
 
 

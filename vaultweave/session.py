@@ -38,8 +38,8 @@ def shared_dir(spark: SparkSession) -> str:
     """Folder on shared storage for checkpoints and written run tables.
 
     The cluster names it in ``spark.checkpoint.dir``.  Only a local-mode session
-    without that setting (tests, a laptop) gets a fresh temporary folder, which is
-    then recorded in the session so later calls agree.
+    without that setting (tests, a laptop) gets a fresh temporary folder, which
+    becomes the session's checkpoint folder, so later calls agree.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
@@ -48,8 +48,8 @@ def shared_dir(spark: SparkSession) -> str:
         master = spark.sparkContext.master
         if not master.startswith("local"):
             raise RuntimeError("spark.checkpoint.dir must name a shared folder on a cluster")
-        root = tempfile.mkdtemp(prefix="vaultweave-")
-        spark.conf.set("spark.checkpoint.dir", root)
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="vaultweave-"))
+        root = spark.sparkContext.getCheckpointDir()
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
