@@ -61,6 +61,12 @@ LABELLED = """
     6 0.0  40 0.0   0 0.0   0 0
     7 0.0   5 0.7   9 0.6   0 0
     3 0.0   4 0.0   2 0.0   0 0
+    1 0.0   1 0.0   1 0.0   0 0
+    2 0.0   2 0.0   2 0.0   0 0
+    1 0.0   0 0.0   1 0.0   0 0
+    3 0.0   2 0.0   0 0.0   0 0
+   12 0.0   8 0.8   8 0.8   0 0
+   12 0.0   1 1.0   0 0.0   0 0
     3 0.0   0 0.0   0 0.0   0 1
     8 0.0   0 0.0   0 0.0   0 1
     6 0.0   3 0.0   5 0.0   0 0
