@@ -115,6 +115,15 @@ LABELLED = """
     2 0.0  40 0.0  40 0.0  -1 0
    20 0.0  15 0.0  20 0.0  -1 0
     8 0.0  40 0.0   0 0.0  -1 0
+   10 0.0  30 0.0  40 0.0  -1 0
+   12 0.0  40 0.0  40 0.0  -1 0
+   25 0.0   1 1.0  10 0.0  -1 0
+   30 0.0  40 0.0  20 0.0  -1 0
+   18 0.0  30 0.0  40 0.0  -1 0
+    5 0.0  25 0.0  40 0.0  -1 0
+   40 0.0   0 0.0  40 0.0  -1 0
+   15 0.0   0 0.0   1 1.0  -1 0
+   40 0.0  40 0.0   2 0.0  -1 0
 """
 
 
