@@ -12,12 +12,12 @@ from itertools import product
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from vaultweave.llm.bytes import slices, sums, utf8
-from vaultweave.llm.linear import features_of, ftrl
+from vaultweave.llm.linear import features_of, ftrl, sample_labels
 from vaultweave.operators.common import materialize
 
 FEATURE_BITS = 16
@@ -77,9 +77,7 @@ class LanguageModel:
 def train(docs: DataFrame, labels: DataFrame, text: str = "text", key: str = "doc_id", per_language: int = MAX_PER_LANGUAGE) -> LanguageModel:
     """Fit on documents named in ``labels`` (``key``, ``label``: the language; nulls ignored): at
     most ``per_language`` of each language, picked by a hash of the key."""
-    pick = Window.partitionBy("label").orderBy(F.xxhash64(key), key)
-    named = labels.dropna(subset=[key, "label"]).withColumn("__n", F.row_number().over(pick))
-    picked = materialize(named.filter(F.col("__n") <= per_language).drop("__n"))
+    picked = materialize(sample_labels(labels, key, per_language, ["label"]))
     rows, found = features_of(docs, picked, text, key, picked.count(), trigram_buckets)
     languages = sorted(set(found))
     code, size = codewords(len(languages)), (1 << FEATURE_BITS) + 1

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vaultweave.llm.bytes import slices, utf8
@@ -25,6 +27,21 @@ def ftrl(rows: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray, size: in
     return weight(np.arange(size))
 
 
+def sample_labels(labels: DataFrame, key: str, n: int, by: Sequence[str] = ()) -> DataFrame:
+    """``(key, label)`` of about ``n`` rows, never more, for each value of ``by`` (or in all).
+
+    Rows are taken in the order of a hash of ``key``.  A first count gives the range of
+    hashes that holds ``n`` of them, so that only about twice as many rows are ever sorted.
+    """
+    known = labels.dropna(subset=[key, "label"]).select(key, "label", F.lit(0).alias("__all"))
+    groups = list(by) or ["__all"]
+    counts = known.groupBy(*groups).agg(F.count(F.lit(1)).alias("__count"))
+    share = F.pmod(F.xxhash64(key), F.lit(1 << 30)) / F.lit(1 << 30)
+    near = known.join(F.broadcast(counts), groups).filter(share * F.col("__count") < 2 * n)
+    first = Window.partitionBy(*groups).orderBy(F.xxhash64(key), key)
+    return near.withColumn("__n", F.row_number().over(first)).filter(F.col("__n") <= n).select(key, "label")
+
+
 def features_of(docs: DataFrame, sample: DataFrame, text: str, key: str, limit: int, buckets) -> tuple[list[tuple[np.ndarray, np.ndarray]], list]:
     """Distinct features of sampled documents with their share of the text's features, and the labels.
 

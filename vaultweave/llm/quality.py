@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from vaultweave.llm.bytes import mix, run_hashes, runs, slices, sums, utf8
-from vaultweave.llm.linear import features_of, ftrl
+from vaultweave.llm.linear import features_of, ftrl, sample_labels
 
 FEATURE_BITS = 18
 SCALE = 80.0
@@ -45,8 +45,7 @@ def train(docs: DataFrame, labels: DataFrame, text: str = "text", key: str = "do
     """Weights fitted on documents named in ``labels`` (``key``, ``label`` 0 or 1; nulls
     ignored): at most ``max_rows`` of them, picked by a hash of the key.  Without labelled
     rows all weights are 0."""
-    picked = labels.dropna(subset=[key, "label"]).orderBy(F.xxhash64(key), key).limit(max_rows)
-    rows, found = features_of(docs, picked, text, key, max_rows, ngram_buckets)
+    rows, found = features_of(docs, sample_labels(labels, key, max_rows), text, key, max_rows, ngram_buckets)
     return ftrl([(i, x * SCALE) for i, x in rows], np.array(found, float), (1 << FEATURE_BITS) + 1)
 
 
