@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from vaultweave.llm.bytes import slices, sums, utf8
-from vaultweave.llm.linear import features_of, ftrl, sample_labels
+from vaultweave.llm.linear import fit, sample_labels
 from vaultweave.operators.common import materialize
 
 FEATURE_BITS = 16
@@ -78,15 +78,14 @@ def train(docs: DataFrame, labels: DataFrame, text: str = "text", key: str = "do
     """Fit on documents named in ``labels`` (``key``, ``label``: the language; nulls ignored): at
     most ``per_language`` of each language, picked by a hash of the key."""
     picked = materialize(sample_labels(labels, key, per_language, ["label"]))
-    rows, found = features_of(docs, picked, text, key, picked.count(), trigram_buckets)
-    languages = sorted(set(found))
+    languages = sorted(r.label for r in picked.select("label").distinct().collect())
     code, size = codewords(len(languages)), (1 << FEATURE_BITS) + 1
-    if not rows:
+    place = {name: i for i, name in enumerate(languages)}
+    targets = lambda found: code[[place[x] for x in found]] > 0
+    fitted = fit(docs, picked, text, key, len(languages) * per_language, trigram_buckets, targets, size, SCALE) if languages else {}
+    if not fitted:
         return LanguageModel([], code, np.zeros((1, size), np.float32))
-    rows = [(i, x * SCALE) for i, x in rows]
-    own = code[[languages.index(x) for x in found]]
-    weights = np.stack([ftrl(rows, own[:, b] > 0, size) for b in range(own.shape[1])])
-    return LanguageModel(languages, code, weights.astype(np.float32))
+    return LanguageModel(languages, code, np.stack([fitted[b] for b in sorted(fitted)]))
 
 
 def identify(docs: DataFrame, model: LanguageModel, text: str = "text", margin: float = MARGIN) -> DataFrame:

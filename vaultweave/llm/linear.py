@@ -19,7 +19,7 @@ def ftrl(rows: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray, size: in
     weight = lambda i: np.where(np.abs(z[i]) > l1, (np.sign(z[i]) * l1 - z[i]) / ((1 + np.sqrt(n[i])) / alpha + l2), 0.0)
     for k in np.tile(order, epochs).tolist():
         i, x = rows[k]
-        i, x = np.append(i, size - 1), np.append(x, 1.0)
+        i, x = np.append(i.astype(np.int64), size - 1), np.append(x, 1.0)
         w = weight(i)
         slope = (1 / (1 + np.exp(-np.clip(w @ x, -35, 35))) - labels[k]) * x
         z[i] += slope - (np.sqrt(n[i] + slope * slope) - np.sqrt(n[i])) / alpha * w
@@ -42,16 +42,18 @@ def sample_labels(labels: DataFrame, key: str, n: int, by: Sequence[str] = ()) -
     return near.withColumn("__n", F.row_number().over(first)).filter(F.col("__n") <= n).select(key, "label")
 
 
-def features_of(docs: DataFrame, sample: DataFrame, text: str, key: str, limit: int, buckets) -> tuple[list[tuple[np.ndarray, np.ndarray]], list]:
-    """Distinct features of sampled documents with their share of the text's features, and the labels.
+def fit(docs: DataFrame, sample: DataFrame, text: str, key: str, limit: int, buckets, targets, size: int, scale: float) -> dict[int, np.ndarray]:
+    """Weights of one or more binary classifiers fitted on sampled documents.
 
-    ``sample`` has ``(key, label)``, at most ``limit`` rows; it is sent to all tasks, and the
-    features of at most ``limit`` documents are gathered on the driver.  ``buckets`` maps
-    bytes and text offsets to feature numbers and their offsets.
+    ``sample`` has ``(key, label)``, at most ``limit`` rows; it is sent to all tasks.  Tasks turn
+    texts into their distinct features (``buckets`` maps bytes and text offsets to feature
+    numbers and offsets), each with its share of the text's features times ``scale``.  One
+    task then learns from at most ``limit`` of them; ``targets`` maps their labels to a matrix
+    with a 0/1 column per classifier.  Only weights reach the driver.
     """
-    kind = docs.select(key, F.col(text).alias("__text")).join(F.broadcast(sample.select(key, F.col("label").alias("__label"))), key)
+    chosen = docs.select(key, F.col(text).alias("__text")).join(F.broadcast(sample.select(key, F.col("label").alias("__label"))), key)
 
-    def run(batches):
+    def describe(batches):
         for part in slices(batches, "__text"):
             found, offsets = buckets(*utf8(part.column("__text")))
             own = [np.unique(found[a:b], return_counts=True) for a, b in zip(offsets[:-1], offsets[1:])]
@@ -59,10 +61,18 @@ def features_of(docs: DataFrame, sample: DataFrame, text: str, key: str, limit:
                 [part.column("__label"), *(pa.array([o[k].astype("<u4").tobytes() for o in own], pa.binary()) for k in (0, 1))], ["label", "feature", "count"]
             )
 
-    label = kind.schema["__label"].dataType.simpleString()
-    table = kind.select("__label", "__text").mapInArrow(run, f"label {label}, feature binary, count binary").limit(limit).toArrow()
-    out = []
-    for i, c in zip(table["feature"].to_pylist(), table["count"].to_pylist()):
-        c = np.frombuffer(c, "<u4")
-        out.append((np.frombuffer(i, "<u4").astype(np.int64), c / max(c.sum(), 1)))
-    return out, table["label"].to_pylist()
+    def learn(batches):
+        rows, labels = [], []
+        for batch in batches:
+            for feature, count in zip(batch.column("feature").to_pylist(), batch.column("count").to_pylist()):
+                count = np.frombuffer(count, "<u4")
+                rows.append((np.frombuffer(feature, "<u4"), (count * (scale / max(count.sum(), 1))).astype(np.float32)))
+            labels += batch.column("label").to_pylist()
+        if rows:
+            for k, column in enumerate(targets(labels).T):
+                weights = ftrl(rows, column, size).astype(np.float32)
+                yield pa.RecordBatch.from_arrays([pa.array([k]), pa.array([weights.tobytes()], pa.binary())], ["classifier", "weights"])
+
+    label = chosen.schema["__label"].dataType.simpleString()
+    described = chosen.select("__label", "__text").mapInArrow(describe, f"label {label}, feature binary, count binary").limit(limit)
+    return {r.classifier: np.frombuffer(r.weights, np.float32) for r in described.mapInArrow(learn, "classifier bigint, weights binary").collect()}

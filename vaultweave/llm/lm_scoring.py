@@ -37,52 +37,47 @@ def token_cells(data: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.nd
     return word, left, pair, offsets
 
 
-def count_ngrams(docs: DataFrame, text: str, target: str) -> DataFrame:
-    """``(cell, target, background)``: how often each cell of the vocabulary occurs in all
-    rows marked by the boolean column ``target`` and in all others.
+def count_ngrams(texts: DataFrame, text: str) -> DataFrame:
+    """``(cell, n)``: how often each cell of the vocabulary occurs in all rows.
 
     Cells are words, then left neighbours, then pairs.  Tasks add up their own texts
     first, so a task sends each cell once however often it occurs.
     """
     words, pairs = COUNTED
-    total = 2 * words + pairs
 
     def run(batches):
-        counts = np.zeros((2, total), np.int64)
+        counts = np.zeros(2 * words + pairs, np.int64)
         for part in slices(batches, "__text"):
-            word, left, pair, offsets = token_cells(*utf8(part.column("__text")))
-            other = 1 - np.repeat(part.column("__target").to_numpy(zero_copy_only=False).astype(np.int64), np.diff(offsets))
-            for first, cells in ((0, word), (words, left), (2 * words, pair)):
-                size = pairs if cells is pair else words
-                counts[:, first : first + size] += np.bincount(other * size + cells, minlength=2 * size).reshape(2, size)
-        cell = np.flatnonzero(counts.any(axis=0))
-        yield pa.RecordBatch.from_arrays([pa.array(cell), pa.array(counts[0, cell]), pa.array(counts[1, cell])], ["cell", "target", "background"])
+            word, left, pair, _ = token_cells(*utf8(part.column("__text")))
+            counts[:words] += np.bincount(word, minlength=words)
+            counts[words : 2 * words] += np.bincount(left, minlength=words)
+            counts[2 * words :] += np.bincount(pair, minlength=pairs)
+        cell = np.flatnonzero(counts)
+        yield pa.RecordBatch.from_arrays([pa.array(cell.astype(np.int32)), pa.array(counts[cell])], ["cell", "n"])
 
-    marked = docs.select(F.col(text).alias("__text"), F.coalesce(F.col(target), F.lit(False)).alias("__target"))
-    cells = marked.mapInArrow(run, "cell bigint, target bigint, background bigint")
-    return cells.groupBy("cell").agg(F.sum("target").alias("target"), F.sum("background").alias("background"))
+    return texts.select(F.col(text).alias("__text")).mapInArrow(run, "cell int, n bigint").groupBy("cell").agg(F.sum("n").alias("n"))
 
 
-def loss_tables(counts: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def loss_tables(corpora: list[DataFrame]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Per model: add-one word probabilities, left-neighbour counts and pair counts.  The
     vocabulary has a fixed number of cells, which bounds what reaches the driver."""
     words, pairs = COUNTED
-    table = counts.toArrow()
-    both = np.zeros((2, 2 * words + pairs), np.float32)
-    cell = table["cell"].to_numpy()
-    both[0, cell], both[1, cell] = table["target"].to_numpy(), table["background"].to_numpy()
+    both = np.zeros((len(corpora), 2 * words + pairs), np.float32)
+    for model, counts in enumerate(corpora):
+        table = counts.toArrow()
+        both[model, table["cell"].to_numpy()] = table["n"].to_numpy()
     word = both[:, :words] + 1
     return word / word.sum(axis=1, keepdims=True), both[:, words : 2 * words], both[:, 2 * words :]
 
 
-def score(docs: DataFrame, target: str, text: str = "text", name: str = "lm_score", pair_weight: float = PAIR_WEIGHT) -> DataFrame:
+def score(docs: DataFrame, target: DataFrame, text: str = "text", target_text: str = "text", name: str = "lm_score", pair_weight: float = PAIR_WEIGHT) -> DataFrame:
     """``docs`` plus the mean loss difference per token in nats, and ``n_tokens``.
 
-    The models count whole texts of all rows: those whose boolean column ``target`` is
-    true, and the others (nulls too).  Texts without tokens score 0; if either side has no
-    text its model is uniform.  Columns named like the new ones are replaced.
+    The target model counts all texts of ``target``, the background model all of ``docs``.
+    Texts without tokens score 0, and an empty side makes its model uniform.  Columns named
+    like the new ones are replaced.
     """
-    tables = docs.sparkSession.sparkContext.broadcast(loss_tables(count_ngrams(docs, text, target)))
+    tables = docs.sparkSession.sparkContext.broadcast(loss_tables([count_ngrams(target, target_text), count_ngrams(docs, text)]))
     out = docs.withColumns({name: F.lit(0.0), "n_tokens": F.lit(0).cast("bigint")})
     columns = out.columns
 
@@ -92,8 +87,9 @@ def score(docs: DataFrame, target: str, text: str = "text", name: str = "lm_scor
             word, left, pair, offsets = token_cells(*utf8(part.column(text)))
             loss = []
             for model in (0, 1):
-                seen = lefts[model][left]
-                follows = np.where(seen > 0, np.minimum(pairs[model][pair] / np.maximum(seen, 1), 1), chance[model][word])
+                # the background counted this very token, which must not speak for itself
+                seen, both = lefts[model][left] - model, np.maximum(pairs[model][pair] - model, 0)
+                follows = np.where(seen > 0, np.minimum(both / np.maximum(seen, 1), 1), chance[model][word])
                 loss.append(-np.log(pair_weight * follows + (1 - pair_weight) * chance[model][word]))
             n = np.diff(offsets)
             new = {name: pa.array(sums(loss[0] - loss[1], offsets) / np.maximum(n, 1)), "n_tokens": pa.array(n)}

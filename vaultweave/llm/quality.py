@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from vaultweave.llm.bytes import mix, run_hashes, runs, slices, sums, utf8
-from vaultweave.llm.linear import features_of, ftrl, sample_labels
+from vaultweave.llm.linear import fit, sample_labels
 
 FEATURE_BITS = 18
 SCALE = 80.0
@@ -45,15 +45,17 @@ def train(docs: DataFrame, labels: DataFrame, text: str = "text", key: str = "do
     """Weights fitted on documents named in ``labels`` (``key``, ``label`` 0 or 1; nulls
     ignored): at most ``max_rows`` of them, picked by a hash of the key.  Without labelled
     rows all weights are 0."""
-    rows, found = features_of(docs, sample_labels(labels, key, max_rows), text, key, max_rows, ngram_buckets)
-    return ftrl([(i, x * SCALE) for i, x in rows], np.array(found, float), (1 << FEATURE_BITS) + 1)
+    size = (1 << FEATURE_BITS) + 1
+    picked = sample_labels(labels, key, max_rows)
+    fitted = fit(docs, picked, text, key, max_rows, ngram_buckets, lambda found: np.array(found, float)[:, None], size, SCALE)
+    return fitted.get(0, np.zeros(size, np.float32))
 
 
 def score(docs: DataFrame, weights: np.ndarray, text: str = "text", name: str = "score") -> DataFrame:
     """``docs`` plus the probability of label 1 from each whole text, replacing a column of
     that name.  Texts without tokens (null, empty, white space) get the model's bias alone."""
     out = docs.withColumn(name, F.lit(0.0))
-    shared = docs.sparkSession.sparkContext.broadcast(weights.astype(np.float32))
+    shared = docs.sparkSession.sparkContext.broadcast(weights)
     columns = out.columns
 
     def run(batches):

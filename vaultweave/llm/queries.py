@@ -49,10 +49,9 @@ def quality_scores(spark: SparkSession, root: str) -> DataFrame:
 
 
 def domain_scores(spark: SparkSession, root: str) -> DataFrame:
-    """How much closer each document is to the documents labelled good than to all others."""
-    good = table(spark, root, "labels").filter("quality = 1").select("doc_id", F.lit(True).alias("good")).distinct()
-    ids = table(spark, root, "documents").select("doc_id", "text")
-    return lm_scoring.score(ids.join(good, "doc_id", "left"), "good").select("doc_id", "lm_score", "n_tokens")
+    """How much each document reads like the conversations, compared with all documents."""
+    docs = table(spark, root, "documents").select("doc_id", "text")
+    return lm_scoring.score(docs, table(spark, root, "conversations")).select("doc_id", "lm_score", "n_tokens")
 
 
 def languages(spark: SparkSession, root: str) -> DataFrame:
