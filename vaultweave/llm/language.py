@@ -50,7 +50,7 @@ def codewords(n: int) -> np.ndarray:
     """``n`` codewords of -1 and 1 (rows).  Up to six languages get every way to split them in
     two; more get random splits, the best spread of several draws."""
     if n <= 6:
-        columns = [c for c in product((1, -1), repeat=n) if c[0] == 1 and -1 in c]
+        columns = [c for c in product((1, -1), repeat=n) if c[:1] == (1,) and -1 in c]
         return np.array(columns or [(1,) * n]).T
     rng, best, spread = np.random.default_rng(3), None, -1
     for _ in range(200):

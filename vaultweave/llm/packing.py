@@ -66,7 +66,7 @@ class WordEncoder:
 
     def _encode(self, word: str) -> bytes:
         m = self.WORD.fullmatch(word) if self.plain else None
-        if not m or not m[1].isalpha() or "Σ" in word or not unicodedata.is_normalized("NFC", m[1]):
+        if not m or not m[1].isalpha() or not m[1].lower().isalpha() or "Σ" in word or not unicodedata.is_normalized("NFC", m[1]):
             return self._text_ids(word)
         letters, rest = m[1].lower(), m[2]
         ids = self.known.get(letters)

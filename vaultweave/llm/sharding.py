@@ -33,7 +33,7 @@ def assign_slots(usage: DataFrame, shards: int, previous: DataFrame | None = Non
         placed = usage.select("slot", "bytes", F.lit(None).cast("int").alias("shard"))
     else:
         placed = usage.join(previous.select("slot", "shard"), "slot", "left").select("slot", "bytes", "shard")
-    filled = Window.partitionBy("shard").orderBy(F.desc("bytes"), "slot")
+    filled = Window.partitionBy("shard").orderBy("bytes", "slot")
     share = F.ceil(F.sum("bytes").over(Window.partitionBy()) / shards)
     stays = F.col("shard").isNotNull() & (F.col("shard") < shards) & (F.col("held") <= F.col("share"))
     known = placed.withColumns({"held": F.sum("bytes").over(filled), "share": share}).withColumn("stays", stays)
