@@ -291,12 +291,54 @@ def test_approx_targets_within_five_percent(spark):
         assert abs(r["estimate"] - exact) <= 0.05 * exact and r["n_links"] == 5000
 
 
-def test_fetch_cap_keeps_earliest_per_vault(spark):
+def test_fetch_starts_at_each_vaults_watermark(spark):
     feed = spark.createDataFrame(
         [(v, f"{v}-{i}", ts(f"2024-01-0{i} 00:00:00")) for v in (1, 2) for i in range(1, 6)],
         "vault_id long, id string, completed_utc timestamp_ntz",
     )
-    wm = spark.createDataFrame([(1, ts("2024-01-02 00:00:00"))], "vault_id long, since_ts timestamp_ntz")
-    got = sorted((r["vault_id"], r["id"]) for r in T.since_watermark(feed, wm, limit=2).collect())
-    assert got == [(1, "1-2"), (1, "1-3"), (2, "2-1"), (2, "2-2")]
-    assert T.since_watermark(feed, wm).count() == 9
+    wm = spark.createDataFrame([(1, ts("2024-01-04 00:00:00"))], "vault_id long, since_ts timestamp_ntz")
+    got = sorted((r["vault_id"], r["id"]) for r in T.since_watermark(feed, wm).collect())
+    assert got == [(1, "1-4"), (1, "1-5"), *((2, f"2-{i}") for i in range(1, 6))]
+
+
+def test_rank_is_right_beyond_the_range_sample(spark):
+    """With one sampled row per partition, range bounds differ each time a plan runs."""
+    from vaultweave.operators.common import ordered_list, rank_within
+
+    setting = "spark.sql.execution.rangeExchange.sampleSizePerPartition"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "1")
+    try:
+        df = spark.range(200).selectExpr("id % 3 as g", "(id * 37) % 200 as v")
+        got = {(r.g, r.v): r["rank"] for r in rank_within(df, ["g"], ["v"], partitions=7).collect()}
+        lists = {r.g: r.vs for r in ordered_list(df, ["g"], "v", "v", "vs", chunk=9).collect()}
+    finally:
+        spark.conf.set(setting, before)
+    rows = [(i % 3, i * 37 % 200) for i in range(200)]
+    want = {g: sorted(v for k, v in rows if k == g) for g in range(3)}
+    assert lists == want
+    assert got == {(g, v): i + 1 for g, vs in want.items() for i, v in enumerate(vs)}
+
+
+def test_components_of_random_graphs(spark):
+    """Many small graphs at once, one per vault, against union-find; the first is a leaf between two centres."""
+    import random
+
+    from vaultweave.operators.links import connected_components
+
+    rng = random.Random(8)
+    graphs = {0: [("c", "a"), ("c", "b")]}
+    for v in range(1, 60):
+        graphs[v] = [tuple(rng.sample("abcdefghij", 2)) for _ in range(rng.randint(0, 9))]
+    nodes = spark.createDataFrame([(v, n) for v in graphs for n in "abcdefghij"], "vault_id long, node string")
+    edges = spark.createDataFrame([(v, a, b) for v, es in graphs.items() for a, b in es], "vault_id long, u string, v string")
+    want = {}
+    for v, es in graphs.items():
+        label = {n: n for n in "abcdefghij"}
+        for _ in range(10):
+            for a, b in es:
+                label[a] = label[b] = min(label[a], label[b])
+        want |= {(v, n): x for n, x in label.items()}
+    found = connected_components(nodes, edges).collect()
+    assert len(found) == len(want)
+    assert {(r.vault_id, r.node): r.label for r in found} == want

@@ -33,5 +33,8 @@ def test_stream_equals_batch_across_restarts(spark):
     batch = ingest_into(fresh_store(spark, "test-stream-batch"), feed, t.task_payloads)
     assert rows(spark_rows(streamed)) == rows(spark_rows(batch))
     assert again.count() == batch.count()
+    # A stream that starts over reads every file again and finds nothing new.
+    anew = run_completion_stream(spark, landing, t.task_payloads, store, f"{base}/checkpoint-2")
+    assert anew.count() == batch.count()
     quarantine = store.read("completion_quarantine", "vault_id long, id string, task_id string, completed_at string, issue string")
     assert quarantine.filter(F.col("issue") == "repeat").count() == 0

@@ -77,7 +77,8 @@ def _words_without(col: Column | str, *chars: str) -> Column:
 
 def create_title(col: Column | str) -> Column:
     """Title of a new note: words with '@' dropped, then each word capitalised."""
-    return F.initcap(_words_without(col, "@"))
+    words = F.split(_words_without(col, "@"), " ", -1)
+    return F.array_join(F.transform(words, lambda w: F.concat(F.upper(F.substring(w, 1, 1)), F.lower(F.substring(w, 2, 2147483647)))), " ")
 
 
 def rename_title(col: Column | str) -> Column:

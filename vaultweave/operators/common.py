@@ -38,22 +38,6 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-# Largest per-vault side that is broadcast to every task (rows).  Such sides
-# have one row per vault, so they grow with the number of vaults, not the data.
-MAX_BROADCAST_ROWS = 2_000_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """``df`` computed once and marked for broadcast when its checked row count is
-    at most ``max_rows``; otherwise left to an ordinary shuffled join.
-
-    Used for per-vault sides joined on ``vault_id`` alone: shuffling those joins
-    would send all rows of a large vault to one task.
-    """
-    small = materialize(df)
-    return F.broadcast(small) if small.count() <= max_rows else small
-
-
 def rank_within(df: DataFrame, groups: Sequence[str], order: Sequence[str], partitions: int | None = None) -> DataFrame:
     """Add ``rank`` (1, 2, ...) within each ``groups`` key in the given order,
     without sorting a whole group in one task.
@@ -63,13 +47,15 @@ def rank_within(df: DataFrame, groups: Sequence[str], order: Sequence[str], part
     ``monotonically_increasing_id``.  Per (partition, group) counts are small (at
     most partitions + groups rows), and their running sums give each partition's
     offset within the group.  ``order`` must be a total order within a group, so
-    a recomputed task numbers its rows the same way.
+    a recomputed task numbers its rows the same way.  The partitioned rows are written
+    once: range bounds are sampled anew whenever a plan runs, and the offsets hold for
+    one set of bounds only.
     """
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     keys = list(groups)
     low_bits = (1 << 33) - 1
-    s = (
+    s = materialize(
         df.repartitionByRange(n, *keys, *order)
         .sortWithinPartitions(*keys, *order)
         .withColumn("__mid", F.monotonically_increasing_id())

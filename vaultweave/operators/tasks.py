@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from vaultweave import OFFSET_MINUTES, schemas
 from vaultweave.functions.times import fetch_format, naive, parse_iso_utc_seconds, shift_minutes
-from vaultweave.operators.common import broadcast_if_small, keep_first, materialize
+from vaultweave.operators.common import keep_first, materialize
 
 HISTORY_COLUMNS = [f.name for f in schemas.HISTORY.fields]
 PAYLOAD_FIELDS = ["id", "content", "parent_id", "created_at", "labels", "url", "due", "is_completed", "priority", "description"]
@@ -88,26 +88,15 @@ def high_watermark(history: DataFrame, offset_minutes: int = OFFSET_MINUTES) ->
     )
 
 
-def since_watermark(feed: DataFrame, watermarks: DataFrame, limit: int | None = None) -> DataFrame:
+def since_watermark(feed: DataFrame, watermarks: DataFrame) -> DataFrame:
     """Parseable feed rows at or after their vault's watermark; a vault without one
-    keeps everything.  Expects ``completed_utc`` on the feed.
-
-    ``limit`` caps each vault's fetch to its earliest ``limit`` completions (by
-    time, then id), as a paged task service would; by default nothing is capped.
-    The cap is a ``row_number`` filter that Spark pre-applies in every map task,
-    so a large vault sends at most ``limit`` rows per task to the final ranking.
-    """
-    wm = broadcast_if_small(watermarks.select("vault_id", "since_ts"))
-    rows = (
+    keeps everything.  Expects ``completed_utc`` on the feed."""
+    return (
         feed.filter(F.col("completed_utc").isNotNull())
-        .join(wm, ["vault_id"], "left")
+        .join(watermarks.select("vault_id", "since_ts"), ["vault_id"], "left")
         .filter(F.col("since_ts").isNull() | (F.col("completed_utc") >= F.col("since_ts")))
         .drop("since_ts")
     )
-    if limit is None:
-        return rows
-    w = Window.partitionBy("vault_id").orderBy("completed_utc", "id")
-    return rows.withColumn("__rn", F.row_number().over(w)).filter(F.col("__rn") <= limit).drop("__rn")
 
 
 def enrich_completions(events: DataFrame, payloads: DataFrame) -> DataFrame:
@@ -186,6 +175,11 @@ def new_history_rows(batch: DataFrame, held: DataFrame) -> DataFrame:
     return batch.dropDuplicates(["vault_id", "uid"]).join(held.select("vault_id", "uid"), ["vault_id", "uid"], "left_anti")
 
 
+def new_quarantine_rows(batch: DataFrame, held: DataFrame) -> DataFrame:
+    """Unusable completions whose ``(vault_id, id)`` is not in quarantine yet, one per id."""
+    return batch.dropDuplicates(["vault_id", "id"]).join(held.select("vault_id", "id"), ["vault_id", "id"], "left_anti").select(*batch.columns)
+
+
 # ---- all tasks ------------------------------------------------------------------
 
 
@@ -267,7 +261,7 @@ def validate_payloads(payloads: DataFrame) -> DataFrame:
     )
 
 
-def task_root_ancestors(payloads: DataFrame, max_rounds: int = 64) -> DataFrame:
+def task_root_ancestors(payloads: DataFrame) -> DataFrame:
     """Top-level ancestor and depth of every task, by pointer doubling.
 
     Each round every unresolved task jumps to its pointer's pointer, so depth
@@ -276,7 +270,7 @@ def task_root_ancestors(payloads: DataFrame, max_rounds: int = 64) -> DataFrame:
     written to the shared folder each round to keep plans short.
     """
     p = distinct_payloads(payloads).select("vault_id", "id", "parent_id")
-    sizes = broadcast_if_small(p.groupBy("vault_id").agg(F.count(F.lit(1)).alias("__n")))
+    sizes = p.groupBy("vault_id").agg(F.count(F.lit(1)).alias("__n"))
     ids = p.select("vault_id", F.col("id").alias("parent_id")).withColumn("__ok", F.lit(True))
     init = p.join(ids, ["vault_id", "parent_id"], "left").select(
         "vault_id",
@@ -286,7 +280,7 @@ def task_root_ancestors(payloads: DataFrame, max_rounds: int = 64) -> DataFrame:
         F.col("__ok").isNull().alias("done"),
     ).join(sizes, ["vault_id"])
     state = materialize(init)
-    for _ in range(max_rounds):
+    while True:
         open_rows = state.filter(~F.col("done") & (F.col("depth") <= F.col("__n")))
         if open_rows.isEmpty():
             break

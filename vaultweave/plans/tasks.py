@@ -14,7 +14,7 @@ from vaultweave import NOW, OFFSET_MINUTES, schemas
 from vaultweave.functions import text
 from vaultweave.functions.times import parse_iso_utc_seconds, shift_minutes, whole_seconds_between
 from vaultweave.operators import tasks as T
-from vaultweave.operators.common import broadcast_if_small, materialize
+from vaultweave.operators.common import materialize
 from vaultweave.session import shared_dir
 from vaultweave.sources.state import RunStore, new_run_id
 from vaultweave.sources.tables import Tables
@@ -89,7 +89,7 @@ def ingest_into(
     Per vault, completions are fetched from the watermark of the committed history
     (everything when there is none), enriched by a join on ``(vault_id, task_id)``,
     normalised and appended where their uid is new.  Unparseable and unmatched
-    completions are written to a quarantine table with their reason.  Only rows
+    completions are added to a quarantine table, once per id, with their reason.  Only rows
     at or after the watermark can overlap the batch, so only they are compared.
     """
     history = store.read("completed_tasks_history", schemas.HISTORY)
@@ -98,7 +98,7 @@ def ingest_into(
     if first_run:
         fetched = rows.drop("completed_utc")
     else:
-        wm = broadcast_if_small(T.high_watermark(history, offset_minutes))
+        wm = materialize(T.high_watermark(history, offset_minutes))
         fetched = rows.join(wm.select("vault_id", "since_ts"), ["vault_id"], "left").filter(
             F.col("since_ts").isNull() | F.col("completed_utc").isNull() | (F.col("completed_utc") >= F.col("since_ts"))
         ).drop("since_ts", "completed_utc")
@@ -116,7 +116,7 @@ def ingest_into(
         new_rows = T.new_history_rows(batch, held)
     run = store.begin()
     run.write("completed_tasks_history", new_rows, mode="append")
-    run.write("completion_quarantine", quarantine)
+    run.write("completion_quarantine", T.new_quarantine_rows(quarantine, store.read("completion_quarantine", schemas.QUARANTINE)), mode="append")
     run.commit()
     return store.read("completed_tasks_history", schemas.HISTORY)
 

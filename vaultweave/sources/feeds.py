@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from vaultweave import schemas
-from vaultweave.operators.common import broadcast_if_small
 
 COMPLETION_ITEM = T.StructType(
     [
@@ -56,7 +55,7 @@ def write_completion_pages(completions: DataFrame, path: str, page_size: int = 2
     Items are spread over a vault's pages by a hash of their id, so no page is
     built by a per-vault sort and a large vault still spreads over many tasks.
     """
-    counts = broadcast_if_small(completions.groupBy("vault_id").agg(F.count(F.lit(1)).alias("__n")))
+    counts = completions.groupBy("vault_id").agg(F.count(F.lit(1)).alias("__n"))
     n_pages = F.greatest(F.lit(1), F.ceil(F.col("__n") / F.lit(page_size)))
     numbered = completions.join(counts, ["vault_id"]).withColumn("__page", F.pmod(F.xxhash64("id"), n_pages))
     pages = numbered.groupBy("vault_id", "__page").agg(

@@ -1,15 +1,14 @@
 """Incremental completion ingest with Structured Streaming.
 
 The landing folder receives completion files as they arrive.  A streaming query
-reads them, drops redeliveries of an id with state bounded by a watermark on
-``landed_at``, and in each micro-batch enriches, normalises and appends the new
-completions to the history store, quarantining unparseable and unmatched rows.
-The streaming checkpoint replaces the hand-kept fetch watermark: a restart
-resumes after the last committed micro-batch.
+reads them, and each micro-batch is enriched, normalised and compared with the
+history store: completions it does not hold yet are appended, unparseable and
+unmatched ones are quarantined.  The streaming checkpoint replaces the hand-kept
+fetch watermark: a restart resumes after the last committed micro-batch.
 
-Each micro-batch writes into directories named after its batch id and commits
-them in the history store's manifest, so a batch replayed after a failure
-overwrites its own directories instead of adding rows twice.
+What the history holds decides what is new, not state kept by the stream.  So no
+completion is too late, and a replayed batch, a redelivery or a stream started
+anew over the same files adds nothing twice.
 """
 
 from __future__ import annotations
@@ -21,19 +20,23 @@ from pyspark.sql.streaming import StreamingQuery
 from vaultweave import NOW, OFFSET_MINUTES, schemas
 from vaultweave.operators import tasks as T
 from vaultweave.operators.common import materialize
-from vaultweave.sources.state import Run, RunStore
+from vaultweave.sources.state import RunStore
 
 
 def _append_batch(store: RunStore, payloads: DataFrame, now: str, offset_minutes: int):
     def handle(batch: DataFrame, batch_id: int) -> None:
-        checked = materialize(T.check_completions(batch.drop("__event_time"), payloads))
+        checked = materialize(T.check_completions(batch, payloads))
         quarantine = checked.filter(F.col("issue").isin("missing_time", "bad_time", "unknown_task")).select(
             *[f.name for f in schemas.QUARANTINE.fields]
         )
-        new_rows = T.completions_to_history(T.checked_to_enriched(checked), now, offset_minutes)
-        run = Run(store, f"stream-{batch_id:012d}")
-        run.write("completed_tasks_history", new_rows, mode="append")
-        run.write("completion_quarantine", quarantine, mode="append")
+        rows = materialize(T.completions_to_history(T.checked_to_enriched(checked), now, offset_minutes))
+        # Copies of a completion share its time, so only the batch's time span can hold them.
+        first, last = rows.agg(F.min("completed_at"), F.max("completed_at")).first()
+        held = store.read("completed_tasks_history", schemas.HISTORY).filter(F.col("completed_at").between(F.lit(first), F.lit(last)))
+        aside = store.read("completion_quarantine", schemas.QUARANTINE)
+        run = store.begin()
+        run.write("completed_tasks_history", T.new_history_rows(rows, held).select(*schemas.HISTORY.fieldNames()), mode="append")
+        run.write("completion_quarantine", T.new_quarantine_rows(quarantine, aside), mode="append")
         run.commit()
 
     return handle
@@ -45,7 +48,6 @@ def start_completion_stream(
     payloads: DataFrame,
     store: RunStore,
     checkpoint: str,
-    lateness: str = "400 days",
     now: str = NOW,
     offset_minutes: int = OFFSET_MINUTES,
     available_now: bool = True,
@@ -56,12 +58,7 @@ def start_completion_stream(
     suits a scheduled job; otherwise it keeps running.
     """
     stream = spark.readStream.schema(schemas.TASK_COMPLETIONS).parquet(landing)
-    deduped = (
-        stream.withColumn("__event_time", F.col("landed_at").cast("timestamp"))
-        .withWatermark("__event_time", lateness)
-        .dropDuplicatesWithinWatermark(["vault_id", "id"])
-    )
-    writer = deduped.writeStream.foreachBatch(_append_batch(store, payloads, now, offset_minutes)).option(
+    writer = stream.writeStream.foreachBatch(_append_batch(store, payloads, now, offset_minutes)).option(
         "checkpointLocation", checkpoint
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
