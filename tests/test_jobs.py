@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from tests.compare import rows, spark_rows
 from tests.conftest import data_dir
+from vaultweave import schemas
 from vaultweave.plans import notes, sync, vault
-from vaultweave.plans.tasks import fresh_store, ingest_into
+from vaultweave.plans.tasks import backfill_into, fresh_store, ingest_completions, ingest_into
 from vaultweave.sources.files import export_documents, scan_documents
 from vaultweave.sources.tables import Tables
 
@@ -114,3 +115,18 @@ def test_results_do_not_depend_on_partitioning(spark):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert results[0] == results[1]
+
+
+def test_backfill_takes_late_and_retried_completions(spark):
+    """A first run that knew few tasks and few completions, then a backfill: the history of one full ingest."""
+    t = Tables(spark, data_dir("sf0.001"))
+    late = F.lit("2023-09-01 00:00:00").cast("timestamp_ntz")
+    store = fresh_store(spark, "test-backfill")
+    ingest_into(store, t.task_completions.filter(F.col("landed_at") < late), t.task_payloads.filter("not is_completed"))
+    for _ in range(2):
+        found = spark_rows(backfill_into(store, t.task_completions, t.task_payloads))
+        assert rows(found) == rows(spark_rows(ingest_completions(spark, data_dir("sf0.001"))))
+    keys = lambda df, name: {(r[0], r[1]) for r in df.select("vault_id", name).collect()}
+    aside = store.read("completion_quarantine", schemas.QUARANTINE)
+    everything = keys(t.task_completions, "id")
+    assert keys(aside, "id") == everything - set(zip(found.vault_id, found.uid)) and aside.count() == len(keys(aside, "id"))

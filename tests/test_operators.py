@@ -342,3 +342,11 @@ def test_components_of_random_graphs(spark):
     found = connected_components(nodes, edges).collect()
     assert len(found) == len(want)
     assert {(r.vault_id, r.node): r.label for r in found} == want
+
+
+def test_habit_streaks_cross_month_ends(spark):
+    days = {"a": ["01-31", "02-01", "02-01", "02-02", "02-07", "02-08"], "b": ["03-01", "03-02", "03-05", "03-06"], "c": ["12-24"]}
+    rows = [(1, task, ts(f"2023-{d} 23:50:00"), task != "c") for task, ds in days.items() for d in ds]
+    history = spark.createDataFrame(rows, "vault_id long, id string, completed_at timestamp_ntz, due_is_recurring boolean")
+    got = {r.id: (r.longest_days, str(r.longest_start), str(r.last_day), r.last_days) for r in T.habit_streaks(history).collect()}
+    assert got == {"a": (3, "2023-01-31", "2023-02-08", 2), "b": (2, "2023-03-01", "2023-03-06", 2)}

@@ -180,6 +180,27 @@ def new_quarantine_rows(batch: DataFrame, held: DataFrame) -> DataFrame:
     return batch.dropDuplicates(["vault_id", "id"]).join(held.select("vault_id", "id"), ["vault_id", "id"], "left_anti").select(*batch.columns)
 
 
+def habit_streaks(history: DataFrame) -> DataFrame:
+    """Runs of consecutive days on which a recurring task was completed: the longest one (the
+    earliest of equals) and the one that ends on the latest day."""
+    days = history.filter("due_is_recurring").select("vault_id", "id", F.to_date("completed_at").alias("day")).distinct()
+    # Within a run, a day minus its number among the task's days is constant.
+    number = F.row_number().over(Window.partitionBy("vault_id", "id").orderBy("day"))
+    runs = days.withColumn("run", F.date_sub("day", number)).groupBy("vault_id", "id", "run").agg(
+        F.min("day").alias("first"), F.max("day").alias("last"), F.count(F.lit(1)).alias("n")
+    )
+    longest = F.max(F.struct("n", (-F.unix_date("first")).alias("earliest"), "first"))
+    latest = F.max(F.struct("last", "n"))
+    return runs.groupBy("vault_id", "id").agg(longest.alias("longest"), latest.alias("latest")).select(
+        "vault_id",
+        "id",
+        F.col("longest.n").alias("longest_days"),
+        F.col("longest.first").alias("longest_start"),
+        F.col("latest.last").alias("last_day"),
+        F.col("latest.n").alias("last_days"),
+    )
+
+
 # ---- all tasks ------------------------------------------------------------------
 
 

@@ -127,6 +127,40 @@ def ingest_completions(spark: SparkSession, root: str) -> DataFrame:
     return ingest_into(fresh_store(spark, "ingest"), t.task_completions, t.task_payloads)
 
 
+def backfill_into(store: RunStore, feed: DataFrame, payloads: DataFrame, now: str = NOW, offset_minutes: int = OFFSET_MINUTES) -> DataFrame:
+    """Ingest every completion of ``feed`` that the history lacks, however far behind the
+    watermark it lies, and retry quarantined ones; returns the committed history.
+
+    Keys alone are compared with the whole history.  Completions that became usable
+    leave the quarantine; the others stay there with their reason.
+    """
+    history = store.read("completed_tasks_history", schemas.HISTORY)
+    checked = materialize(T.check_completions(feed, payloads))
+    batch = materialize(T.new_history_rows(T.completions_to_history(T.checked_to_enriched(checked), now, offset_minutes), history))
+    unusable = checked.filter(F.col("issue").isNotNull() & (F.col("issue") != "repeat")).select(*schemas.QUARANTINE.fieldNames())
+    held = store.read("completion_quarantine", schemas.QUARANTINE)
+    known = history.select("vault_id", F.col("uid").alias("id")).unionByName(batch.select("vault_id", F.col("uid").alias("id")))
+    aside = held.unionByName(T.new_quarantine_rows(unusable, held)).join(known, ["vault_id", "id"], "left_anti")
+    run = store.begin()
+    run.write("completed_tasks_history", batch.select(*schemas.HISTORY.fieldNames()), mode="append")
+    run.write("completion_quarantine", aside.select(*schemas.QUARANTINE.fieldNames()))
+    run.commit()
+    return store.read("completed_tasks_history", schemas.HISTORY)
+
+
+def completion_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    """The unusable completions that an ingest of everything landed sets aside, with the reason."""
+    t = Tables(spark, root)
+    store = fresh_store(spark, "ingest")
+    ingest_into(store, t.task_completions, t.task_payloads)
+    return store.read("completion_quarantine", schemas.QUARANTINE).withColumnRenamed("issue", "reason")
+
+
+def habit_streaks(spark: SparkSession, root: str) -> DataFrame:
+    """Per recurring task, its longest and its latest run of days with a completion."""
+    return T.habit_streaks(Feeds(spark, root).history)
+
+
 def refresh_task_table(spark: SparkSession, root: str) -> DataFrame:
     """Ingest completions, then write the all-tasks table (active plus completed,
     clashing titles resolved) as a new run and return it."""
