@@ -1,7 +1,5 @@
 import random
 
-import numpy as np
-import pytest
 
 from vaultweave.llm import decontamination, html_text, language, licenses, lm_scoring, quality
 
