@@ -1,5 +1,6 @@
 import random
 
+import pytest
 
 from vaultweave.llm import decontamination, html_text, language, licenses, lm_scoring, quality
 
