@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vaultweave import INDEX_NOTE, NOW, schemas
-from vaultweave.functions import paths
 from vaultweave.operators import links, mining, retention
 from vaultweave.operators.common import materialize, ordered_list
 from vaultweave.session import shared_dir
