@@ -64,5 +64,6 @@ def test_rebalancing_moves_only_what_a_new_shard_needs(spark, tmp_path):
     size = {r.slot: r.bytes for r in usage.collect()}
     load = [sum(size[s] for s in after if after[s] == k) for k in range(5)]
     assert len(after) == 512 and max(load) - min(load) < 60
-    assert 512 / 5 - 8 <= len(moved) <= 512 / 5 + 12
+    # the new shard's even share moves, and at most one more slot from each old shard
+    assert load[4] <= sum(size[s] for s in moved) <= sum(load) / 5 + 4 * max(size.values())
     assert {r.slot: r.shard for r in slots.read(0).collect()} == before
