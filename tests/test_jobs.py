@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tests.compare import rows, spark_rows
 from tests.conftest import data_dir
 from vaultweave import schemas
+from vaultweave.operators import mining
 from vaultweave.plans import notes, sync, vault
 from vaultweave.plans.tasks import backfill_into, fresh_store, ingest_completions, ingest_into
 from vaultweave.sources.files import export_documents, scan_documents
@@ -37,14 +38,26 @@ def test_uncommitted_run_is_ignored(spark):
     assert rows(spark_rows(resumed.drop("load_timestamp"))) == rows(spark_rows(clean.drop("load_timestamp")))
 
 
-def test_second_sync_creates_and_renames_nothing(spark):
+def test_second_sync_repeats_no_work(spark):
+    """The state kept step by step equals a full scan of the final documents, and a
+    second run over it rewrites no document."""
     root = data_dir(SMALL)
     store = fresh_store(spark, "test-sync")
     first = sync.sync(spark, root, store)
     assert first.agg(F.sum("n_created")).first()[0] > 0
+    get = lambda name: store.read(name, schemas.STATE[name])
+    scanned = mining.scan_notes(get("docs"))
+    columns = schemas.NOTES.fieldNames()
+    full = mining.note_catalog(mining.mine_notes(scanned))
+    assert rows(spark_rows(get("notes").select(columns))) == rows(spark_rows(full.select(columns)))
+    columns = schemas.OUTLINKS.fieldNames()
+    assert rows(spark_rows(get("outlinks").select(columns))) == rows(spark_rows(mining.note_outlinks(scanned).select(columns)))
+    assert get("docs").groupBy("vault_id", "path").count().filter("count > 1").isEmpty()
+    held = store.version("docs")
     second = sync.sync(spark, root, store)
     totals = second.agg(F.sum("n_created").alias("c"), F.sum("n_renamed").alias("r"), F.sum("n_completions").alias("n")).first()
     assert (totals["c"], totals["r"], totals["n"]) == (0, 0, 0)
+    assert store.version("docs") == held
 
 
 def test_export_then_scan_round_trips(spark):

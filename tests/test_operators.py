@@ -183,7 +183,7 @@ def test_rendered_note_mines_back_to_its_id(spark):
     routed = spark.createDataFrame([(1, "42", "a", "u", "A", "work", "work", "ok")], "vault_id long, id string, content string, url string, title string, label string, path string, status string")
     plan = reconcile.render_notes(routed, spark.createDataFrame([], "vault_id long, path string"))
     d = plan.select("vault_id", "path", "text", F.lit(NOW).cast("timestamp_ntz").alias("ctime"), F.lit(NOW).cast("timestamp_ntz").alias("mtime"))
-    cat = mining.note_catalog(mining.scan_notes(d)).collect()[0]
+    cat = mining.note_catalog(mining.mine_notes(mining.scan_notes(d))).collect()[0]
     assert cat["ids"] == "42" and cat["tags"] == ["todoist", "work"]
 
 

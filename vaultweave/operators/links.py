@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vaultweave.functions import paths, text
+from vaultweave.functions import paths
 from vaultweave.operators.common import materialize, ordered_list
 
 
@@ -178,12 +178,10 @@ def link_components(edges: DataFrame, notes: DataFrame) -> DataFrame:
     return notes_only.join(per, ["vault_id", "label"]).select("vault_id", "path", "component", "size")
 
 
-def note_link_lists(notes: DataFrame) -> DataFrame:
-    """``(vault_id, file, fname, links)``: each note's link targets in order, one
+def note_link_lists(mined: DataFrame) -> DataFrame:
+    """``(vault_id, file, fname, links)``: each mined note's link targets in order, one
     row per note.  Edges and out-degrees follow from it without a shuffle."""
-    return notes.select(
-        "vault_id", F.col("path").alias("file"), paths.note_name("path").alias("fname"), text.wiki_links("text").alias("links")
-    )
+    return mined.select("vault_id", F.col("path").alias("file"), paths.note_name("path").alias("fname"), "links")
 
 
 def outlinks_from_lists(lists: DataFrame) -> DataFrame:

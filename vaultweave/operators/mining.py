@@ -70,18 +70,33 @@ def note_outlinks(notes: DataFrame) -> DataFrame:
     )
 
 
-def note_catalog(notes: DataFrame) -> DataFrame:
-    """The note catalogue: one row per (note, declared task id), a null-id row
-    for a note that declares none."""
+def mine_notes(notes: DataFrame) -> DataFrame:
+    """``(vault_id, path, ctime, mtime, ids, tags, links)``: one row per note, so that jobs
+    which need both the catalogue and the links go over each text once."""
     return notes.select(
-        "vault_id",
-        paths.basename("path").alias("title"),
-        "path",
-        "ctime",
-        "mtime",
-        F.explode_outer(text.task_ids("text")).alias("ids"),
-        text.tags("text").alias("tags"),
+        "vault_id", "path", "ctime", "mtime",
+        text.task_ids("text").alias("ids"), text.tags("text").alias("tags"), text.wiki_links("text").alias("links"),
+    )
+
+
+def note_catalog(mined: DataFrame) -> DataFrame:
+    """The note catalogue from mined notes: one row per (note, declared task id), a
+    null-id row for a note that declares none."""
+    return mined.select("vault_id", paths.basename("path").alias("title"), "path", "ctime", "mtime", F.explode_outer("ids").alias("ids"), "tags")
+
+
+def changed_notes(notes: DataFrame, previous: DataFrame) -> DataFrame:
+    """``(vault_id, path, change, mtime)`` of notes 'added', 'edited' (another mtime) or
+    'removed' since the ``previous`` catalogue, whose latest mtime per path counts."""
+    before = previous.groupBy("vault_id", "path").agg(truncate_to_second(F.max("mtime")).alias("__before"), F.lit(True).alias("__old"))
+    now = notes.select("vault_id", "path", truncate_to_second("mtime").alias("mtime"), F.lit(True).alias("__new"))
+    change = (
+        F.when(F.col("__old").isNull(), "added")
+        .when(F.col("__new").isNull(), "removed")
+        .when(~F.col("mtime").eqNullSafe(F.col("__before")), "edited")
     )
+    both = now.join(before, ["vault_id", "path"], "full").withColumn("change", change).filter("change IS NOT NULL")
+    return both.select("vault_id", "path", "change", F.when(F.col("change") == "removed", F.col("__before")).otherwise(F.col("mtime")).alias("mtime"))
 
 
 def detect_deletions(previous: DataFrame, current: DataFrame) -> DataFrame:

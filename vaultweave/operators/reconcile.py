@@ -178,20 +178,30 @@ def plan_renames(modified: DataFrame, catalog: DataFrame, existing: DataFrame) -
     return out.select("vault_id", "id", "path", "new_path", F.when(conflict, "conflict").otherwise("ok").alias("status"))
 
 
+def created_documents(docs: DataFrame, creates: DataFrame, now: str | Column) -> DataFrame:
+    """The documents that ``ok`` creates add to ``docs``, with ``now`` as both times; one
+    whose path became occupied is skipped."""
+    made = creates.filter(F.col("status") == "ok").select("vault_id", "path", "text", _ts(now).alias("ctime"), _ts(now).alias("mtime"))
+    return made.join(docs.select("vault_id", "path"), ["vault_id", "path"], "left_anti")
+
+
+def possible_renames(docs: DataFrame, renames: DataFrame) -> DataFrame:
+    """``(vault_id, path, new_path)`` of ``ok`` renames whose source is in ``docs`` and
+    whose target is free."""
+    held = docs.select("vault_id", "path")
+    ok = renames.filter(F.col("status") == "ok").select("vault_id", "path", "new_path").join(held, ["vault_id", "path"], "left_semi")
+    return ok.join(held.withColumnRenamed("path", "new_path"), ["vault_id", "new_path"], "left_anti").select("vault_id", "path", "new_path")
+
+
+def move_paths(table: DataFrame, renames: DataFrame, path: str = "path") -> DataFrame:
+    """``table`` with the renamed values of its ``path`` column replaced."""
+    moves = renames.select("vault_id", F.col("path").alias(path), "new_path")
+    return table.join(moves, ["vault_id", path], "left").withColumn(path, F.coalesce("new_path", path)).select(*table.columns)
+
+
 def apply_plans(docs: DataFrame, creates: DataFrame, renames: DataFrame, now: str | Column) -> DataFrame:
-    """The document table after the plans: ``ok`` creates are added with ``now`` as
-    both times, ``ok`` renames move their source (kept text and times).  A rename
-    whose source is absent, or whose target became occupied, is skipped, so paths
-    stay unique per vault."""
-    cols = ["vault_id", "path", "text", "ctime", "mtime"]
-    base = docs.select(*cols)
-    created = creates.filter(F.col("status") == "ok").select(
-        "vault_id", "path", "text", _ts(now).alias("ctime"), _ts(now).alias("mtime")
-    )
-    created = created.join(base.select("vault_id", "path"), ["vault_id", "path"], "left_anti")
-    after_create = base.unionByName(created)
-    ok = renames.filter(F.col("status") == "ok").select("vault_id", "path", "new_path")
-    occupied = after_create.select("vault_id", F.col("path").alias("new_path"))
-    ok = ok.join(occupied, ["vault_id", "new_path"], "left_anti")
-    moved = after_create.join(ok, ["vault_id", "path"], "left")
-    return moved.select("vault_id", F.coalesce("new_path", "path").alias("path"), "text", "ctime", "mtime")
+    """The document table after the plans: new notes are added, renamed ones keep text
+    and times.  Paths stay unique per vault."""
+    base = docs.select("vault_id", "path", "text", "ctime", "mtime")
+    grown = base.unionByName(created_documents(base, creates, now))
+    return move_paths(grown, possible_renames(grown, renames))

@@ -131,7 +131,7 @@ def apply_note_plans(spark: SparkSession, root: str) -> DataFrame:
     )
     export_documents(changed, f"{store.root}/files")
     run = store.begin()
-    run.write("notes", mining.note_catalog(mining.scan_notes(written)))
+    run.write("notes", mining.note_catalog(mining.mine_notes(mining.scan_notes(written))))
     run.commit()
     return written
 

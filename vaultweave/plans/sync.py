@@ -1,10 +1,10 @@
 """The whole sync for many vaults in one Spark job, and the counts it reports.
 
-Order: ingest tasks, snapshot the vaults, create notes, rename notes, archive
-and restore.  After each step the vaults are rescanned, so a later step sees
-the notes an earlier one made, and deletions are tombstoned.  Every step writes
-its tables to the run store and the next step reads them back, which cuts the
-plan lineage and leaves a durable state after each step.
+Order: ingest tasks, snapshot the vaults, create notes, rename notes, archive and
+restore.  Every step sees what the one before it did.  The state store keeps the note
+catalogue and the links next to the documents; a step changes all three together, so
+only new and changed notes are mined again, and documents are rewritten at most once,
+in a run that renames, archives or restores.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vaultweave import NOW, OFFSET_MINUTES, schemas
+from vaultweave.functions import paths
 from vaultweave.operators import links, mining, reconcile, retention
 from vaultweave.operators import tasks as T
 from vaultweave.operators.common import materialize
@@ -21,8 +22,6 @@ from vaultweave.plans.vault import Vault
 from vaultweave.sources.state import RunStore
 from vaultweave.sources.tables import Tables
 
-RESTORE_BATCH = "vault_id long, file string, fname string, folder string"
-
 
 def vault_sync_counts(spark: SparkSession, root: str) -> DataFrame:
     """Per vault: notes, orphans, archivals, restores, completions and unmatched
@@ -47,18 +46,21 @@ def vault_sync_counts(spark: SparkSession, root: str) -> DataFrame:
     return out.select("vault_id", *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in counts])
 
 
-def _snapshot(store: RunStore, docs: DataFrame, previous: DataFrame, tombstones: DataFrame, links_too: bool = True) -> None:
-    """Scan ``docs`` and commit notes, tombstones and (unless told not to) links
-    together.  Folders do not change between steps (notes are only created in
-    existing folders), so the folder table is written once when the store starts;
-    links are only read by the archive step, so earlier rescans may skip them."""
-    notes = mining.scan_notes(docs)
-    catalog = mining.note_catalog(notes)
+def _mined_tables(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Catalogue and link table of the notes in ``docs``."""
+    mined = materialize(mining.mine_notes(mining.scan_notes(docs)))
+    return mining.note_catalog(mined), links.outlinks_from_lists(links.note_link_lists(mined))
+
+
+def _start(store: RunStore, t: Tables) -> None:
+    """First state of a store: the landed tables."""
     run = store.begin()
-    run.write("notes", catalog)
-    if links_too:
-        run.write("outlinks", mining.note_outlinks(notes))
-    run.write("deleted_notes", mining.merge_tombstones(mining.detect_deletions(previous, catalog), tombstones))
+    run.write("docs", t.note_files.select(*retention.DOC_COLUMNS))
+    run.write("cold_docs", retention.latest_cold(t.cold_notes))
+    run.write("archived_notes", t.archive_log.select(*retention.LOG_COLUMNS))
+    run.write("notes", t.prior_notes.select(*schemas.NOTES.fieldNames()))
+    run.write("deleted_notes", t.prior_tombstones.select(*schemas.NOTES.fieldNames()))
+    run.write("vault_folders", mining.folder_catalog(t.note_dirs))
     run.commit()
 
 
@@ -81,105 +83,98 @@ def sync(
         return store.read(name, schemas.STATE[name])
 
     if not store.paths("docs"):
-        run = store.begin()
-        run.write("docs", t.note_files.select("vault_id", "path", "text", "ctime", "mtime"))
-        run.write("cold_docs", retention.latest_cold(t.cold_notes))
-        run.write("archived_notes", t.archive_log.select(*retention.LOG_COLUMNS))
-        run.write("notes", t.prior_notes.select(*[f.name for f in schemas.NOTES.fields]))
-        run.write("deleted_notes", t.prior_tombstones.select(*[f.name for f in schemas.NOTES.fields]))
-        run.write("vault_folders", mining.folder_catalog(t.note_dirs))
-        run.commit()
+        _start(store, t)
 
     # 1. Tasks: incremental completion ingest, then the all-tasks table.
-    before = get("completed_tasks_history").select("vault_id", "uid")
     history = ingest_into(store, t.task_completions, t.task_payloads, now, offset_minutes)
-    new_completions = history.join(before, ["vault_id", "uid"], "left_anti")
+    new_completions = store.read_last("completed_tasks_history", schemas.HISTORY)
     run = store.begin()
     unified = materialize(T.unify_tasks(T.conform_active_tasks(t.task_payloads, now, offset_minutes), history))
     run.write("all_tasks", T.resolve_title_collisions(unified, materialize(T.title_collisions(unified))))
-    run.write("new_completions", new_completions.groupBy("vault_id").agg(F.count(F.lit(1)).alias("n")))
     run.commit()
-    _snapshot(store, get("docs"), get("notes"), get("deleted_notes"), links_too=False)
-
-    # 2. Create notes for tasks without one.
     all_tasks = get("all_tasks")
-    notes = mining.scan_notes(get("docs"))
+
+    # 2. Snapshot, unless the catalogue and links already belong to these documents.
+    if store.version("outlinks") < store.version("docs"):
+        catalog, outlinks = _mined_tables(get("docs"))
+        run = store.begin()
+        run.write("notes", catalog)
+        run.write("outlinks", outlinks)
+        run.write("deleted_notes", mining.merge_tombstones(mining.detect_deletions(get("notes"), catalog), get("deleted_notes")))
+        run.commit()
+
+    # 3. Create notes for tasks without one.
     missing = reconcile.missing_notes(all_tasks, get("notes"), get("archived_notes"), get("deleted_notes"))
     routed = reconcile.route_to_folders(reconcile.expand_labels(reconcile.earliest_per_title(missing)), get("vault_folders"))
     run = store.begin()
-    run.write("create_plan", reconcile.render_notes(routed, notes))
-    run.commit()
-    empty_renames = spark.createDataFrame([], schemas.RENAME_PLAN)
-    run = store.begin()
-    run.write("docs", reconcile.apply_plans(get("docs"), get("create_plan"), empty_renames, now))
+    run.write("create_plan", reconcile.render_notes(routed, get("notes")))
     run.commit()
-    _snapshot(store, get("docs"), get("notes"), get("deleted_notes"), links_too=False)
+    created = materialize(reconcile.created_documents(get("docs"), get("create_plan"), now))
+    if not created.isEmpty():
+        catalog, outlinks = _mined_tables(created)
+        run = store.begin()
+        run.write("docs", created, mode="append")
+        run.write("notes", catalog, mode="append")
+        run.write("outlinks", outlinks, mode="append")
+        run.commit()
 
-    # 3. Rename notes whose task title changed.
-    notes = mining.scan_notes(get("docs"))
-    run = store.begin()
-    run.write("rename_plan", reconcile.plan_renames(T.task_last_modified(all_tasks), get("notes"), notes))
-    run.commit()
-    empty_creates = spark.createDataFrame([], schemas.CREATE_PLAN)
-    run = store.begin()
-    run.write("docs", reconcile.apply_plans(get("docs"), empty_creates, get("rename_plan"), now))
-    run.commit()
-    _snapshot(store, get("docs"), get("notes"), get("deleted_notes"))
-
-    # 4. Archive idle orphans, restore linked archived notes, rebuild the index.
-    docs, cold, log = get("docs"), get("cold_docs"), get("archived_notes")
-    edges = links.link_edges(get("outlinks"))
-    orphans = links.orphan_notes(links.link_degrees(edges))
-    archive = retention.archive_candidates(retention.idle_report(orphans, get("notes"), now), now)
-    restore = retention.restore_candidates(edges, log)
+    # 4. Rename notes whose task title changed.
     run = store.begin()
-    run.write("archive_batch", archive)
-    run.write("restore_batch", restore)
+    run.write("rename_plan", reconcile.plan_renames(T.task_last_modified(all_tasks), get("notes"), get("notes")))
     run.commit()
-    archive = store.read("archive_batch", schemas.ARCHIVE_LOG)
-    restore = store.read("restore_batch", RESTORE_BATCH)
-    hot, cold2 = retention.apply_tiering(docs, cold, archive, restore, now)
-    run = store.begin()
-    run.write("cold_next", cold2)
-    run.write("hot_next", hot)
-    run.commit()
-    cold2 = store.read("cold_next", schemas.DOCS)
-    hot = store.read("hot_next", schemas.DOCS)
-    index = retention.archive_index(cold2)
-    index_docs = index.select("vault_id", "path", "text", F.lit(now).cast("timestamp_ntz").alias("ctime"), F.lit(now).cast("timestamp_ntz").alias("mtime"))
-    final_docs = hot.join(index.select("vault_id", "path"), ["vault_id", "path"], "left_anti").filter(
-        F.col("path") != retention.INDEX_NOTE
-    ).unionByName(index_docs)
-    restored = hot.join(restore.select("vault_id", F.col("file").alias("path")), ["vault_id", "path"], "left_semi").join(
-        docs.select("vault_id", "path"), ["vault_id", "path"], "left_anti"
-    )
-    run = store.begin()
-    run.write("docs", final_docs)
-    run.write("cold_docs", cold2)
-    run.write("archived_notes", retention.merge_archive_log(log, archive, cold2))
-    run.write("restored_batch", restored.select("vault_id", "path"))
-    run.commit()
-    _snapshot(store, get("docs"), get("notes"), get("deleted_notes"))
+    renames = materialize(reconcile.possible_renames(get("docs"), get("rename_plan")))
+    docs, outlinks = reconcile.move_paths(get("docs"), renames), reconcile.move_paths(get("outlinks"), renames, "file")
+    notes = reconcile.move_paths(get("notes"), renames).withColumn("title", paths.basename("path"))
+
+    # 5. Archive idle orphans, restore linked archived notes, rebuild the index.
+    cold, log = get("cold_docs"), get("archived_notes")
+    edges = materialize(links.link_edges(outlinks))
+    orphans = materialize(links.orphan_notes(links.link_degrees(edges)))
+    archive = materialize(retention.archive_candidates(retention.idle_report(orphans, notes, now), now))
+    restored = materialize(retention.restored_documents(cold, docs, retention.restore_candidates(edges, log), now))
+    back = restored.select("vault_id", F.col("path").alias("file"))
+    hot, cold_next = retention.apply_tiering(docs, cold, archive, back, now)
+    index = materialize(retention.archive_index(cold_next).select("vault_id", "path", "text", *[F.lit(now).cast("timestamp_ntz").alias(c) for c in ("ctime", "mtime")]))
+    is_index = F.col("path") == retention.INDEX_NOTE
+    known = docs.filter(is_index).select("vault_id", F.col("text").alias("known"))
+    outdated = index.join(known, ["vault_id"], "full").filter(~F.col("text").eqNullSafe(F.col("known")))
+    if not (renames.isEmpty() and archive.isEmpty() and restored.isEmpty() and outdated.isEmpty()):
+        new_catalog, new_links = _mined_tables(restored.unionByName(index))
+        gone = archive.select("vault_id", F.col("file").alias("path")).distinct()
+        stays = notes.filter(~is_index).join(gone, ["vault_id", "path"], "left_anti")
+        links_stay = outlinks.filter(F.col("file") != retention.INDEX_NOTE).join(gone.withColumnRenamed("path", "file"), ["vault_id", "file"], "left_anti")
+        catalog = materialize(stays.unionByName(new_catalog))
+        run = store.begin()
+        run.write("docs", hot.filter(~is_index).unionByName(index))
+        run.write("cold_docs", cold_next)
+        run.write("archived_notes", retention.merge_archive_log(log, archive, cold_next))
+        run.write("notes", catalog)
+        run.write("outlinks", links_stay.unionByName(new_links))
+        run.write("deleted_notes", mining.merge_tombstones(mining.detect_deletions(notes, catalog), get("deleted_notes")))
+        run.commit()
 
-    # 5. What the run reports, per vault.
-    notes = mining.scan_notes(get("docs"))
-    unmatched = T.classify_completions(t.task_completions, t.task_payloads).filter(F.col("issue") == "unknown_task")
-    parts = [
-        notes.groupBy("vault_id").agg(F.count(F.lit(1)).alias("n_notes")),
-        orphans.groupBy("vault_id").agg(F.count(F.lit(1)).alias("n_orphans")),
-        archive.groupBy("vault_id").agg(F.count_distinct("file").alias("n_archived")),
-        store.read("restored_batch", schemas.DIRS).groupBy("vault_id").agg(F.count(F.lit(1)).alias("n_restored")),
-        store.read("new_completions", "vault_id long, n long").select("vault_id", F.col("n").alias("n_completions")),
-        unmatched.groupBy("vault_id").agg(F.count_distinct("id").alias("n_unmatched")),
-        get("create_plan").filter(F.col("status") == "ok").groupBy("vault_id").agg(F.count(F.lit(1)).alias("n_created")),
-        get("rename_plan").filter(F.col("status") == "ok").groupBy("vault_id").agg(F.count(F.lit(1)).alias("n_renamed")),
-    ]
-    vaults = t.task_completions.select("vault_id").unionByName(t.note_files.select("vault_id")).distinct()
-    out = vaults
-    for p in parts:
-        out = out.join(p, ["vault_id"], "left")
-    names = ["n_notes", "n_orphans", "n_archived", "n_restored", "n_completions", "n_unmatched", "n_created", "n_renamed"]
-    counts = out.select("vault_id", *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in names])
+    # 6. What the run reports, per vault.
+    unmatched = get("completion_quarantine").filter(F.col("issue") == "unknown_task")
+    rows = F.count(F.lit(1))
+    parts = {
+        "n_notes": (get("notes"), F.count_distinct("path")),
+        "n_orphans": (orphans, rows),
+        "n_archived": (archive, F.count_distinct("file")),
+        "n_restored": (restored, rows),
+        "n_completions": (new_completions, rows),
+        "n_unmatched": (unmatched, F.count_distinct("id")),
+        "n_tasks": (all_tasks, rows),
+        "n_created": (created, rows),
+        "n_renamed": (renames, rows),
+        "n_in_archive": (get("archived_notes"), F.count_distinct("file")),
+    }
+    out = t.task_completions.select("vault_id")
+    for table in (t.task_payloads, t.note_files, t.note_dirs, t.cold_notes, t.archive_log, t.prior_notes, t.prior_tombstones):
+        out = out.unionByName(table.select("vault_id"))
+    out = out.distinct()
+    for name, (table, count) in parts.items():
+        out = out.join(table.groupBy("vault_id").agg(count.alias(name)), ["vault_id"], "left")
+    counts = out.select("vault_id", *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in parts])
     run = store.begin()
     run.write("sync_counts", counts)
     run.commit()
@@ -189,3 +184,20 @@ def sync(
 def sync_run(spark: SparkSession, root: str) -> DataFrame:
     """One full sync of every vault from the landed tables into a new state store."""
     return sync(spark, root, fresh_store(spark, "sync"))
+
+
+def sync_rerun_counts(spark: SparkSession, root: str) -> DataFrame:
+    """What a second sync over the state of a first one still does, per vault.
+
+    ``n_completions`` and ``n_recreated`` (notes created for a task id that a live note
+    already declared) show repeated work and must be 0.
+    """
+    store = fresh_store(spark, "sync")
+    sync(spark, root, store)
+    live = store.read("notes", schemas.NOTES).select("vault_id", F.trim("ids").alias("id"))
+    counts = sync(spark, root, store)
+    created = store.read("create_plan", schemas.CREATE_PLAN).filter(F.col("status") == "ok")
+    again = created.join(live, ["vault_id", "id"], "left_semi").groupBy("vault_id").agg(F.count(F.lit(1)).alias("n_recreated"))
+    return counts.join(again, ["vault_id"], "left").select(
+        "vault_id", "n_completions", "n_tasks", F.coalesce("n_recreated", F.lit(0)).cast("bigint").alias("n_recreated"), "n_created", "n_renamed", "n_in_archive"
+    )

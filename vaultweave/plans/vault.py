@@ -14,15 +14,20 @@ from vaultweave import INDEX_NOTE, NOW, schemas
 from vaultweave.operators import links, mining, retention
 from vaultweave.operators.common import materialize, ordered_list
 from vaultweave.session import shared_dir
+from vaultweave.sources.files import export_documents, scan_documents
 from vaultweave.sources.state import RunStore, new_run_id
 from vaultweave.sources.tables import Tables
 
 
 class Vault:
-    """The derived views of one set of landed tables, built once per job."""
+    """The derived views of one set of landed tables, built once per job.
 
-    def __init__(self, spark: SparkSession, root: str, now: str = NOW):
+    Mined notes are stored for jobs that read them in several branches; a job with a
+    single branch says so with ``one_branch`` and mines as it reads."""
+
+    def __init__(self, spark: SparkSession, root: str, now: str = NOW, one_branch: bool = False):
         self.spark = spark
+        self.one_branch = one_branch
         self.t = Tables(spark, root)
         self.now = now
         self._cache: dict[str, DataFrame] = {}
@@ -36,14 +41,18 @@ class Vault:
     def notes(self) -> DataFrame:
         return self._get("notes", lambda: mining.scan_notes(self.t.note_files))
 
+    @property
+    def mined(self) -> DataFrame:
+        """Ids, tags and links of each note."""
+        return self._get("mined", lambda: mining.mine_notes(self.notes) if self.one_branch else materialize(mining.mine_notes(self.notes)))
+
     @property
     def catalog(self) -> DataFrame:
-        return self._get("catalog", lambda: materialize(mining.note_catalog(self.notes)))
+        return self._get("catalog", lambda: mining.note_catalog(self.mined))
 
     @property
     def link_lists(self) -> DataFrame:
-        """Each note's link targets, computed once from the text."""
-        return self._get("link_lists", lambda: materialize(links.note_link_lists(self.notes)))
+        return self._get("link_lists", lambda: links.note_link_lists(self.mined))
 
     @property
     def outlinks(self) -> DataFrame:
@@ -115,12 +124,12 @@ def note_tags(spark: SparkSession, root: str) -> DataFrame:
 
 def note_outlinks(spark: SparkSession, root: str) -> DataFrame:
     """Every wiki-link occurrence, a null row for a note without links."""
-    return Vault(spark, root).outlinks
+    return Vault(spark, root, one_branch=True).outlinks
 
 
 def note_catalog(spark: SparkSession, root: str) -> DataFrame:
     """The note catalogue, one row per (note, task id)."""
-    return Vault(spark, root).catalog
+    return Vault(spark, root, one_branch=True).catalog
 
 
 def marked_notes(spark: SparkSession, root: str) -> DataFrame:
@@ -148,12 +157,12 @@ def mine_vault_snapshot(spark: SparkSession, root: str) -> DataFrame:
 
 def detect_deleted_notes(spark: SparkSession, root: str) -> DataFrame:
     """Previous catalogue rows whose task id no current note declares."""
-    return Vault(spark, root).deletions
+    return Vault(spark, root, one_branch=True).deletions
 
 
 def merge_tombstones(spark: SparkSession, root: str) -> DataFrame:
     """New deletions merged into the old tombstones."""
-    return Vault(spark, root).tombstones
+    return Vault(spark, root, one_branch=True).tombstones
 
 
 def track_deleted_notes(spark: SparkSession, root: str) -> DataFrame:
@@ -172,7 +181,7 @@ def track_deleted_notes(spark: SparkSession, root: str) -> DataFrame:
 
 def link_edges(spark: SparkSession, root: str) -> DataFrame:
     """Distinct source-target edges with the source's name."""
-    return Vault(spark, root).edges
+    return Vault(spark, root, one_branch=True).edges
 
 
 def link_degrees(spark: SparkSession, root: str) -> DataFrame:
@@ -199,7 +208,7 @@ def dangling_links(spark: SparkSession, root: str) -> DataFrame:
 
 def approx_link_target_counts(spark: SparkSession, root: str) -> DataFrame:
     """Approximate distinct link targets per vault."""
-    return links.approx_link_target_counts(Vault(spark, root).outlinks)
+    return links.approx_link_target_counts(Vault(spark, root, one_branch=True).outlinks)
 
 
 def tag_frequencies(spark: SparkSession, root: str) -> DataFrame:
@@ -260,8 +269,9 @@ def archive_index(spark: SparkSession, root: str) -> DataFrame:
 
 
 def archive_idle_notes(spark: SparkSession, root: str) -> DataFrame:
-    """Archive idle orphans: move them to the cold tier, write the new archive log
-    and rewrite the index note, all as one committed run.  Returns the log."""
+    """Archive idle orphans: move them to the cold tier, write the new archive log,
+    rewrite the index note and tombstone the ids that left with them, all as one
+    committed run.  Returns the log."""
     v = Vault(spark, root)
     no_restores = spark.createDataFrame([], "vault_id long, file string")
     hot, cold = retention.apply_tiering(v.t.note_files, v.t.cold_notes, v.to_archive, no_restores, v.now)
@@ -273,8 +283,11 @@ def archive_idle_notes(spark: SparkSession, root: str) -> DataFrame:
             F.lit(v.now).cast("timestamp_ntz").alias("mtime"),
         )
     )
+    live = v.catalog.join(v.to_archive.select("vault_id", F.col("file").alias("path")), ["vault_id", "path"], "left_anti")
+    gone = mining.detect_deletions(v.catalog.unionByName(v.t.prior_notes.select(*v.catalog.columns)), live)
     store = _store(spark, "archive")
     run = store.begin()
+    run.write("deleted_notes", mining.merge_tombstones(gone, v.t.prior_tombstones))
     run.write("cold_docs", cold)
     run.write("archived_notes", log)
     run.write("docs", docs)
@@ -309,7 +322,7 @@ def restore_linked_notes(spark: SparkSession, root: str) -> DataFrame:
 def stale_index_entries(spark: SparkSession, root: str) -> DataFrame:
     """Entries of each vault's current index note that are stale or missing."""
     v = Vault(spark, root)
-    index_links = v.outlinks.filter(F.col("file") == INDEX_NOTE)
+    index_links = mining.note_outlinks(v.notes.filter(F.col("path") == INDEX_NOTE))
     return retention.stale_index_entries(index_links, v.t.cold_notes)
 
 
@@ -319,11 +332,22 @@ def cold_path_conflicts(spark: SparkSession, root: str) -> DataFrame:
     return retention.cold_path_conflicts(t.note_files, t.cold_notes)
 
 
+def changed_notes(spark: SparkSession, root: str) -> DataFrame:
+    """Notes added, edited or removed since the last run's catalogue."""
+    t = Tables(spark, root)
+    return mining.changed_notes(mining.scan_notes(t.note_files), t.prior_notes)
+
+
+def export_round_trip(spark: SparkSession, root: str) -> DataFrame:
+    """Write every document as a file, scan the files, and return what the scan read."""
+    folder = f"{shared_dir(spark)}/export/{new_run_id()}"
+    export_documents(Tables(spark, root).note_files, folder)
+    return scan_documents(spark, folder).select("vault_id", "path", "text")
+
+
 def export_notes(spark: SparkSession, root: str) -> DataFrame:
     """Write every document of the vault table as a file under a new export folder
     and return what was written."""
-    from vaultweave.sources.files import export_documents
-
     return export_documents(Tables(spark, root).note_files, f"{shared_dir(spark)}/export/{new_run_id()}")
 
 

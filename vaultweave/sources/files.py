@@ -1,90 +1,93 @@
 """Documents as files: write a document table out as one text file per row, and
 scan a tree of vault folders back into a document table.
 
-Files are written and read inside tasks on shared storage, so neither direction
-passes document text through the driver.  Layout: ``<root>/<vault_id>/<path>``.
+Files are written, listed and read inside tasks, so neither direction passes names or
+texts through the driver.  A root is a URI (``file:///``, ``hdfs://``, ``s3://``) or a
+local path, on storage that all machines reach.  Layout: ``<root>/<vault_id>/<path>``.
 """
 
 from __future__ import annotations
 
+import errno
 import hashlib
 import os
+import uuid
 from collections.abc import Iterator
-from datetime import datetime, timezone
+from datetime import datetime, timedelta, timezone
 
 import pandas as pd
+from pyarrow import fs
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vaultweave import schemas
+from vaultweave import OFFSET_MINUTES, schemas
+from vaultweave.operators.common import materialize
 from vaultweave.sources.state import new_run_id
 
 EXPORTED = "vault_id long, path string, n_bytes long, stored_path string, error string"
+LISTED_AT_ONCE = 10_000
+READ_BYTES = 16 << 20
 
 # The task functions below travel to executors by value, so executors need not
 # have this package installed.
 cloudpickle.register_pickle_by_value(__import__(__name__, fromlist=["_"]))
 
 
-# Longest file or folder name most file systems accept, in bytes.
-MAX_NAME_BYTES = 255
+def _storage(root: str) -> tuple[fs.FileSystem, str]:
+    system, base = fs.FileSystem.from_uri(root)
+    return system, base.rstrip("/")
 
 
-def fit_name(name: str) -> str:
-    """``name`` if the file system accepts it, else a shortened name that keeps its
-    start and extension and adds a hash of the whole name, so it stays unique."""
-    raw = name.encode("utf-8")
-    if len(raw) <= MAX_NAME_BYTES:
-        return name
+def short_name(name: str) -> str:
+    """A name of at most about 100 bytes for one that storage refuses: its start, a hash
+    of the whole, so that it stays unique, and its extension."""
     stem, dot, ext = name.rpartition(".")
-    suffix = f"~{hashlib.sha1(raw).hexdigest()[:16]}" + (f".{ext}" if dot and len(ext) <= 16 else "")
-    head = raw[: MAX_NAME_BYTES - len(suffix.encode("utf-8"))].decode("utf-8", errors="ignore")
-    return head + suffix
-
-
-def stored_path(path: str) -> str:
-    """The relative path a document is stored under (overlong names shortened)."""
-    return "/".join(fit_name(part) for part in path.split("/"))
+    suffix = f"~{hashlib.sha1(name.encode()).hexdigest()[:16]}" + (f".{ext}" if dot and len(ext) <= 16 else "")
+    return name.encode()[:64].decode("utf-8", errors="ignore") + suffix if len(name.encode()) > 100 else name
 
 
 def _safe_relative(path: str) -> bool:
     parts = path.split("/")
-    return bool(path) and not path.startswith("/") and ".." not in parts and "" not in parts[:-1]
+    return bool(path) and not path.startswith("/") and not {"", ".", ".."} & set(parts)
+
+
+def _put(system: fs.FileSystem, written: str, folder: str, path: str) -> str:
+    """Move a written file to ``path`` below ``folder`` and return the path it got: the
+    longest names are shortened, one by one, only while storage refuses them."""
+    names = path.split("/")
+    while True:
+        target = "/".join([folder, *names])
+        try:
+            system.create_dir(target.rpartition("/")[0], recursive=True)
+            system.move(written, target)
+            return "/".join(names)
+        except OSError as e:
+            longest = max(range(len(names)), key=lambda i: len(names[i].encode()))
+            short = short_name(names[longest])
+            if e.errno != errno.ENAMETOOLONG or short == names[longest]:
+                raise
+            names[longest] = short
 
 
 def _write_files(root: str):
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        system, base = _storage(root)
+        system.create_dir(f"{base}/_partial", recursive=True)
         for pdf in batches:
-            sizes, stored, errors = [], [], []
+            out = []
             for vault_id, path, body in zip(pdf["vault_id"], pdf["path"], pdf["text"]):
                 if not _safe_relative(path):
-                    sizes.append(None)
-                    stored.append(None)
-                    errors.append("outside_vault")
+                    out.append((vault_id, path, None, None, "outside_vault"))
                     continue
-                rel = stored_path(path)
-                stored.append(None if rel == path else rel)
-                data = body.encode("utf-8")
-                target = os.path.join(root, str(vault_id), *rel.split("/"))
-                os.makedirs(os.path.dirname(target), exist_ok=True)
-                # Write beside the target and rename over it, so a retried task
-                # or a reader never sees a half-written file.
-                tmp = os.path.join(os.path.dirname(target), f".{os.getpid()}.partial")
-                with open(tmp, "wb") as fh:
-                    fh.write(data)
-                os.replace(tmp, target)
-                sizes.append(len(data))
-                errors.append(None)
-            yield pd.DataFrame(
-                {
-                    "vault_id": pdf["vault_id"],
-                    "path": pdf["path"],
-                    "n_bytes": pd.array(sizes, dtype="Int64"),
-                    "stored_path": stored,
-                    "error": errors,
-                }
-            )
+                # Written under a name of its own and moved into place, so a retried
+                # task or a reader never sees a half-written file.
+                data, written = body.encode("utf-8"), f"{base}/_partial/{uuid.uuid4().hex}"
+                with system.open_output_stream(written, compression=None) as stream:
+                    stream.write(data)
+                stored = _put(system, written, f"{base}/{vault_id}", path)
+                out.append((vault_id, path, len(data), None if stored == path else stored, None))
+            yield pd.DataFrame(out, columns=["vault_id", "path", "n_bytes", "stored_path", "error"]).astype({"n_bytes": "Int64"})
 
     return write
 
@@ -94,11 +97,11 @@ def export_documents(docs: DataFrame, root: str) -> DataFrame:
     byte, and return ``(vault_id, path, n_bytes)`` of the files written.
 
     Writing is idempotent per path, so a retried or repeated task leaves the same
-    files.  A file or folder name longer than the file system allows is stored
-    under ``fit_name`` of it.  The listing of every row, with the stored path of
-    renamed ones and an ``error`` for paths leaving the vault, is saved under
-    ``<root>/_exported/`` (not a vault folder); it runs the export once, keeps its
-    outcome durable and lets ``scan_documents`` restore the original paths.
+    files.  Where storage refuses a name as too long, the file is stored under a
+    shortened one.  The listing of every row, with the stored path of such files and
+    an ``error`` for paths leaving the vault, is saved under ``<root>/_exported/`` (not
+    a vault folder); it runs the export once, keeps its outcome durable and lets
+    ``scan_documents`` restore the original paths.
     """
     rows = docs.filter(F.col("text").isNotNull()).select("vault_id", "path", "text")
     written = rows.mapInPandas(_write_files(root), EXPORTED)
@@ -108,93 +111,96 @@ def export_documents(docs: DataFrame, root: str) -> DataFrame:
     return done.filter(F.col("error").isNull()).select("vault_id", "path", "n_bytes")
 
 
-def _walk_vault(root: str):
+def _list_folders(root: str):
     def walk(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        system, base = _storage(root)
         for pdf in batches:
-            vids, rels = [], []
-            for vault in pdf["vault"]:
-                base = os.path.join(root, vault)
-                for here, dirs, files in os.walk(base):
-                    rel_dir = os.path.relpath(here, base)
-                    rel_dir = "" if rel_dir == "." else rel_dir.replace(os.sep, "/")
-                    for name in files:
-                        vids.append(int(vault))
-                        rels.append(f"{rel_dir}/{name}" if rel_dir else name)
-            yield pd.DataFrame({"vault_id": pd.Series(vids, dtype="int64"), "path": pd.Series(rels, dtype="object")})
+            for folder in pdf["path"]:
+                found = system.get_file_info(fs.FileSelector(f"{base}/{folder}" if folder else base))
+                for i in range(0, len(found), LISTED_AT_ONCE):
+                    part = found[i : i + LISTED_AT_ONCE]
+                    yield pd.DataFrame({"path": [f.path[len(base) + 1 :] for f in part], "is_folder": [f.type == fs.FileType.Directory for f in part]})
 
     return walk
 
 
-def _naive_utc(seconds: float) -> datetime:
-    return datetime.fromtimestamp(int(seconds), timezone.utc).replace(tzinfo=None)
+def list_vaults(spark: SparkSession, root: str) -> DataFrame:
+    """``(vault_id, path, is_folder)`` of everything inside the vault folders.
+
+    Folders are listed level by level, all those of a level in parallel, so a large
+    vault is spread over many tasks.
+    """
+    folders = spark.createDataFrame([("",)], "path string")
+    levels = None
+    while not folders.isEmpty():
+        tasks = max(1, spark.sparkContext.defaultParallelism)
+        level = folders.repartition(tasks, "path").mapInPandas(_list_folders(root), "path string, is_folder boolean")
+        level = materialize(level.filter(F.col("path").rlike("^-?[0-9]+(/|$)")))
+        levels = level if levels is None else levels.unionByName(level)
+        folders = level.filter("is_folder").select("path")
+    parts = F.split("path", "/", 2)
+    return levels.filter(F.col("path").contains("/")).select(parts[0].cast("bigint").alias("vault_id"), parts[1].alias("path"), "is_folder")
+
+
+def _read_files(root: str, offset_minutes: int):
+    shift = timedelta(minutes=offset_minutes)
+
+    def local_time(moment: datetime) -> datetime:
+        return moment.astimezone(timezone.utc).replace(tzinfo=None, microsecond=0) + shift
 
+    def frame(rows: list[tuple]) -> pd.DataFrame:
+        return pd.DataFrame(rows, columns=["vault_id", "path", "text", "ctime", "mtime"]).astype({"ctime": "datetime64[us]", "mtime": "datetime64[us]"})
 
-def _read_files(root: str):
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        system, base = _storage(root)
         for pdf in batches:
-            texts, ctimes, mtimes = [], [], []
-            for vault_id, path in zip(pdf["vault_id"], pdf["path"]):
-                full = os.path.join(root, str(vault_id), *path.split("/"))
-                with open(full, "rb") as fh:
-                    texts.append(fh.read().decode("utf-8", errors="replace"))
-                st = os.stat(full)
-                ctimes.append(_naive_utc(st.st_ctime))
-                mtimes.append(_naive_utc(st.st_mtime))
-            yield pd.DataFrame(
-                {"vault_id": pdf["vault_id"], "path": pdf["path"], "text": texts, "ctime": ctimes, "mtime": mtimes}
-            )
+            rows, size = [], 0
+            for vault_id, stored, path in zip(pdf["vault_id"], pdf["stored"], pdf["path"]):
+                full = f"{base}/{vault_id}/{stored}"
+                with system.open_input_file(full) as stream:
+                    data = stream.read()
+                created = None
+                if isinstance(system, fs.LocalFileSystem):
+                    created = local_time(datetime.fromtimestamp(os.stat(full).st_ctime, timezone.utc))
+                rows.append((vault_id, path, data.decode("utf-8", errors="replace"), created, local_time(system.get_file_info(full).mtime)))
+                size += len(data)
+                if size > READ_BYTES:
+                    yield frame(rows)
+                    rows, size = [], 0
+            if rows:
+                yield frame(rows)
 
     return read
 
 
-def scan_documents(spark: SparkSession, root: str, partitions: int | None = None) -> DataFrame:
-    """Read every file under ``<root>/<vault_id>/`` into a document table.
+def scan_documents(spark: SparkSession, root: str, suffix: str = "", offset_minutes: int = OFFSET_MINUTES) -> DataFrame:
+    """Read every file under ``<root>/<vault_id>/`` whose name ends in ``suffix`` into a
+    document table.
 
     Unlike Spark's file sources this keeps empty files and names starting with
-    '_' or '.', which are notes to a vault.  Vault folders are walked in parallel
-    to list paths, the paths are spread evenly over tasks, and each task reads
-    its files, so a large vault does not end up in one task.
+    '_' or '.', which are notes to a vault.  Paths are listed first and spread evenly
+    over tasks, which read the files a few megabytes at a time.  File times are
+    shifted from UTC by ``offset_minutes``, like those of tasks; storage that keeps no
+    creation time gives a null ``ctime``.
     """
-    vaults = [d for d in sorted(os.listdir(root)) if d.isdigit()]
-    n = partitions or max(1, spark.sparkContext.defaultParallelism)
-    listing = spark.createDataFrame([(v,) for v in vaults], "vault string").repartition(max(1, min(n, len(vaults) or 1)))
-    found = listing.mapInPandas(_walk_vault(root), "vault_id long, path string")
-    spread = found.repartition(n, "vault_id", "path")
-    docs = spread.mapInPandas(_read_files(root), schemas.DOCS)
-    index = os.path.join(root, "_exported")
-    if os.path.isdir(index):
+    found = list_vaults(spark, root).filter(~F.col("is_folder")).select("vault_id", F.col("path").alias("stored"))
+    system, base = _storage(root)
+    if system.get_file_info(f"{base}/_exported").type == fs.FileType.Directory:
         renamed = (
-            spark.read.schema(EXPORTED).parquet(os.path.join(index, "*"))
+            spark.read.schema(EXPORTED).parquet(f"{root.rstrip('/')}/_exported/*")
             .filter(F.col("stored_path").isNotNull())
-            .select("vault_id", F.col("stored_path").alias("path"), F.col("path").alias("__original"))
+            .select("vault_id", F.col("stored_path").alias("stored"), "path")
             .distinct()
         )
-        docs = docs.join(renamed, ["vault_id", "path"], "left").select(
-            "vault_id", F.coalesce("__original", "path").alias("path"), "text", "ctime", "mtime"
-        )
-    return docs
-
-
-def _walk_folders(root: str):
-    def walk(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
-            vids, rels = [], []
-            for vault in pdf["vault"]:
-                base = os.path.join(root, vault)
-                for here, _dirs, _files in os.walk(base):
-                    rel = os.path.relpath(here, base)
-                    if rel != ".":
-                        vids.append(int(vault))
-                        rels.append(rel.replace(os.sep, "/"))
-            yield pd.DataFrame({"vault_id": pd.Series(vids, dtype="int64"), "path": pd.Series(rels, dtype="object")})
-
-    return walk
+        found = found.join(renamed, ["vault_id", "stored"], "left")
+    else:
+        found = found.withColumn("path", F.lit(None).cast("string"))
+    named = found.withColumn("path", F.coalesce("path", "stored")).filter(F.col("path").endswith(suffix))
+    tasks = max(1, spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return named.repartition(tasks, "vault_id", "path").mapInPandas(_read_files(root, offset_minutes), schemas.DOCS)
 
 
 def scan_folders(spark: SparkSession, root: str) -> DataFrame:
     """Every folder under ``<root>/<vault_id>/`` as ``(vault_id, path)``, empty and
-    dotted ones included, listed on executors one vault per task."""
-    vaults = [d for d in sorted(os.listdir(root)) if d.isdigit()]
-    n = max(1, min(len(vaults), spark.sparkContext.defaultParallelism))
-    listing = spark.createDataFrame([(v,) for v in vaults], "vault string").repartition(n)
-    return listing.mapInPandas(_walk_folders(root), schemas.DIRS)
+    dotted ones included."""
+    return list_vaults(spark, root).filter("is_folder").select("vault_id", "path")

@@ -80,6 +80,25 @@ class RunStore:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(*found)
 
+    def version(self, table: str) -> str:
+        """Id of the last committed run that wrote ``table``; '' if none did."""
+        entries = self.committed(table)
+        return entries[-1][0] if entries else ""
+
+    def read_last(self, table: str, schema: T.StructType) -> DataFrame:
+        """Only what the last committed run wrote to ``table``."""
+        return self.spark.read.schema(schema).parquet(self.data_path(table, self.version(table)))
+
+    def compact(self, table: str, schema: T.StructType) -> DataFrame:
+        """Merge all appends of ``table`` into one run, so that its number of files follows
+        from its size, and return it.  Readers switch over when the run commits; the old
+        files stay valid until then.  No other run may append to the table meanwhile."""
+        run = self.begin()
+        # Reading packs small files into partitions of spark.sql.files.maxPartitionBytes.
+        run.write(table, self.read(table, schema))
+        run.commit()
+        return self.read(table, schema)
+
     def begin(self) -> "Run":
         return Run(self, new_run_id())
 
