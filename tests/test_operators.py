@@ -350,3 +350,38 @@ def test_habit_streaks_cross_month_ends(spark):
     history = spark.createDataFrame(rows, "vault_id long, id string, completed_at timestamp_ntz, due_is_recurring boolean")
     got = {r.id: (r.longest_days, str(r.longest_start), str(r.last_day), r.last_days) for r in T.habit_streaks(history).collect()}
     assert got == {"a": (3, "2023-01-31", "2023-02-08", 2), "b": (2, "2023-03-01", "2023-03-06", 2)}
+
+
+def test_links_follow_renamed_notes(spark):
+    d = docs(spark, [
+        ("x/Plan.md", "me"), ("Two.md", "[[Two]]"), ("y/Two.md", ""), ("One.md", None),
+        ("a.md", "![[Plan#May|see]]\r\n[[plan]] [[Two]] [[One]] [[Plan]] [[Plan"), ("b.md", "[[Planned]] [[broken\nPlan]]"), ("note.txt", "[[Plan]]"),
+    ])
+    moves = [("x/Plan.md", "x/Plan (done).md"), ("Two.md", "Two (done).md"), ("One.md", "$1\\.md")]
+    renames = spark.createDataFrame([(1, a, b) for a, b in moves], "vault_id long, path string, new_path string")
+    got = [(r.path, r.text, r.n_links) for r in links.relink(d, mining.scan_notes(d), renames).collect()]
+    assert got == [("a.md", "![[Plan (done)#May|see]]\r\n[[plan]] [[Two]] [[$1\\]] [[Plan (done)]] [[Plan", 3)]
+
+
+def test_mentions_are_whole_words(spark):
+    """Against a search of every text for every name."""
+    names = ["Car", "my car", "C++ (old)", "É t é", "!?", "a\\Eb", "Missing words", " ", "x-car"]
+    texts = ["My CAR, sold", "card car2 2car", "use c++ (OLD)now", "use c++ (old) now: é T É", "what!?", "!?7", "A\\eB", "x-car y", "missing", None]
+    d = docs(spark, [(f"{n}.md", "") for n in names] + [(f"t{i}/text.md", t) for i, t in enumerate(texts)])
+    orphans = spark.createDataFrame([(1, f"{n}.md", n) for n in names], "vault_id long, file string, fname string")
+    whole = lambda name, t: any(
+        t.startswith(name, i) and not t[max(i - 1, 0) : i].isalnum() and not t[i + len(name) : i + len(name) + 1].isalnum() for i in range(len(t))
+    )
+    want = {(f"{n}.md", f"t{i}/text.md") for n in names for i, t in enumerate(texts) if whole(n.lower(), (t or "").lower())}
+    found = links.unlinked_mentions(orphans, mining.scan_notes(d)).collect()
+    assert len(found) == len(want) and {(r.file, r.mentioned_in) for r in found} == want
+
+
+def test_changed_notes(spark):
+    day = lambda n: datetime(2024, 1, n)
+    now = spark.createDataFrame([(1, "new.md", day(1)), (1, "same.md", day(2)), (1, "older.md", day(1))], "vault_id long, path string, mtime timestamp_ntz")
+    before = spark.createDataFrame(
+        [(1, "same.md", day(1)), (1, "same.md", day(2)), (1, "older.md", day(3)), (1, "gone.md", day(4))], "vault_id long, path string, mtime timestamp_ntz"
+    )
+    got = {(r.path, r.change, r.mtime) for r in mining.changed_notes(now, before).collect()}
+    assert got == {("new.md", "added", day(1)), ("older.md", "edited", day(1)), ("gone.md", "removed", day(4))}

@@ -28,3 +28,16 @@ def test_state_commit_replace_and_append(spark):
     stalled = store.begin()
     stalled.write("t", spark.createDataFrame([(7, "x")], SCHEMA))
     assert [r.k for r in store.read("t", SCHEMA).collect()] == [9]
+
+
+def test_compaction_merges_appends_without_changing_rows(spark):
+    store = fresh_store(spark, "test-compact")
+    for k in range(4):
+        run = store.begin()
+        run.write("t", spark.createDataFrame([(k, "a")], SCHEMA), mode="append")
+        run.commit()
+    before = store.read("t", SCHEMA)
+    for _ in range(2):
+        after = store.compact("t", SCHEMA)
+        assert len(store.paths("t")) == 1 and len(after.inputFiles()) == 1
+        assert sorted(after.collect()) == sorted(before.collect())

@@ -35,6 +35,8 @@ CASES = {
     "mine_vault_snapshot": vault_sql.NOTE_CATALOG_SQL,
     "archive_forecast": vault_sql.ARCHIVE_FORECAST_SQL,
     "archive_idle_notes": vault_sql.ARCHIVE_IDLE_NOTES_SQL,
+    "changed_notes": vault_sql.CHANGED_NOTES_SQL,
+    "export_round_trip": vault_sql.DOCUMENT_TEXTS_SQL,
     "restore_linked_notes": vault_sql.RESTORE_LINKED_NOTES_SQL,
 }
 

@@ -65,6 +65,24 @@ def wiki_links(col: Column | str) -> Column:
     return F.transform(found, lambda m: F.substring_index(m, "|", 1))
 
 
+def relink(col: Column | str, new_names: Column) -> Column:
+    """``(text, n_links)``: the text with the names in its wiki links replaced by those the
+    map ``new_names`` gives, and how many links that changed.
+
+    A link's name is its text before the first '|' or '#'.  Works on text as stored, whose
+    links end at either kind of line break; every other character stays.
+    """
+    link = r"\[\[[^\r\n]*?\]\]"
+    name = lambda m: F.substring_index(F.substring_index(F.substring(m, 3, F.length(m) - 4), "|", 1), "#", 1)
+    renamed = lambda m: F.concat(F.lit("[["), new_names[name(m)], F.substring(m, F.length(name(m)) + 3, F.length(m)))
+    found = F.regexp_extract_all(_c(col), F.lit(link), 0)
+    pieces = F.zip_with(
+        F.split(_c(col), link, -1), found, lambda gap, m: F.concat(gap, F.coalesce(renamed(m), m, F.lit("")))
+    )
+    n_links = F.size(F.filter(found, lambda m: new_names[name(m)].isNotNull()))
+    return F.struct(F.array_join(pieces, "").alias("text"), n_links.cast("bigint").alias("n_links"))
+
+
 def _words_without(col: Column | str, *chars: str) -> Column:
     def keep(w: Column) -> Column:
         cond = F.lit(True)

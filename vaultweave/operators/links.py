@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vaultweave.functions import paths
+from vaultweave.functions import paths, text
 from vaultweave.operators.common import materialize, ordered_list
 
 
@@ -202,3 +202,62 @@ def degrees_from_lists(lists: DataFrame) -> DataFrame:
     return out.join(inc, (out.vault_id == inc.vault_id) & (out.fname == inc.target), "left").select(
         out.vault_id, "file", "fname", "outlink_cnt", F.coalesce("inlink_cnt", F.lit(0)).cast("bigint").alias("inlink_cnt")
     )
+
+
+def relink(docs: DataFrame, notes: DataFrame, renames: DataFrame) -> DataFrame:
+    """Documents whose links must follow renamed notes: ``(vault_id, path, text, ctime, mtime,
+    n_links)`` under their old path, with the new text and its number of changed links.
+
+    ``notes`` are the notes before the ``renames`` (``vault_id, path, new_path``).  A name is
+    replaced if every note that has it was renamed, and all to one new name; otherwise the
+    links to it stay.
+    """
+    moves = renames.select("vault_id", "path", paths.note_name("new_path").alias("new"))
+    names = (
+        notes.select("vault_id", "path", paths.note_name("path").alias("name"))
+        .join(moves, ["vault_id", "path"], "left")
+        .groupBy("vault_id", "name")
+        .agg(F.min("new").alias("new"), ((F.count("new") == F.count(F.lit(1))) & (F.min("new") == F.max("new"))).alias("all"))
+        .filter(F.col("all") & (F.col("new") != F.col("name")))
+    )
+    linked = notes.select("vault_id", "path", F.explode(F.array_distinct(F.transform(text.wiki_links("text"), lambda t: F.substring_index(t, "#", 1)))).alias("name"))
+    # one small map per note, so texts are joined once and not once per link
+    maps = linked.join(names, ["vault_id", "name"]).groupBy("vault_id", "path").agg(F.map_from_entries(F.collect_list(F.struct("name", "new"))).alias("map"))
+    changed = docs.join(maps, ["vault_id", "path"]).withColumn("now", text.relink("text", F.col("map")))
+    return changed.select("vault_id", "path", "now.text", "ctime", "mtime", "now.n_links").filter("n_links > 0")
+
+
+# A word: a run of letters and digits of any script.
+IN_WORD = r"[\p{L}\p{Nd}]"
+BETWEEN_WORDS = r"[^\p{L}\p{Nd}]"
+
+
+def unlinked_mentions(orphans: DataFrame, notes: DataFrame) -> DataFrame:
+    """``(vault_id, file, mentioned_in)``: notes whose text has an orphan's name as whole words,
+    ignoring case.
+
+    Names are looked up by the one of their words that the fewest notes hold (a name
+    without words by its first character), and only those notes are searched.
+    """
+    every = lambda c, pattern: F.array_distinct(F.regexp_extract_all(c, F.lit(pattern), F.lit(0)))
+    lower_name, low = F.lower("fname"), F.lower("text")
+    named = orphans.filter("fname != ''").select("vault_id", "file", lower_name.alias("name"))
+    words = every(F.col("name"), IN_WORD + "+")
+    keys = materialize(
+        named.select("vault_id", "name").distinct()
+        .select("vault_id", "name", F.explode(F.when(F.size(words) > 0, words).otherwise(F.array(F.substring("name", 1, 1)))).alias("word"))
+    )
+    held = materialize(
+        notes.select("vault_id", "path", F.explode(F.concat(every(low, IN_WORD + "+"), every(low, BETWEEN_WORDS))).alias("word"))
+        .join(keys.select("vault_id", "word").distinct(), ["vault_id", "word"], "left_semi")
+    )
+    spread = held.groupBy("vault_id", "word").agg(F.count(F.lit(1)).alias("n"))
+    rarest = keys.join(spread, ["vault_id", "word"], "left").groupBy("vault_id", "name").agg(
+        F.min(F.struct(F.coalesce("n", F.lit(0)).alias("n"), "word"))["word"].alias("word")
+    )
+    wanted = rarest.join(held, ["vault_id", "word"]).groupBy("vault_id", "path").agg(F.collect_list("name").alias("names"))
+    quoted = lambda n: F.concat(F.lit(rf"(?<!{IN_WORD})\Q"), F.replace(n, F.lit(r"\E"), F.lit(r"\E\\E\Q")), F.lit(rf"\E(?!{IN_WORD})"))
+    found = notes.select("vault_id", "path", low.alias("low")).join(wanted, ["vault_id", "path"]).select(
+        "vault_id", F.col("path").alias("mentioned_in"), F.explode(F.filter("names", lambda n: F.rlike("low", quoted(n)))).alias("name")
+    )
+    return named.join(found, ["vault_id", "name"]).filter(F.col("file") != F.col("mentioned_in")).select("vault_id", "file", "mentioned_in")

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vaultweave import INDEX_NOTE, NOW, schemas
-from vaultweave.operators import links, mining, retention
+from vaultweave.operators import links, mining, reconcile, retention
 from vaultweave.operators.common import materialize, ordered_list
 from vaultweave.session import shared_dir
 from vaultweave.sources.files import export_documents, scan_documents
@@ -194,6 +194,24 @@ def orphan_notes(spark: SparkSession, root: str) -> DataFrame:
     return Vault(spark, root).orphans
 
 
+def unlinked_mentions(spark: SparkSession, root: str) -> DataFrame:
+    """Notes that mention the name of a note without links, which could link to it."""
+    v = Vault(spark, root)
+    return links.unlinked_mentions(v.orphans, v.notes)
+
+
+def relink_renamed_notes(docs: DataFrame, renames: DataFrame) -> DataFrame:
+    """Let the links in ``docs`` follow ``renames`` (``vault_id, path, new_path``), write the
+    renamed and relinked document table, and return the notes whose text changed."""
+    spark = docs.sparkSession
+    changed = materialize(links.relink(docs, mining.scan_notes(docs), renames))
+    same = docs.select(*retention.DOC_COLUMNS).join(changed.select("vault_id", "path"), ["vault_id", "path"], "left_anti")
+    run = _store(spark, "relink").begin()
+    run.write("docs", reconcile.move_paths(same.unionByName(changed.drop("n_links")), renames))
+    run.commit()
+    return reconcile.move_paths(changed, renames).select("vault_id", "path", "text", "n_links")
+
+
 def backlinks(spark: SparkSession, root: str) -> DataFrame:
     """Sorted linking files of every linked note."""
     v = Vault(spark, root)

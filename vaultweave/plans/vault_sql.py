@@ -285,3 +285,16 @@ SELECT DISTINCT vault_id, file, fname, idle_time,
 FROM idle WHERE idle_time IS NOT NULL AND idle_time <= 60
 """
 )
+
+DOCUMENT_TEXTS_SQL = "SELECT vault_id, path, text FROM note_files WHERE text IS NOT NULL"
+
+CHANGED_NOTES_SQL = _with("""
+SELECT vault_id, path, change, mtime FROM (
+  SELECT coalesce(n.vault_id, p.vault_id) AS vault_id, coalesce(n.path, p.path) AS path,
+    CASE WHEN p.path IS NULL THEN 'added' WHEN n.path IS NULL THEN 'removed'
+         WHEN date_trunc('second', n.mtime) IS DISTINCT FROM p.mtime THEN 'edited' END AS change,
+    CASE WHEN n.path IS NULL THEN p.mtime ELSE date_trunc('second', n.mtime) END AS mtime
+  FROM notes n FULL JOIN (
+    SELECT vault_id, path, date_trunc('second', max(mtime)) AS mtime FROM prior_notes GROUP BY vault_id, path
+  ) p ON n.vault_id = p.vault_id AND n.path = p.path
+) WHERE change IS NOT NULL""")

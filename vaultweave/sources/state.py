@@ -94,8 +94,7 @@ class RunStore:
         from its size, and return it.  Readers switch over when the run commits; the old
         files stay valid until then.  No other run may append to the table meanwhile."""
         run = self.begin()
-        # Reading packs small files into partitions of spark.sql.files.maxPartitionBytes.
-        run.write(table, self.read(table, schema))
+        run.write(table, self.read(table, schema).hint("rebalance"))
         run.commit()
         return self.read(table, schema)
 
