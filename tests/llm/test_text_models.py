@@ -1,4 +1,7 @@
+import math
 import random
+from collections import Counter
+from itertools import pairwise
 
 import pytest
 
@@ -60,6 +63,33 @@ def test_domain_score_prefers_the_target(spark):
     assert lm_scoring.score(docs.limit(0), target).count() == 0
 
 
+def test_domain_score_counts_every_ngram_apart(spark):
+    """Against a plain count, with more different words and pairs than any small table has room for."""
+    rng = random.Random(4)
+    rare = [f"w{i}" for i in range(200_000)]
+    texts = [" ".join(rare[i : i + 1000]) for i in range(0, len(rare), 1000)] + [" ".join(rng.choices(rare[:50], k=30)) for _ in range(100)]
+    aim = [" ".join(rng.choices(rare[:80], k=40)) for _ in range(50)]
+    counts = []
+    for corpus in (aim, texts):
+        split = [["", *t.split()] for t in corpus]
+        counts.append([Counter(w for t in split for w in t[1:]), Counter(w for t in split for w in t[:-1]), Counter(p for t in split for p in pairwise(t))])
+    vocabulary = len(counts[0][0] | counts[1][0])
+    sizes = [words.total() + vocabulary for words, _, _ in counts]
+
+    def loss(model, left, word):
+        words, lefts, pairs = counts[model]
+        chance = (words[word] + 1) / sizes[model]
+        seen = lefts[left] - model
+        return -math.log(0.6 * ((pairs[left, word] - model) / seen if seen > 0 else chance) + 0.4 * chance)
+
+    got = lm_scoring.score(frame(spark, list(enumerate(texts))), spark.createDataFrame([(t,) for t in aim], "text string")).collect()
+    assert len(got) == len(texts)
+    for r in got:
+        tokens = ["", *texts[r.doc_id].split()]
+        assert r.n_tokens == len(tokens) - 1
+        assert r.lm_score == pytest.approx(sum(loss(0, *p) - loss(1, *p) for p in pairwise(tokens)) / r.n_tokens)
+
+
 @pytest.mark.parametrize("block_bytes", [1 << 20, 40])
 def test_benchmark_windows_against_brute_force(spark, block_bytes):
     """Texts over a few words, so that windows overlap and nearly match; also with the benchmark in blocks."""
