@@ -128,6 +128,22 @@ def test_page_text(spark):
     assert got[2] == got[3] == got[4] == ""
 
 
+@pytest.mark.parametrize(
+    "page",
+    [
+        "<form id=main><div>{}</div><footer>{beside}</footer></form>",
+        "<div class='content has-sidebar'><p>{}</p><div class=sidebar>Short note</div></div>",
+        "<div class='content has-sidebar'><article><p>{}</p></article></div><section id=comments><p>{beside}</p><p>{beside}</p></section>",
+        "<form><div class='page with-header'><main><p>{}</p></main><aside>{beside}</aside></div></form>",
+        "<article><div class='text share-target'><p>{}</p></div></article><div class=comments><article>{beside}</article></div>",
+        "<div><p>{}</p></div><div class=comments><article>A comment, shorter than the text.</article></div>",
+    ],
+)
+def test_page_text_in_a_wrapper(page):
+    """Forms and containers named after something beside the text, around all of it."""
+    assert html_text.main_texts([page.format(f"{PARAGRAPH} {PARAGRAPH}", beside=PARAGRAPH)]) == [f"{PARAGRAPH} {PARAGRAPH}"]
+
+
 def test_licenses(spark):
     known = licenses.known_licenses(spark)
     whole = {f.name: f.read_text() for f in licenses.files("vaultweave.llm").joinpath("license_texts").iterdir()}

@@ -162,31 +162,66 @@ def classify(tree, x: np.ndarray) -> np.ndarray:
     return out
 
 
-def _place(tag: str, attributes: str, around: int) -> int:
-    """Where text inside an element stands, given the same for the element itself."""
-    if around < 0:
-        return around
-    if tag in BESIDE_TAGS and not (tag == "header" and around > 0):
-        return -1
-    if attributes and tag != "body":
-        for values in NAMES.findall(attributes):
-            parts = {p.lower() for p in NAME_PARTS.findall(" ".join(values))}
-            if parts & BESIDE_NAMES and tag != "main":
-                return -1
-    return 1 if tag in CONTENT_TAGS else around
+def _named_beside(tag: str, attributes: str) -> bool:
+    """Whether an element's class, id or role names something beside the main text."""
+    if not attributes or tag in ("body", "main"):
+        return False
+    return any(p.lower() in BESIDE_NAMES for values in NAMES.findall(attributes) for p in NAME_PARTS.findall(" ".join(values)))
+
+
+def _places(elements: list[tuple[str, bool, int]], words: list[int]) -> list[int]:
+    """Where the text of each element stands, from its tag, whether it is named as beside the main
+    text, and its parent, which comes before it; ``words`` are the unlinked words directly in it.
+
+    Forms and named containers may also wrap the main text (``class="content has-sidebar"``).
+    They do if they are around the page's article, or hold most of the words of the article or,
+    without one, of the page; then they say nothing about their text.
+    """
+
+    def places(wrappers) -> list[int]:
+        out = [0]
+        for i, (tag, named, parent) in enumerate(elements[1:], 1):
+            around = out[parent]
+            beside = i not in wrappers and (named or tag in BESIDE_TAGS and not (tag == "header" and around > 0))
+            out.append(-1 if around < 0 or beside else 1 if tag in CONTENT_TAGS else around)
+        return out
+
+    may_wrap = [i for i, (tag, named, _) in enumerate(elements) if tag == "form" or named and tag not in BESIDE_TAGS]
+    found = places(())
+    if not may_wrap:
+        return found
+    within = list(words)
+    for i in range(len(elements) - 1, 0, -1):
+        within[elements[i][2]] += within[i]
+    free = sum(n for n, place in zip(words, found, strict=True) if place >= 0)
+    # an article in a marked element is the page's own only if it outweighs the text outside of such elements
+    articles = [i for i, (tag, named, _) in enumerate(elements) if tag in CONTENT_TAGS and not named and (found[i] > 0 or tag == "main" or within[i] > free)]
+    article = max(articles, key=lambda i: (found[i] > 0, elements[i][0] == "article", within[i]), default=0)
+    around, i = {0}, article
+    while i:
+        i = elements[i][2]
+        around.add(i)
+    inside = {article}
+    for i in range(article + 1, len(elements)):
+        if elements[i][2] in inside:
+            inside.add(i)
+    wrappers = {i for i in may_wrap if i in around or i in inside and 2 * within[i] > within[article]}
+    return places(wrappers) if wrappers else found
 
 
 def blocks(html: str) -> list[tuple[str, int, float, int]]:
     """Text blocks in page order: text, words, linked share of the words, place."""
     out, parts, linked, in_link = [], [], 0, False
-    elements: list[tuple[str, int]] = [("", 0)]
+    elements: list[tuple[str, bool, int]] = [("", False, 0)]
+    unlinked, inside = [0], [0]
 
     def close():
         nonlocal parts, linked
         if parts:
             words = unescape("".join(parts)).split()
             if words:
-                out.append((" ".join(words), len(words), min(linked / len(words), 1.0), elements[-1][1]))
+                out.append((" ".join(words), len(words), min(linked / len(words), 1.0), inside[-1]))
+                unlinked[inside[-1]] += max(len(words) - linked, 0)
         parts, linked = [], 0
 
     def add(text: str):
@@ -214,13 +249,16 @@ def blocks(html: str) -> list[tuple[str, int, float, int]]:
         in_link = False
         if tag in CONTAINERS:
             if not ends:
-                elements.append((tag, _place(tag, m[4] or m[7] or "", elements[-1][1])))
-            elif any(name == tag for name, _ in elements):
-                while elements.pop()[0] != tag:
+                elements.append((tag, _named_beside(tag, m[4] or m[7] or ""), inside[-1]))
+                unlinked.append(0)
+                inside.append(len(elements) - 1)
+            elif any(elements[i][0] == tag for i in inside):
+                while elements[inside.pop()][0] != tag:
                     pass
     add(html[at:])
     close()
-    return out
+    places = _places(elements, unlinked)
+    return [(*block, places[i]) for *block, i in out]
 
 
 def main_texts(pages: list[str | None]) -> list[str]:
