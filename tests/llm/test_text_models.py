@@ -151,3 +151,25 @@ def test_licenses(spark):
     rows = [(1, mit), (2, "Some text.\nReleased under the MIT licence!\nmore"), (3, None), (4, ""), (5, whole["MIT.txt"] + " extra")]
     got = {r.doc_id: (r.license, r.grants) for r in licenses.scan_licenses(frame(spark, rows), known).collect()}
     assert got == {1: ("MIT", []), 2: (None, ["MIT"]), 3: (None, []), 4: (None, []), 5: (None, [])}
+
+
+def test_common_licenses_and_file_notices(spark):
+    texts = {f.name.removesuffix(".txt"): f.read_text() for f in licenses.files("vaultweave.llm").joinpath("license_texts").iterdir()}
+    names = ["Apache-2.0", "CC0-1.0", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0", "MPL-2.0"]
+    moved = texts["GPL-2.0"].replace("51 Franklin Street, Fifth Floor, Boston, MA 02110-1301", "59 Temple Place, Suite 330, Boston, MA  02111-1307")
+    gpl = " * under the terms of the GNU {}General Public\n * License as published by the Free Software Foundation, either\n * version {} of the License, or (at your option) any later version."
+    wanted = [(texts[name], name, None) for name in names] + [
+        (moved, "GPL-2.0", None),
+        (texts["Apache-2.0"].split("   APPENDIX")[0], "Apache-2.0", None),
+        ('x = 1\n# Licensed under the Apache License, Version 2.0 (the "License");\n# you may not', None, ["Apache-2.0"]),
+        (gpl.format("", 3), None, ["GPL-3.0"]),
+        (gpl.format("Lesser ", "2.1"), None, ["LGPL-2.1"]),
+        ("// SPDX-License-Identifier: GPL-2.0-or-later\nint x;", None, ["GPL-2.0"]),
+        ("A license of some kind", None, []),
+    ]
+    docs = frame(spark, [(i, text) for i, (text, _, _) in enumerate(wanted)])
+    got = {r.doc_id: r for r in licenses.scan_licenses(docs, licenses.known_licenses(spark)).collect()}
+    assert len(got) == len(wanted)
+    for i, (_, name, grants) in enumerate(wanted):
+        assert got[i].license == name
+        assert grants is None or got[i].grants == grants
