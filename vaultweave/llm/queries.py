@@ -8,7 +8,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vaultweave.llm import decontamination, exact_dedup, html_text, language, licenses, lm_scoring, packing, quality, sharding, simhash
+from vaultweave.llm import decontamination, exact_dedup, html_text, language, licenses, lm_scoring, packing, personal_data, quality, sharding, simhash
 from vaultweave.session import shared_dir
 from vaultweave.sources.state import new_run_id
 
@@ -112,3 +112,17 @@ def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """Every document's SimHash and its group of near duplicates."""
     found = simhash.near_duplicates(table(spark, root, "documents"), SHINGLE_WORDS, MAX_BITS_APART)
     return found.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
+
+
+def personal_data_spans(spark: SparkSession, root: str) -> DataFrame:
+    """The personal data in every document: counts of the kinds that are certain by their form, and all spans."""
+    found = personal_data.personal_data(table(spark, root, "documents"))
+    certain = ["email", *[kind.name for kind in personal_data.CERTAIN]]
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    count = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("bigint")
+    return found.select(
+        "doc_id",
+        *[count(kind).alias(f"n_{kind}") for kind in certain],
+        F.sha2(listed(F.filter("spans", lambda s: s["kind"].isin(certain))), 256).alias("base_sha256"),
+        listed("spans").alias("spans"),
+    )
