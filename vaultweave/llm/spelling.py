@@ -145,6 +145,7 @@ def spelling_forms(words: DataFrame, times: float = 2) -> DataFrame:
     the word, else null.  ``root`` follows the forms to the last one; it is the word itself
     where there is none.  An empty table gives no rows.
     """
+    words = materialize(words)
     first = F.min(F.struct((-F.col("near_n")).alias("less"), F.col("near").alias("form")))
     near = near_words(words).groupBy("word").agg(F.count(F.lit(1)).alias("n_near"), first.alias("first"))
     often = -F.col("first.less") >= times * F.col("n")
