@@ -195,8 +195,8 @@ def possible_renames(docs: DataFrame, renames: DataFrame) -> DataFrame:
 
 def move_paths(table: DataFrame, renames: DataFrame, path: str = "path") -> DataFrame:
     """``table`` with the renamed values of its ``path`` column replaced."""
-    moves = renames.select("vault_id", F.col("path").alias(path), "new_path")
-    return table.join(moves, ["vault_id", path], "left").withColumn(path, F.coalesce("new_path", path)).select(*table.columns)
+    moves = renames.select("vault_id", F.col("path").alias(path), F.col("new_path").alias("__to"))
+    return table.join(moves, ["vault_id", path], "left").withColumn(path, F.coalesce("__to", path)).select(*table.columns)
 
 
 def apply_plans(docs: DataFrame, creates: DataFrame, renames: DataFrame, now: str | Column) -> DataFrame:

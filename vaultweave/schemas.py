@@ -74,6 +74,18 @@ CREATE_PLAN = _struct(
 
 RENAME_PLAN = _struct(("vault_id", L), ("id", S), ("path", S), ("new_path", S), ("status", S))
 
+# A listing of the last vault scan, and what a sync has done to its files since: a note it renamed
+# (``path`` to ``new_path``) or restored (null to ``new_path``).
+SCAN = _struct(("vault_id", L), ("path", S), ("mtime", TS))
+
+MOVES = _struct(("vault_id", L), ("path", S), ("new_path", S))
+
+VAULT_EDITS = _struct(("vault_id", L), ("path", S), ("text", S), ("edited_at", TS))
+
+VAULT_SETTINGS = _struct(("vault_id", L), ("time_zone", S), ("closed_at", TS))
+
+TASK_CHANGES = T.StructType([*TASK_PAYLOADS.fields, *_struct(("is_deleted", B), ("updated_at", TS), ("landed_at", TS)).fields])
+
 # Input tables by name, as landed next to each other in one folder.
 INPUTS = {
     "task_completions": TASK_COMPLETIONS,
@@ -84,6 +96,9 @@ INPUTS = {
     "archive_log": ARCHIVE_LOG,
     "prior_notes": NOTES,
     "prior_tombstones": NOTES,
+    "vault_edits": VAULT_EDITS,
+    "vault_settings": VAULT_SETTINGS,
+    "task_changes": TASK_CHANGES,
 }
 
 # State tables a sync keeps between runs.
@@ -100,4 +115,6 @@ STATE = {
     "completion_quarantine": QUARANTINE,
     "create_plan": CREATE_PLAN,
     "rename_plan": RENAME_PLAN,
+    "scan": SCAN,
+    "moves": MOVES,
 }

@@ -7,28 +7,53 @@ half way leaves files nobody reads.
 
 Layout under ``root``::
 
-    <table>/run=<run_id>/part-*.parquet    data written by one run
-    _manifest/part-*.json                  (run_id, table, mode) per commit
+    <table>/run=<run_id>/part-*.parquet              data written by one run
+    <table>/run=<run_id>/bucket=<b>/part-*.parquet   the same, by bucket of vaults
+    _manifest/part-*.json                            (run_id, table, mode, bucket, at) per commit
 
 ``mode`` is ``replace`` (the run wrote the whole table) or ``append`` (the run
 wrote only new rows).  Reading a table unions its latest ``replace`` directory
 with every later committed ``append`` directory, so an append-only history never
 has to be rewritten.
+
+Tables written with ``write_buckets`` are kept by bucket, each with its own replacements
+and appends.  A run that changes a few vaults replaces the buckets these are in, and all
+other files stay as they are.
 """
 
 from __future__ import annotations
 
 import time
 import uuid
+from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 MANIFEST = T.StructType(
-    [T.StructField("run_id", T.StringType()), T.StructField("table", T.StringType()), T.StructField("mode", T.StringType())]
+    [
+        T.StructField("run_id", T.StringType()),
+        T.StructField("table", T.StringType()),
+        T.StructField("mode", T.StringType()),
+        T.StructField("bucket", T.IntegerType()),
+        T.StructField("at", T.StringType()),
+    ]
 )
+# Vaults are dealt to this many buckets; a store keeps the number it was first written with.
+BUCKETS = 64
+
+
+def vault_bucket() -> Column:
+    return F.pmod(F.xxhash64("vault_id"), F.lit(BUCKETS)).cast("int")
+
+
+def buckets_of(*tables: DataFrame) -> list[int]:
+    """The buckets of all vaults in the tables, at most ``BUCKETS`` numbers."""
+    found = reduce(DataFrame.union, [t.select(vault_bucket().alias("b")) for t in tables])
+    return sorted(r.b for r in found.distinct().collect())
 
 
 def new_run_id() -> str:
@@ -49,33 +74,35 @@ class RunStore:
         except AnalysisException:
             return None
 
-    def committed(self, table: str) -> list[tuple[str, str]]:
-        """Committed ``(run_id, mode)`` entries of ``table``, oldest first.
+    def committed(self, table: str) -> list[tuple[str, str, int | None]]:
+        """Committed ``(run_id, mode, bucket)`` entries of ``table``, in the order of their commits.
 
-        The manifest holds one small row per commit, so collecting the entries of
+        The manifest holds a small row per commit and bucket, so collecting the entries of
         one table is bounded by the number of runs, not by the data.
         """
         m = self._manifest()
         if m is None:
             return []
-        rows = m.filter(F.col("table") == table).select("run_id", "mode").distinct().orderBy("run_id").collect()
-        return [(r.run_id, r.mode) for r in rows]
+        rows = m.filter(F.col("table") == table).select("at", "run_id", "mode", "bucket").distinct().orderBy("at", "run_id").collect()
+        return [(r.run_id, r.mode, r.bucket) for r in rows]
 
     def data_path(self, table: str, run_id: str) -> str:
         return f"{self.root}/{table}/run={run_id}"
 
-    def paths(self, table: str) -> list[str]:
-        """Directories making up the current state of ``table``."""
-        entries = self.committed(table)
-        start = 0
-        for i, (_, mode) in enumerate(entries):
-            if mode == "replace":
-                start = i
-        return [self.data_path(table, run_id) for run_id, _ in entries[start:]]
-
-    def read(self, table: str, schema: T.StructType) -> DataFrame:
-        """The committed state of ``table``; a table never written reads as empty."""
-        found = self.paths(table)
+    def paths(self, table: str, buckets: Sequence[int] | None = None) -> list[str]:
+        """Directories making up the current state of ``table``, or of some of its buckets."""
+        current: dict[int | None, list[str]] = {}
+        for run_id, mode, bucket in self.committed(table):
+            path = self.data_path(table, run_id) + ("" if bucket is None else f"/bucket={bucket}")
+            if mode != "append":
+                current[bucket] = []
+            if mode != "clear":
+                current.setdefault(bucket, []).append(path)
+        return [p for bucket, found in current.items() if buckets is None or bucket in buckets for p in found]
+
+    def read(self, table: str, schema: T.StructType, buckets: Sequence[int] | None = None) -> DataFrame:
+        """The committed state of ``table``, or of some of its buckets; a table never written reads as empty."""
+        found = self.paths(table, buckets)
         if not found:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(*found)
@@ -92,9 +119,13 @@ class RunStore:
     def compact(self, table: str, schema: T.StructType) -> DataFrame:
         """Merge all appends of ``table`` into one run, so that its number of files follows
         from its size, and return it.  Readers switch over when the run commits; the old
-        files stay valid until then.  No other run may append to the table meanwhile."""
+        files stay valid until then.  If another run wrote the table meanwhile, nothing is
+        committed and ``RuntimeError`` is raised."""
+        before = self.version(table)
         run = self.begin()
         run.write(table, self.read(table, schema).hint("rebalance"))
+        if self.version(table) != before:
+            raise RuntimeError(f"{table} was written while it was merged; merge it again")
         run.commit()
         return self.read(table, schema)
 
@@ -108,7 +139,7 @@ class Run:
     def __init__(self, store: RunStore, run_id: str):
         self.store = store
         self.run_id = run_id
-        self.written: list[tuple[str, str]] = []
+        self.written: list[tuple[str, str, int | None]] = []
 
     def write(self, table: str, df: DataFrame, mode: str = "replace") -> str:
         """Write ``df`` as this run's directory of ``table``; not visible until commit."""
@@ -116,12 +147,23 @@ class Run:
             raise ValueError(mode)
         path = self.store.data_path(table, self.run_id)
         df.write.mode("overwrite").parquet(path)
-        self.written.append((table, mode))
+        self.written.append((table, mode, None))
         return path
 
+    def write_buckets(self, table: str, df: DataFrame, buckets: Sequence[int] | None = None, mode: str = "replace") -> None:
+        """Write ``df`` by bucket: it replaces what the given ``buckets`` (all by default) held, or is added to them.
+
+        ``df`` must only have rows of these buckets."""
+        path = self.store.data_path(table, self.run_id)
+        df.withColumn("bucket", vault_bucket()).hint("rebalance", "bucket").write.partitionBy("bucket").parquet(path)
+        filled = {r.bucket for r in df.sparkSession.read.schema("bucket int").parquet(path).distinct().collect()}
+        replaced = [] if mode == "append" else range(BUCKETS) if buckets is None else buckets
+        self.written += [(table, mode, b) for b in sorted(filled)] + [(table, "clear", b) for b in replaced if b not in filled]
+
     def commit(self) -> None:
         """Make every table written by this run visible at once."""
-        rows = [(self.run_id, t, m) for t, m in self.written]
+        at = new_run_id()
+        rows = [(self.run_id, *entry, at) for entry in self.written]
         if rows:
             self.store.spark.createDataFrame(rows, MANIFEST).coalesce(1).write.mode("append").json(
                 f"{self.store.root}/_manifest"
