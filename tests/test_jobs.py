@@ -3,6 +3,7 @@
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import rows, spark_rows
@@ -27,6 +28,45 @@ def test_ingest_twice_changes_nothing(spark):
     assert second.select("vault_id", "uid").distinct().count() == n1
 
 
+@pytest.mark.parametrize("offset", [-300, 0, 330])
+def test_reruns_add_nothing_at_any_offset(spark, offset):
+    t = Tables(spark, data_dir(SMALL))
+    store = fresh_store(spark, "test-offset")
+    n = ingest_into(store, t.task_completions, t.task_payloads, offset_minutes=offset).count()
+    for _ in range(3):
+        again = ingest_into(store, t.task_completions, t.task_payloads, offset_minutes=offset)
+    assert again.count() == n == again.select("vault_id", "uid").distinct().count()
+
+
+ZONED = [  # made-up completions around changes of the clock: vault, id, UTC time, local time
+    (1, "a", "2024-03-31T00:59:59Z", "2024-03-31 01:59:59"),
+    (1, "b", "2024-03-31T01:00:00.5Z", "2024-03-31 03:00:00"),
+    (1, "c", "2024-10-27T00:30:00Z", "2024-10-27 02:30:00"),
+    (1, "d", "2024-10-27T01:30:00Z", "2024-10-27 02:30:00"),
+    (2, "e", "2024-11-03T05:30:00Z", "2024-11-03 01:30:00"),
+    (2, "f", "2024-11-03T06:30:00Z", "2024-11-03 01:30:00"),
+    (3, "g", "2024-01-01T00:00:00Z", "2024-01-01 05:45:00"),
+    (4, "h", "2024-01-01T00:00:00Z", "2024-01-01 05:30:00"),
+    (5, "i", "2024-01-01T00:00:00Z", "2024-01-01 05:30:00"),
+    (6, "j", "2024-01-01T00:00:00Z", "2024-01-01 05:30:00"),
+]
+
+
+def test_completions_on_each_vaults_clock(spark):
+    zones = [(1, "Europe/Berlin", None), (2, "America/New_York", None), (3, "Asia/Kathmandu", None), (4, None, None), (5, "europe/berlin", None)]
+    settings = spark.createDataFrame(zones, schemas.VAULT_SETTINGS)
+    feed = spark.createDataFrame([(v, i, "t", utc, None) for v, i, utc, _ in ZONED], schemas.TASK_COMPLETIONS)
+    task = ["t", "Title", None, "2024-07-01T00:00:00Z", None, "", None, False, 1, ""]
+    payloads = spark.createDataFrame([(v, *task) for v in range(1, 7)], schemas.TASK_PAYLOADS)
+    store = fresh_store(spark, "test-zones")
+    want = sorted((v, i, local) for v, i, _, local in ZONED)
+    for part in (feed.filter("id <= 'c'"), feed, feed):
+        got = ingest_into(store, part, payloads, settings=settings)
+    assert sorted((r.vault_id, r.uid, str(r.completed_at)) for r in got.collect()) == want
+    created = {r.vault_id: str(r.created_at) for r in got.collect()}
+    assert created[1] == "2024-07-01 02:00:00" and created[2] == "2024-06-30 20:00:00" and created[6] == "2024-07-01 05:30:00"
+
+
 def test_uncommitted_run_is_ignored(spark):
     t = Tables(spark, data_dir(SMALL))
     store = fresh_store(spark, "test-partial")

@@ -6,6 +6,8 @@ time zone.
 
 from __future__ import annotations
 
+import zoneinfo
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -33,6 +35,25 @@ def shift_minutes(col: Column | str, minutes: int) -> Column:
     return _c(col) + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(int(minutes)), F.lit(0))
 
 
+# Zones of the IANA database that the JVM knows under another name.
+OTHER_NAMES = {"ROC": "Asia/Taipei", "Factory": "UTC"}
+
+
+def known_zone(name: Column | str) -> Column:
+    """A time zone the IANA database has, by its exact name; null for any other name."""
+    names = sorted(zoneinfo.available_timezones() - {"localtime"} - set(OTHER_NAMES))
+    c = _c(name)
+    renamed = F.create_map(*[F.lit(x) for pair in OTHER_NAMES.items() for x in pair])[c]
+    return F.when(c.isin(names), c).otherwise(renamed)
+
+
+def local_time(utc: Column | str, zone: Column, else_minutes: int) -> Column:
+    """A naive UTC time on the clock of ``zone`` (``known_zone``) at that instant, daylight saving
+    included; a null zone is ``else_minutes`` ahead of UTC."""
+    in_zone = F.convert_timezone(F.lit("UTC"), zone, _c(utc))
+    return F.when(zone.isNull(), shift_minutes(utc, else_minutes)).otherwise(in_zone)
+
+
 def truncate_to_second(col: Column | str) -> Column:
     """Drop the fraction of a second from a naive timestamp, staying naive."""
     c = _c(col)

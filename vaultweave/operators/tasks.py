@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vaultweave import OFFSET_MINUTES, schemas
-from vaultweave.functions.times import fetch_format, naive, parse_iso_utc_seconds, shift_minutes
+from vaultweave.functions.times import fetch_format, known_zone, local_time, naive, parse_iso_utc_seconds, shift_minutes
 from vaultweave.operators.common import keep_first, materialize
 
 HISTORY_COLUMNS = [f.name for f in schemas.HISTORY.fields]
@@ -37,20 +37,15 @@ def distinct_payloads(payloads: DataFrame) -> DataFrame:
 
 
 def check_completions(feed: DataFrame, payloads: DataFrame) -> DataFrame:
-    """Every delivered row, matched to its task payload by one left join on
-    ``(vault_id, task_id)``, with ``completed_utc`` and the first issue that
-    applies: ``missing_time``, ``bad_time``, ``unknown_task``, ``repeat`` (each copy
-    of an id beyond the first), or null for a usable row.
+    """Every delivered row with ``completed_utc`` and the first issue that applies:
+    ``missing_time``, ``bad_time``, ``unknown_task``, ``repeat`` (each copy of an id beyond the
+    first), or null for a usable row.
 
-    Usable rows carry the payload's fields, so a single pass over the feed gives
-    both the quarantine and the rows to enrich.
+    Only the payloads' ids take part, so that the feed is sorted without any task text.
     """
-    fields = [c for c in PAYLOAD_FIELDS if c != "id"]
-    pl = distinct_payloads(payloads).select(
-        "vault_id", F.col("id").alias("task_id"), *fields, F.lit(True).alias("__known")
-    )
+    known = payloads.select("vault_id", F.col("id").alias("task_id")).distinct().withColumn("__known", F.lit(True))
     rows = with_completion_time(feed.select("vault_id", "id", "task_id", "completed_at", "landed_at"))
-    rows = rows.join(pl, ["vault_id", "task_id"], "left")
+    rows = rows.join(known, ["vault_id", "task_id"], "left")
     copy = F.row_number().over(Window.partitionBy("vault_id", "id").orderBy("landed_at"))
     issue = (
         F.when(F.col("completed_at").isNull(), "missing_time")
@@ -61,17 +56,13 @@ def check_completions(feed: DataFrame, payloads: DataFrame) -> DataFrame:
     return rows.withColumn("issue", issue).drop("__known")
 
 
-def checked_to_enriched(checked: DataFrame) -> DataFrame:
-    """Usable checked rows in the shape of ``enrich_completions`` (plus ``completed_utc``)."""
-    return checked.filter(F.col("issue").isNull()).select(
-        "vault_id", F.col("id").alias("uid"), "completed_at", "completed_utc", F.col("task_id").alias("id"),
-        *[c for c in PAYLOAD_FIELDS if c != "id"],
-    )
+def checked_to_enriched(checked: DataFrame, payloads: DataFrame) -> DataFrame:
+    """Usable checked rows with their task payload, in the shape of ``enrich_completions`` (plus ``completed_utc``)."""
+    return enrich_completions(checked.filter(F.col("issue").isNull()), payloads)
 
 
 def classify_completions(feed: DataFrame, payloads: DataFrame) -> DataFrame:
-    """Every delivered row with ``completed_utc`` and its first issue (see
-    ``check_completions``), without the payload fields."""
+    """Every delivered row with ``completed_utc`` and its first issue (see ``check_completions``)."""
     return check_completions(feed, payloads).select(
         "vault_id", "id", "task_id", "completed_at", "completed_utc", "issue", "landed_at"
     )
@@ -126,15 +117,20 @@ def flatten_due(tasks: DataFrame) -> DataFrame:
 def normalize_times(tasks: DataFrame, now: str | Column, offset_minutes: int = OFFSET_MINUTES) -> DataFrame:
     """Parse times to naive whole seconds: ``completed_at`` (if present) and
     ``created_at`` moved to the user's clock, ``due_datetime`` kept as given.
-    Stamps ``load_timestamp``."""
+    Stamps ``load_timestamp``.  The clock is that of the row's time ``zone`` where there is
+    such a column and it isn't null, else ``offset_minutes`` ahead of UTC."""
+    if "zone" in tasks.columns:
+        local = lambda utc: local_time(utc, F.col("zone"), offset_minutes)
+    else:
+        local = lambda utc: shift_minutes(utc, offset_minutes)
     cols = {
-        "created_at": shift_minutes(parse_iso_utc_seconds("created_at"), offset_minutes),
+        "created_at": local(parse_iso_utc_seconds("created_at")),
         "due_datetime": parse_iso_utc_seconds("due_datetime"),
         "load_timestamp": _ts(now),
     }
     if "completed_at" in tasks.columns:
         src = F.col("completed_utc") if "completed_utc" in tasks.columns else parse_iso_utc_seconds("completed_at")
-        cols["completed_at"] = shift_minutes(src, offset_minutes)
+        cols["completed_at"] = local(src)
     return tasks.withColumns(cols)
 
 
@@ -146,10 +142,16 @@ def conform_schema(df: DataFrame, schema=schemas.HISTORY) -> DataFrame:
     )
 
 
-def completions_to_history(enriched: DataFrame, now: str | Column, offset_minutes: int = OFFSET_MINUTES) -> DataFrame:
+def completions_to_history(enriched: DataFrame, now: str | Column, offset_minutes: int = OFFSET_MINUTES, schema=schemas.HISTORY) -> DataFrame:
     """Enriched completions as history rows; unparseable completion times are dropped."""
     rows = normalize_times(flatten_due(enriched), now, offset_minutes)
-    return conform_schema(rows.filter(F.col("completed_at").isNotNull()))
+    return conform_schema(rows.filter(F.col("completed_at").isNotNull()), schema)
+
+
+def with_zone(rows: DataFrame, settings: DataFrame) -> DataFrame:
+    """``rows`` with their vault's time ``zone`` from ``settings`` (``vault_id, time_zone``, one row per
+    vault); null where it has none that is known."""
+    return rows.join(settings.select("vault_id", known_zone("time_zone").alias("zone")), ["vault_id"], "left")
 
 
 def conform_active_tasks(payloads: DataFrame, now: str | Column, offset_minutes: int = OFFSET_MINUTES) -> DataFrame:

@@ -83,42 +83,58 @@ def ingest_into(
     payloads: DataFrame,
     now: str = NOW,
     offset_minutes: int = OFFSET_MINUTES,
+    settings: DataFrame | None = None,
 ) -> DataFrame:
     """One incremental ingest run against ``store``; returns the committed history.
 
-    Per vault, completions are fetched from the watermark of the committed history
-    (everything when there is none), enriched by a join on ``(vault_id, task_id)``,
-    normalised and appended where their uid is new.  Unparseable and unmatched
-    completions are added to a quarantine table, once per id, with their reason.  Only rows
-    at or after the watermark can overlap the batch, so only they are compared.
+    Per vault, completions are fetched from its watermark (everything when there is none),
+    enriched by a join on ``(vault_id, task_id)``, normalised and appended where their uid is
+    new.  Unparseable and unmatched completions are added to a quarantine table, once per id,
+    with their reason.
+
+    Watermarks are in UTC and kept next to the history, whose times are local: ``offset_minutes``
+    ahead of UTC, or with ``settings`` (``vault_id, time_zone``) on each vault's own clock.  The
+    history then has the instant too.  Only rows at or after the watermark can overlap the
+    batch, so only they are compared.
     """
-    history = store.read("completed_tasks_history", schemas.HISTORY)
-    first_run = not store.paths("completed_tasks_history")
+    name, schema = "completed_tasks_history", schemas.HISTORY if settings is None else schemas.ZONED_HISTORY
+    history = store.read(name, schema)
     rows = T.with_completion_time(feed)
-    if first_run:
-        fetched = rows.drop("completed_utc")
-    else:
-        wm = materialize(T.high_watermark(history, offset_minutes))
-        fetched = rows.join(wm.select("vault_id", "since_ts"), ["vault_id"], "left").filter(
+    last = store.version(name)
+    utc = F.col("completed_utc") if settings is not None else shift_minutes("completed_at", -offset_minutes)
+    if last and store.version("watermarks") == last:
+        marks = store.read("watermarks", schemas.WATERMARKS)
+    else:  # rows came into the history by other ways than an ingest
+        marks = materialize(history.groupBy("vault_id").agg(F.max(utc).alias("since_ts")))
+    fetched = rows
+    if last:
+        fetched = rows.join(marks, ["vault_id"], "left").filter(
             F.col("since_ts").isNull() | F.col("completed_utc").isNull() | (F.col("completed_utc") >= F.col("since_ts"))
-        ).drop("since_ts", "completed_utc")
+        )
     checked = materialize(T.check_completions(fetched, payloads))
     quarantine = checked.filter(F.col("issue").isNotNull() & (F.col("issue") != "repeat")).select(
         *[f.name for f in schemas.QUARANTINE.fields]
     )
-    batch = T.completions_to_history(T.checked_to_enriched(checked), now, offset_minutes)
-    if first_run:
-        new_rows = batch
-    else:
-        held = history.join(wm.select("vault_id", "since_ts"), ["vault_id"]).filter(
-            F.col("completed_at") >= F.col("since_ts")
-        )
-        new_rows = T.new_history_rows(batch, held)
+    new = checked.filter("issue IS NULL")
+    if last:
+        held = history.join(marks, ["vault_id"]).filter(utc >= F.col("since_ts"))
+        new = materialize(new.join(held.select("vault_id", F.col("uid").alias("id")), ["vault_id", "id"], "left_anti"))
+    enriched = T.enrich_completions(new, payloads)
+    if settings is not None:
+        enriched = T.with_zone(enriched, settings)
+    latest = new.select("vault_id", F.col("completed_utc").alias("since_ts")).unionByName(marks)
     run = store.begin()
-    run.write("completed_tasks_history", new_rows, mode="append")
+    run.write(name, T.completions_to_history(enriched, now, offset_minutes, schema), mode="append")
+    run.write("watermarks", latest.groupBy("vault_id").agg(F.max("since_ts").alias("since_ts")))
     run.write("completion_quarantine", T.new_quarantine_rows(quarantine, store.read("completion_quarantine", schemas.QUARANTINE)), mode="append")
     run.commit()
-    return store.read("completed_tasks_history", schemas.HISTORY)
+    return store.read(name, schema)
+
+
+def ingest_zoned_completions(spark: SparkSession, root: str) -> DataFrame:
+    """Ingest every landed completion, with times on each vault's own clock."""
+    t = Tables(spark, root)
+    return ingest_into(fresh_store(spark, "ingest"), t.task_completions, t.task_payloads, settings=t.vault_settings)
 
 
 def ingest_completions(spark: SparkSession, root: str) -> DataFrame:
@@ -136,7 +152,7 @@ def backfill_into(store: RunStore, feed: DataFrame, payloads: DataFrame, now: st
     """
     history = store.read("completed_tasks_history", schemas.HISTORY)
     checked = materialize(T.check_completions(feed, payloads))
-    batch = materialize(T.new_history_rows(T.completions_to_history(T.checked_to_enriched(checked), now, offset_minutes), history))
+    batch = materialize(T.new_history_rows(T.completions_to_history(T.checked_to_enriched(checked, payloads), now, offset_minutes), history))
     unusable = checked.filter(F.col("issue").isNotNull() & (F.col("issue") != "repeat")).select(*schemas.QUARANTINE.fieldNames())
     held = store.read("completion_quarantine", schemas.QUARANTINE)
     known = history.select("vault_id", F.col("uid").alias("id")).unionByName(batch.select("vault_id", F.col("uid").alias("id")))
@@ -180,10 +196,9 @@ def refresh_task_table(spark: SparkSession, root: str) -> DataFrame:
 def validate_completions(spark: SparkSession, root: str) -> DataFrame:
     """Every delivered completion with its parsed time and first issue; rows with
     an issue other than a repeat are also written to a quarantine table."""
-    f = Feeds(spark, root)
-    checked = T.classify_completions(f.t.task_completions, f.t.task_payloads).drop("landed_at")
-    store = fresh_store(spark, "quarantine")
-    run = store.begin()
+    t = Tables(spark, root)
+    checked = materialize(T.classify_completions(t.task_completions, t.task_payloads).drop("landed_at"))
+    run = fresh_store(spark, "quarantine").begin()
     run.write("completion_quarantine", checked.filter(F.col("issue").isNotNull()))
     run.commit()
     return checked.select("vault_id", "id", "task_id", "completed_at", "completed_utc", "issue")

@@ -64,6 +64,12 @@ HISTORY = _struct(
     ("load_timestamp", TS),
 )
 
+# The same with the instant next to the local time, for vaults in several time zones.
+ZONED_HISTORY = T.StructType([*HISTORY.fields[:2], T.StructField("completed_utc", TS), *HISTORY.fields[2:]])
+
+# Per vault, the latest completion ingested, in UTC.
+WATERMARKS = _struct(("vault_id", L), ("since_ts", TS))
+
 QUARANTINE = _struct(
     ("vault_id", L), ("id", S), ("task_id", S), ("completed_at", S), ("issue", S)
 )

@@ -29,7 +29,7 @@ def _append_batch(store: RunStore, payloads: DataFrame, now: str, offset_minutes
         quarantine = checked.filter(F.col("issue").isin("missing_time", "bad_time", "unknown_task")).select(
             *[f.name for f in schemas.QUARANTINE.fields]
         )
-        rows = materialize(T.completions_to_history(T.checked_to_enriched(checked), now, offset_minutes))
+        rows = materialize(T.completions_to_history(T.checked_to_enriched(checked, payloads), now, offset_minutes))
         # Copies of a completion share its time, so only the batch's time span can hold them.
         first, last = rows.agg(F.min("completed_at"), F.max("completed_at")).first()
         held = store.read("completed_tasks_history", schemas.HISTORY).filter(F.col("completed_at").between(F.lit(first), F.lit(last)))
