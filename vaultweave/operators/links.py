@@ -197,11 +197,7 @@ def edges_from_lists(lists: DataFrame) -> DataFrame:
 def degrees_from_lists(lists: DataFrame) -> DataFrame:
     """``link_degrees`` from per-note link lists: the out-degree is the size of the
     distinct list, so only the in-links are aggregated across notes."""
-    out = lists.select("vault_id", "file", "fname", F.size(F.array_distinct("links")).cast("bigint").alias("outlink_cnt"))
-    inc = inlink_counts(edges_from_lists(lists))
-    return out.join(inc, (out.vault_id == inc.vault_id) & (out.fname == inc.target), "left").select(
-        out.vault_id, "file", "fname", "outlink_cnt", F.coalesce("inlink_cnt", F.lit(0)).cast("bigint").alias("inlink_cnt")
-    )
+    return degrees_from_counts(lists, inlinks_by_name(lists))
 
 
 def relink(docs: DataFrame, notes: DataFrame, renames: DataFrame) -> DataFrame:
@@ -261,3 +257,25 @@ def unlinked_mentions(orphans: DataFrame, notes: DataFrame) -> DataFrame:
         "vault_id", F.col("path").alias("mentioned_in"), F.explode(F.filter("names", lambda n: F.rlike("low", quoted(n)))).alias("name")
     )
     return named.join(found, ["vault_id", "name"]).filter(F.col("file") != F.col("mentioned_in")).select("vault_id", "file", "mentioned_in")
+
+
+def inlinks_by_name(lists: DataFrame) -> DataFrame:
+    """``(vault_id, target, inlink_cnt)`` of every linked name, that of a missing note included."""
+    return inlink_counts(edges_from_lists(lists))
+
+
+def changed_inlinks(inlinks: DataFrame, before: DataFrame, after: DataFrame) -> DataFrame:
+    """``inlinks`` (``inlinks_by_name``) after some notes changed, from the link lists these had ``before`` and
+    have ``after``: their old links are taken off the counts and their new ones added."""
+    signed = lambda lists, sign: edges_from_lists(lists).filter("outlinks IS NOT NULL").select("vault_id", F.col("outlinks").alias("target"), F.lit(sign).cast("bigint").alias("inlink_cnt"))
+    steps = signed(before, -1).unionByName(signed(after, 1)).unionByName(inlinks)
+    return steps.groupBy("vault_id", "target").agg(F.sum("inlink_cnt").alias("inlink_cnt")).filter("inlink_cnt != 0")
+
+
+def degrees_from_counts(lists: DataFrame, inlinks: DataFrame) -> DataFrame:
+    """``link_degrees`` from per-note link lists and counts that are known already."""
+    out = lists.select("vault_id", "file", "fname", F.size(F.array_distinct("links")).cast("bigint").alias("outlink_cnt"))
+    named = inlinks.select("vault_id", F.col("target").alias("fname"), "inlink_cnt")
+    return out.join(named, ["vault_id", "fname"], "left").select(
+        "vault_id", "file", "fname", "outlink_cnt", F.coalesce("inlink_cnt", F.lit(0)).cast("bigint").alias("inlink_cnt")
+    )

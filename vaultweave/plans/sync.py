@@ -48,7 +48,7 @@ def vault_sync_counts(spark: SparkSession, root: str) -> DataFrame:
     return out.select("vault_id", *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in counts])
 
 
-def _mined_tables(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
+def mined_tables(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Catalogue and link table of the notes in ``docs``."""
     mined = materialize(mining.mine_notes(mining.scan_notes(docs)))
     return mining.note_catalog(mined), links.outlinks_from_lists(links.note_link_lists(mined))
@@ -56,7 +56,7 @@ def _mined_tables(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def _start(store: RunStore, t: Tables, files: DataFrame) -> None:
     """First state of a store: the current scan and the landed prior state."""
-    catalog, outlinks = _mined_tables(files)
+    catalog, outlinks = mined_tables(files)
     run = store.begin()
     run.write_buckets("docs", files.select(*retention.DOC_COLUMNS))
     run.write_buckets("notes", catalog)
@@ -68,15 +68,15 @@ def _start(store: RunStore, t: Tables, files: DataFrame) -> None:
     run.commit()
 
 
-def take_in_scan(store: RunStore, files: DataFrame, now: str) -> DataFrame:
+def take_in_scan(store: RunStore, files: DataFrame, now: str, changes: DataFrame | None = None) -> DataFrame:
     """Merge what users did since the last scan into the stored documents, catalogue, links, cold
     tier and tombstones, and return their changes.
 
     Texts are read only of files that are new or have another mtime, and only buckets with such
     a file are rewritten.  A note that users edited after the sync archived it is live again; one
-    that they deleted stays archived.
+    that they deleted stays archived.  ``changes`` (as ``scan_changes`` gives them) may be known already.
     """
-    changes = materialize(edits.scan_changes(files, store.read("scan", schemas.SCAN)))
+    changes = materialize(edits.scan_changes(files, store.read("scan", schemas.SCAN)) if changes is None else changes)
     touched = buckets_of(changes)
     if not touched:
         return changes
@@ -91,7 +91,7 @@ def take_in_scan(store: RunStore, files: DataFrame, now: str) -> DataFrame:
     merge = merge._replace(placed=placed, back=materialize(merge.back), displaced=materialize(merge.displaced))
     texts = files.join(placed.filter("written").select(*key, "at"), key)
     written = materialize(texts.select("vault_id", F.col("at").alias("path"), "text", "ctime", "mtime"))
-    new_notes, new_links = _mined_tables(written)
+    new_notes, new_links = mined_tables(written)
     catalog = materialize(edits.apply_merge(notes, merge, new_notes).withColumn("title", paths.basename("path")))
 
     # A note the scan had and the documents lack was archived since; its edited text takes over.
@@ -164,7 +164,7 @@ def sync(
     run.commit()
     created = materialize(reconcile.created_documents(get("docs"), get("create_plan"), now))
     if not created.isEmpty():
-        catalog, outlinks = _mined_tables(created)
+        catalog, outlinks = mined_tables(created)
         run = store.begin()
         run.write_buckets("docs", created, mode="append")
         run.write_buckets("notes", catalog, mode="append")
@@ -198,7 +198,7 @@ def sync(
         new_index = index.filter(here)
         docs, outlinks, notes = reconcile.move_paths(get("docs", touched), renames), outlinks.filter(here), notes.filter(here)
         hot, cold_next = retention.apply_tiering(docs, get("cold_docs", touched), archive, back, now)
-        new_catalog, new_links = _mined_tables(restored.unionByName(new_index))
+        new_catalog, new_links = mined_tables(restored.unionByName(new_index))
         stays = notes.filter(~is_index).join(gone, ["vault_id", "path"], "left_anti")
         links_stay = outlinks.filter(F.col("file") != retention.INDEX_NOTE).join(gone.withColumnRenamed("path", "file"), ["vault_id", "file"], "left_anti")
         catalog = materialize(stays.unionByName(new_catalog))
@@ -304,7 +304,7 @@ def edit_report(store: RunStore, files: DataFrame, user_edits: DataFrame) -> Dat
 
 def stale_documents(docs: DataFrame, notes: DataFrame, outlinks: DataFrame) -> DataFrame:
     """``(vault_id, path)`` whose rows in the catalogue or link table differ from a fresh scan of ``docs``."""
-    catalog, fresh = _mined_tables(docs)
+    catalog, fresh = mined_tables(docs)
     rows = lambda table, path: table.groupBy("vault_id", F.col(path).alias("path")).agg(
         F.sort_array(F.collect_list(F.xxhash64(*[c for c in sorted(table.columns) if c != "vault_id"]))).alias("rows")
     )

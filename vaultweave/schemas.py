@@ -92,6 +92,13 @@ VAULT_SETTINGS = _struct(("vault_id", L), ("time_zone", S), ("closed_at", TS))
 
 TASK_CHANGES = T.StructType([*TASK_PAYLOADS.fields, *_struct(("is_deleted", B), ("updated_at", TS), ("landed_at", TS)).fields])
 
+# Links kept per note, and how many notes link to each name.
+NOTE_LINKS = _struct(("vault_id", L), ("file", S), ("fname", S), ("links", STRINGS))
+
+INLINKS = _struct(("vault_id", L), ("target", S), ("inlink_cnt", L))
+
+LINK_COUNTS = _struct(("vault_id", L), ("file", S), ("fname", S), ("outlink_cnt", L), ("inlink_cnt", L))
+
 # Input tables by name, as landed next to each other in one folder.
 INPUTS = {
     "task_completions": TASK_COMPLETIONS,
