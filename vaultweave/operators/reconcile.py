@@ -95,6 +95,23 @@ def route_to_folders(labelled: DataFrame, folders: DataFrame) -> DataFrame:
     )
 
 
+def suggest_folders(labels: DataFrame, folders: DataFrame, chunk: int = 1000) -> DataFrame:
+    """``(vault_id, label, folder, distance)``: for each of the ``labels`` the vault's folder name that is the
+    fewest edits away, ignoring case (the first in byte order among equals), however far.
+
+    A vault's distinct names are packed into lists of about ``chunk``, and a label is compared
+    with a whole list at once: it meets each name, but no row is made per pair.
+    """
+    names = folders.select("vault_id", "folder").distinct()
+    lists = names.groupBy("vault_id").agg(F.count(F.lit(1)).alias("n")).join(names, ["vault_id"]).groupBy(
+        "vault_id", F.pmod(F.xxhash64("folder"), F.ceil(F.col("n") / chunk)).alias("part")
+    ).agg(F.collect_list("folder").alias("names"))
+    far = lambda name: F.levenshtein(F.lower("label"), F.lower(name)).cast("bigint")
+    nearest = F.array_min(F.transform("names", lambda n: F.struct(far(n).alias("distance"), n.alias("folder"))))
+    best = labels.select("vault_id", "label").join(lists, ["vault_id"], "left").groupBy("vault_id", "label").agg(F.min(nearest).alias("best"))
+    return best.select("vault_id", "label", "best.folder", "best.distance")
+
+
 def note_body(id_col: Column, label: Column, url: Column) -> Column:
     """The body of a new task note (no trailing newline)."""
     tag_line = F.when(label == DEFAULT_LABEL, F.lit("#todoist")).otherwise(F.concat(F.lit("#todoist #"), label))

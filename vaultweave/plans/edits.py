@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from vaultweave import NOW, schemas
 from vaultweave.functions import paths
-from vaultweave.operators import edits, links, mining, moved, reconcile, retention
+from vaultweave.operators import changes, edits, links, mining, moved, reconcile, retention
 from vaultweave.operators.common import materialize
 from vaultweave.plans.notes import Reconcile
 from vaultweave.plans.sync import mined_tables, take_in_scan
@@ -33,10 +33,10 @@ def merge_vault_edits(spark: SparkSession, root: str) -> DataFrame:
     run.write("rename_plan", r.rename_plan)
     run.commit()
     known = t.note_files.select("vault_id", "path", F.lit(True).alias("known"))
-    changes = t.vault_edits.join(known, ["vault_id", "path"], "left").select(
+    done = t.vault_edits.join(known, ["vault_id", "path"], "left").select(
         "vault_id", "path", F.col("text").isNotNull().alias("written"), F.coalesce("known", F.lit(False)).alias("known")
     )
-    take_in_scan(store, edits.edited_files(t.note_files, t.vault_edits), r.now, changes)
+    take_in_scan(store, edits.edited_files(t.note_files, t.vault_edits), r.now, done)
     apply_plans_to(store, r.now)
     return store.read("docs", schemas.DOCS)
 
@@ -104,3 +104,30 @@ def match_moved_notes(spark: SparkSession, root: str) -> DataFrame:
     new = t.vault_edits.filter("text IS NOT NULL").join(t.note_files.select("vault_id", "path"), ["vault_id", "path"], "left_anti")
     as_files = new.select("vault_id", "path", "text", F.col("edited_at").alias("ctime"), F.col("edited_at").alias("mtime"))
     return moved.match_moved_notes(mining.scan_notes(t.note_files).join(gone, ["vault_id", "path"], "left_semi"), mining.scan_notes(as_files))
+
+
+def follow_title_edits(spark: SparkSession, root: str) -> DataFrame:
+    """Rename the notes of tasks that got a new title after the note was last changed, let links follow,
+    and return every note whose path or text that changes."""
+    t = Tables(spark, root)
+    docs = t.note_files
+    notes = mining.scan_notes(docs)
+    tasks = changes.retitled_tasks(changes.merge_task_changes(t.task_payloads, t.task_changes))
+    catalog = materialize(mining.note_catalog(mining.mine_notes(notes)))
+    plan = materialize(reconcile.plan_renames(tasks, catalog, catalog))
+    renames = plan.filter("status = 'ok'").select("vault_id", "path", "new_path")
+    relinked = materialize(links.relink(docs, notes, renames))
+    moved_only = docs.join(renames, ["vault_id", "path"], "left_semi").join(relinked.select("vault_id", "path"), ["vault_id", "path"], "left_anti")
+    changed = relinked.unionByName(moved_only.select(*retention.DOC_COLUMNS, F.lit(0).cast("bigint").alias("n_links")))
+    changed = materialize(changed.join(renames, ["vault_id", "path"], "left").withColumn("new_path", F.coalesce("new_path", "path")))
+    touched = buckets_of(changed)
+    store = fresh_store(spark, "titles")
+    run = store.begin()
+    run.write_buckets("docs", docs.select(*retention.DOC_COLUMNS))
+    run.commit()
+    held = store.read("docs", schemas.DOCS, touched)
+    after = changed.withColumn("path", F.col("new_path")).select(*held.columns)
+    run = store.begin()
+    run.write_buckets("docs", held.join(changed.select("vault_id", "path"), ["vault_id", "path"], "left_anti").unionByName(after), touched)
+    run.commit()
+    return changed.select("vault_id", "path", "new_path", "text", "n_links")

@@ -12,6 +12,7 @@ from vaultweave.operators import tasks as T
 from vaultweave.plans.tasks import Feeds, fresh_store
 from vaultweave.plans.vault import Vault
 from vaultweave.sources.files import export_documents
+from vaultweave.sources.tables import Tables
 
 
 class Reconcile:
@@ -149,6 +150,11 @@ def unrouted_labels(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def suggest_label_folders(spark: SparkSession, root: str) -> DataFrame:
+    """For each label without a folder, the folder with the most similar name."""
+    return reconcile.suggest_folders(unrouted_labels(spark, root), mining.folder_catalog(Tables(spark, root).note_dirs))
+
+
 def notes_without_tasks(spark: SparkSession, root: str) -> DataFrame:
     """Declared task ids that no task payload of the vault has."""
     r = Reconcile(spark, root)

@@ -14,9 +14,10 @@ from vaultweave import NOW, OFFSET_MINUTES, schemas
 from vaultweave.functions import text
 from vaultweave.functions.times import parse_iso_utc_seconds, shift_minutes, whole_seconds_between
 from vaultweave.operators import tasks as T
+from vaultweave.operators.changes import merge_task_changes as merge_task_changes_of
 from vaultweave.operators.common import materialize
 from vaultweave.session import shared_dir
-from vaultweave.sources.state import RunStore, new_run_id
+from vaultweave.sources.state import RunStore, buckets_of, new_run_id, vault_bucket
 from vaultweave.sources.tables import Tables
 
 
@@ -190,6 +191,30 @@ def refresh_task_table(spark: SparkSession, root: str) -> DataFrame:
     return store.read("all_tasks", schemas.HISTORY)
 
 
+def merge_changes_into(store: RunStore, payloads: DataFrame, batch: DataFrame) -> DataFrame:
+    """Merge one delivery of the change feed into the stored task table and return it.
+
+    The changes are kept, as a late one can still be the latest or tell when a title changed;
+    only buckets of vaults in ``batch`` are read and rewritten.  A new store starts from ``payloads``.
+    """
+    touched = buckets_of(batch) if store.version("tasks") else None
+    held = store.read("task_changes", schemas.TASK_CHANGES, touched)
+    key = ["vault_id", "id", "updated_at"]
+    new = materialize(batch.dropDuplicates(key).join(held.select(*key), key, "left_anti").select(*held.columns))
+    known = payloads if touched is None else payloads.filter(vault_bucket().isin(touched))
+    run = store.begin()
+    run.write_buckets("task_changes", new, mode="append")
+    run.write_buckets("tasks", merge_task_changes_of(known, held.unionByName(new)), touched)
+    run.commit()
+    return store.read("tasks", schemas.TASKS)
+
+
+def merge_task_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Every task as its latest change left it, and when its title last changed."""
+    t = Tables(spark, root)
+    return merge_changes_into(fresh_store(spark, "tasks"), t.task_payloads, t.task_changes)
+
+
 # ---- feed views -----------------------------------------------------------------
 
 

@@ -99,6 +99,12 @@ INLINKS = _struct(("vault_id", L), ("target", S), ("inlink_cnt", L))
 
 LINK_COUNTS = _struct(("vault_id", L), ("file", S), ("fname", S), ("outlink_cnt", L), ("inlink_cnt", L))
 
+# Tasks with all their changes merged in.
+TASKS = T.StructType([*TASK_PAYLOADS.fields, *_struct(("updated_at", TS), ("retitled_at", TS)).fields])
+
+# Completions of tasks not known yet.
+WAITING = _struct(("vault_id", L), ("id", S), ("task_id", S), ("completed_at", S), ("completed_utc", TS), ("landed_at", TS))
+
 # Input tables by name, as landed next to each other in one folder.
 INPUTS = {
     "task_completions": TASK_COMPLETIONS,

@@ -67,6 +67,7 @@ class RunStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.own_runs: set[str] = set()
 
     def _manifest(self) -> DataFrame | None:
         try:
@@ -129,8 +130,26 @@ class RunStore:
         run.commit()
         return self.read(table, schema)
 
+    def superseded(self, table: str) -> list[str]:
+        """Directories of ``table`` that later runs replaced; new readers no longer use them."""
+        every = {self.data_path(table, run_id) + ("" if b is None else f"/bucket={b}") for run_id, mode, b in self.committed(table) if mode != "clear"}
+        return sorted(every - set(self.paths(table)))
+
+    def empty_superseded(self, table: str, schema: T.StructType) -> list[str]:
+        """Empty the superseded directories that this object's own runs wrote, and return those that
+        others did, for whoever keeps the storage to remove."""
+        others = []
+        for path in self.superseded(table):
+            if path.split("/run=")[1].split("/")[0] in self.own_runs:
+                self.spark.createDataFrame([], schema).write.mode("overwrite").parquet(path)
+            else:
+                others.append(path)
+        return others
+
     def begin(self) -> "Run":
-        return Run(self, new_run_id())
+        run = Run(self, new_run_id())
+        self.own_runs.add(run.run_id)
+        return run
 
 
 class Run:
