@@ -14,13 +14,13 @@ import inspect
 
 from pyspark.sql import SparkSession
 
-from vaultweave.plans import notes, sync, tasks, vault
+from vaultweave.plans import edits, erase, notes, sync, tasks, vault
 
 
 def jobs() -> dict:
     """Every job of ``(spark, tables_folder)`` in the plans modules, by name."""
     found = {}
-    for module in (vault, tasks, notes, sync):
+    for module in (vault, tasks, notes, sync, edits, erase):
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             if fn.__module__ == module.__name__ and list(inspect.signature(fn).parameters) == ["spark", "root"]:
                 found[name] = fn

@@ -126,11 +126,12 @@ def sync(
     now: str = NOW,
     offset_minutes: int = OFFSET_MINUTES,
     files: DataFrame | None = None,
+    dirs: DataFrame | None = None,
 ) -> DataFrame:
     """Run every step once against ``store`` and return per-vault counts.
 
-    ``files`` is the current vault scan, by default the landed ``note_files``.  A new store
-    starts from it, with ``cold_notes`` as the cold tier and the landed archive log, catalogue
+    ``files`` and ``dirs`` are the current vault scan, by default the landed ``note_files`` and
+    ``note_dirs``.  A new store starts from it, with ``cold_notes`` as the cold tier and the landed archive log, catalogue
     and tombstones as the prior state.  In later runs it is compared with the scan of the run
     before, and what users did in between is merged with the sync's own changes.
     """
@@ -146,7 +147,7 @@ def sync(
     run = store.begin()
     unified = materialize(T.unify_tasks(T.conform_active_tasks(t.task_payloads, now, offset_minutes), history))
     run.write("all_tasks", T.resolve_title_collisions(unified, materialize(T.title_collisions(unified))))
-    run.write("vault_folders", mining.folder_catalog(t.note_dirs))
+    run.write("vault_folders", mining.folder_catalog(t.note_dirs if dirs is None else dirs))
     run.commit()
     all_tasks = get("all_tasks")
 

@@ -99,6 +99,9 @@ INLINKS = _struct(("vault_id", L), ("target", S), ("inlink_cnt", L))
 
 LINK_COUNTS = _struct(("vault_id", L), ("file", S), ("fname", S), ("outlink_cnt", L), ("inlink_cnt", L))
 
+# Documents as files: where each is stored, and its size and time when it was read.
+FILES = T.StructType([*DOCS.fields, *_struct(("stored", S), ("n_bytes", L), ("changed_ns", L)).fields])
+
 # Tasks with all their changes merged in.
 TASKS = T.StructType([*TASK_PAYLOADS.fields, *_struct(("updated_at", TS), ("retitled_at", TS)).fields])
 

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from vaultweave import OFFSET_MINUTES, schemas
 from vaultweave.operators.common import materialize
-from vaultweave.sources.state import new_run_id
+from vaultweave.sources.state import RunStore, buckets_of, new_run_id
 
 EXPORTED = "vault_id long, path string, n_bytes long, stored_path string, error string"
 LISTED_AT_ONCE = 10_000
@@ -119,13 +119,19 @@ def _list_folders(root: str):
                 found = system.get_file_info(fs.FileSelector(f"{base}/{folder}" if folder else base))
                 for i in range(0, len(found), LISTED_AT_ONCE):
                     part = found[i : i + LISTED_AT_ONCE]
-                    yield pd.DataFrame({"path": [f.path[len(base) + 1 :] for f in part], "is_folder": [f.type == fs.FileType.Directory for f in part]})
+                    columns = {
+                        "path": [f.path[len(base) + 1 :] for f in part],
+                        "is_folder": [f.type == fs.FileType.Directory for f in part],
+                        "n_bytes": [f.size for f in part],
+                        "changed_ns": [f.mtime_ns for f in part],
+                    }
+                    yield pd.DataFrame(columns).astype({"n_bytes": "Int64", "changed_ns": "Int64"})
 
     return walk
 
 
 def list_vaults(spark: SparkSession, root: str) -> DataFrame:
-    """``(vault_id, path, is_folder)`` of everything inside the vault folders.
+    """``(vault_id, path, is_folder, n_bytes, changed_ns)`` of everything inside the vault folders.
 
     Folders are listed level by level, all those of a level in parallel, so a large
     vault is spread over many tasks.
@@ -134,12 +140,12 @@ def list_vaults(spark: SparkSession, root: str) -> DataFrame:
     levels = None
     while not folders.isEmpty():
         tasks = max(1, spark.sparkContext.defaultParallelism)
-        level = folders.repartition(tasks, "path").mapInPandas(_list_folders(root), "path string, is_folder boolean")
+        level = folders.repartition(tasks, "path").mapInPandas(_list_folders(root), "path string, is_folder boolean, n_bytes bigint, changed_ns bigint")
         level = materialize(level.filter(F.col("path").rlike("^-?[0-9]+(/|$)")))
         levels = level if levels is None else levels.unionByName(level)
         folders = level.filter("is_folder").select("path")
     parts = F.split("path", "/", 2)
-    return levels.filter(F.col("path").contains("/")).select(parts[0].cast("bigint").alias("vault_id"), parts[1].alias("path"), "is_folder")
+    return levels.filter(F.col("path").contains("/")).select(parts[0].cast("bigint").alias("vault_id"), parts[1].alias("path"), "is_folder", "n_bytes", "changed_ns")
 
 
 def _read_files(root: str, offset_minutes: int):
@@ -173,18 +179,12 @@ def _read_files(root: str, offset_minutes: int):
     return read
 
 
-def scan_documents(spark: SparkSession, root: str, suffix: str = "", offset_minutes: int = OFFSET_MINUTES) -> DataFrame:
-    """Read every file under ``<root>/<vault_id>/`` whose name ends in ``suffix`` into a
-    document table.
-
-    Unlike Spark's file sources this keeps empty files and names starting with
-    '_' or '.', which are notes to a vault.  Paths are listed first and spread evenly
-    over tasks, which read the files a few megabytes at a time.  File times are
-    shifted from UTC by ``offset_minutes``, like those of tasks; storage that keeps no
-    creation time gives a null ``ctime``.
-    """
-    found = list_vaults(spark, root).filter(~F.col("is_folder")).select("vault_id", F.col("path").alias("stored"))
+def list_files(spark: SparkSession, root: str) -> DataFrame:
+    """``(vault_id, stored, path, n_bytes, changed_ns)`` of every file below ``<root>/<vault_id>/``: the path it is
+    stored under, and the one it was exported from."""
+    found = list_vaults(spark, root).filter(~F.col("is_folder")).select("vault_id", F.col("path").alias("stored"), "n_bytes", "changed_ns")
     system, base = _storage(root)
+    renamed = spark.createDataFrame([], "vault_id long, stored string, path string")
     if system.get_file_info(f"{base}/_exported").type == fs.FileType.Directory:
         renamed = (
             spark.read.schema(EXPORTED).parquet(f"{root.rstrip('/')}/_exported/*")
@@ -192,14 +192,54 @@ def scan_documents(spark: SparkSession, root: str, suffix: str = "", offset_minu
             .select("vault_id", F.col("stored_path").alias("stored"), "path")
             .distinct()
         )
-        found = found.join(renamed, ["vault_id", "stored"], "left")
-    else:
-        found = found.withColumn("path", F.lit(None).cast("string"))
-    named = found.withColumn("path", F.coalesce("path", "stored")).filter(F.col("path").endswith(suffix))
+    return found.join(renamed, ["vault_id", "stored"], "left").select(
+        "vault_id", "stored", F.coalesce("path", "stored").alias("path"), "n_bytes", "changed_ns"
+    )
+
+
+def read_files(files: DataFrame, root: str, offset_minutes: int = OFFSET_MINUTES) -> DataFrame:
+    """The listed ``files`` as documents, spread evenly over tasks, which read a few megabytes at a time."""
+    spark = files.sparkSession
     tasks = max(1, spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    named = files.select("vault_id", "stored", "path")
     return named.repartition(tasks, "vault_id", "path").mapInPandas(_read_files(root, offset_minutes), schemas.DOCS)
 
 
+def scan_documents(spark: SparkSession, root: str, suffix: str = "", offset_minutes: int = OFFSET_MINUTES) -> DataFrame:
+    """Read every file under ``<root>/<vault_id>/`` whose name ends in ``suffix`` into a
+    document table.
+
+    Unlike Spark's file sources this keeps empty files and names starting with
+    '_' or '.', which are notes to a vault.  File times are shifted from UTC by
+    ``offset_minutes``, like those of tasks; storage that keeps no creation time gives a null ``ctime``.
+    """
+    return read_files(list_files(spark, root).filter(F.col("path").endswith(suffix)), root, offset_minutes)
+
+
+def rescan_documents(store: RunStore, root: str, offset_minutes: int = OFFSET_MINUTES) -> DataFrame:
+    """``scan_documents`` of all files, opening only those that are new or have another size or time than in
+    the listing that the last call left in ``store``; the column ``reread`` tells which.
+
+    The store keeps the texts next to the listing.  Buckets of vaults without a change keep their files.
+    """
+    spark, key = store.spark, ["vault_id", "path"]
+    same = [*key, "stored", "n_bytes", "changed_ns"]
+    found = materialize(list_files(spark, root))
+    held = store.read("files", schemas.FILES)
+    opened = materialize(found.join(held.select(*same), same, "left_anti"))
+    gone = held.select(*key).join(found.select(*key), key, "left_anti")
+    touched = buckets_of(opened, gone)
+    if touched:
+        new = read_files(opened, root, offset_minutes).join(opened, key)
+        kept = store.read("files", schemas.FILES, touched).join(found.select(*same), same, "left_semi")
+        run = store.begin()
+        run.write_buckets("files", kept.select(*schemas.FILES.fieldNames()).unionByName(new.select(*schemas.FILES.fieldNames())), touched)
+        run.commit()
+    marked = opened.select(*key, F.lit(True).alias("reread"))
+    documents = store.read("files", schemas.FILES).join(marked, key, "left")
+    return documents.select(*schemas.DOCS.fieldNames(), F.coalesce("reread", F.lit(False)).alias("reread"))
+
+
 def scan_folders(spark: SparkSession, root: str) -> DataFrame:
     """Every folder under ``<root>/<vault_id>/`` as ``(vault_id, path)``, empty and
     dotted ones included."""
