@@ -193,7 +193,8 @@ def sync(
     is_index = F.col("path") == retention.INDEX_NOTE
     known = get("docs").filter(is_index).select("vault_id", F.col("text").alias("known"))
     outdated = materialize(index.join(known, ["vault_id"], "full").filter(~F.col("text").eqNullSafe(F.col("known"))).select("vault_id"))
-    touched = buckets_of(renames, gone, restored, outdated)
+    stale_log = log.join(cold_paths.select("vault_id", F.col("path").alias("file")), ["vault_id", "file"], "left_anti")
+    touched = buckets_of(renames, gone, restored, outdated, stale_log)
     if touched:
         here = vault_bucket().isin(touched)
         new_index = index.filter(here)
