@@ -144,6 +144,28 @@ def test_page_text_in_a_wrapper(page):
     assert html_text.main_texts([page.format(f"{PARAGRAPH} {PARAGRAPH}", beside=PARAGRAPH)]) == [f"{PARAGRAPH} {PARAGRAPH}"]
 
 
+WORDS = "Twenty words of made-up text stand in this paragraph so that it looks like a usual one of an article here."
+
+
+@pytest.mark.parametrize(
+    "page, text",
+    [
+        (f"<article class='post category-social'><p>{WORDS}</p></article><div id=comments><p>{WORDS}</p><p>{WORDS}</p><p>{WORDS}</p></div>", WORDS),
+        (f"<article><header class='entry-header'><h1>The title</h1></header><p>{WORDS}</p></article>", f"The title {WORDS}"),
+        (f"<nav><a>Home</a></nav><article><p>{WORDS}</p><p><a href=x>All of this is a link</a></p><ul><li><a>one</a></li></ul><p>{WORDS}</p></article>", f"{WORDS} All of this is a link one {WORDS}"),
+        (f"<article><p>{WORDS}</p><div class='search-results-table'><p>Rows of a table</p></div></article>", f"{WORDS} Rows of a table"),
+        ("<h1>Opening hours</h1><p>We open at nine.</p><p>We close at five.</p>", "Opening hours We open at nine. We close at five."),
+        (f"<header class='site-header'>Site</header><div class=siteSearch>find</div><main><p>{WORDS}</p><div class='cookie-banner'>We use cookies</div></main>", WORDS),
+    ],
+)
+def test_page_text_of_common_layouts(page, text):
+    assert html_text.main_texts([page]) == [text]
+
+
+def test_no_pages_no_texts(spark):
+    assert html_text.extract_text(spark.createDataFrame([], "page_id bigint, html string")).count() == 0
+
+
 def test_licenses(spark):
     known = licenses.known_licenses(spark)
     whole = {f.name: f.read_text() for f in licenses.files("vaultweave.llm").joinpath("license_texts").iterdir()}

@@ -32,6 +32,11 @@ BESIDE_NAMES = frozenset(
     "disqus footer form header login masthead menu modal nav navbar navigation newsletter notice notices notification pagination popup promo promoted promotion "
     "related replies reply search share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split()
 )
+# Words that only say where or how such an element is set: 'site-header' is one, 'entry-header' and 'search-results-table' are not.
+PLACING_WORDS = frozenset(
+    "area bar block bottom box buttons column container content dialog feed fixed global inner item items left links list main middle outer overlay page panel "
+    "posts primary respond right section secondary site slot space sticky thread top unit wrap wrapper".split()
+)
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|title|noscript|template|svg|textarea|select|button|iframe|object)\b[^>]*>.*?(?:</\1\s*>|\Z)"
     r"|<(/?)([a-zA-Z][\w:-]*)((?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+)>|<(/?)([a-zA-Z][\w:-]*)([^>]*)>|<[!?][^>]*>",
@@ -40,6 +45,9 @@ TOKEN = re.compile(
 NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
+# A block with this share of linked words is a menu or a list of links.
+MOSTLY_LINKED = 0.5
+
 # Longer blocks count as this long: beyond it, length says nothing more.
 LONG = 40
 
@@ -102,9 +110,9 @@ LABELLED = """
    40 0.3   5 0.0  40 0.0   1 1
     3 0.4  20 0.0  30 0.0   1 1
    15 0.0   6 1.0   9 0.0   1 1
-    5 1.0  40 0.0   5 1.0   1 0
-    6 0.9   5 1.0   6 0.9   1 0
-    1 1.0  20 0.0   1 1.0   1 0
+    5 1.0  40 0.0   5 1.0   1 1
+    6 0.9   5 1.0   6 0.9   1 1
+    1 1.0  20 0.0   1 1.0   1 1
     1 1.0   1 1.0   1 1.0  -1 0
     3 0.0   1 1.0   4 0.0  -1 0
    12 0.0   1 1.0  10 0.0  -1 0
@@ -163,10 +171,16 @@ def classify(tree, x: np.ndarray) -> np.ndarray:
 
 
 def _named_beside(tag: str, attributes: str) -> bool:
-    """Whether an element's class, id or role names something beside the main text."""
-    if not attributes or tag in ("body", "main"):
+    """Whether one of an element's classes, its id or its role as a whole names something beside the main text.
+    Elements for content never do, whatever topics their classes list."""
+    if not attributes or tag == "body" or tag in CONTENT_TAGS:
         return False
-    return any(p.lower() in BESIDE_NAMES for values in NAMES.findall(attributes) for p in NAME_PARTS.findall(" ".join(values)))
+    for values in NAMES.findall(attributes):
+        for name in "".join(values).split():
+            parts = {p.lower() for p in NAME_PARTS.findall(name)}
+            if parts & BESIDE_NAMES and parts <= BESIDE_NAMES | PLACING_WORDS:
+                return True
+    return False
 
 
 def _places(elements: list[tuple[str, bool, int]], words: list[int]) -> list[int]:
@@ -273,7 +287,9 @@ def main_texts(pages: list[str | None]) -> list[str]:
     after[ends[ends > 0] - 1] = 0
     rows[:, 0], before[:, 0], after[:, 0] = (np.minimum(x[:, 0], LONG) for x in (rows, before, after))
     kept = iter(classify(trained_tree(), np.column_stack([rows[:, :2], before, after, rows[:, 2]])).tolist())
-    return [" ".join(b[0] for b in page if next(kept)) for page in found]
+    texts = [" ".join(b[0] for b in page if next(kept)) for page in found]
+    # A page of short blocks only says what it has to say in them.
+    return [text or " ".join(b[0] for b in page if b[3] >= 0 and b[2] < MOSTLY_LINKED) for text, page in zip(texts, found)]
 
 
 def extract_text(pages: DataFrame, html: str = "html", name: str = "text") -> DataFrame:
