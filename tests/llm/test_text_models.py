@@ -195,3 +195,28 @@ def test_common_licenses_and_file_notices(spark):
     for i, (_, name, grants) in enumerate(wanted):
         assert got[i].license == name
         assert grants is None or got[i].grants == grants
+
+
+def test_license_files_as_projects_have_them(spark):
+    """Other headings, none at all, and holders without a year."""
+    texts = {f.name.removesuffix(".txt"): f.read_text() for f in licenses.files("vaultweave.llm").joinpath("license_texts").iterdir()}
+    heads = ["", "The {} License ({})\n\n", "{}\n\n", "Copyright (c) Example, Inc. and its affiliates.\n\n", "{} License\n\nCopyright Example contributors. All rights reserved.\n\n", "# LICENSE\n\n© Ann Example\n\n"]
+    starts = {"MIT": "Permission is hereby", "ISC": "Permission to use", "BSD-2-Clause": "Redistribution and use", "BSD-3-Clause": "Redistribution and use"}
+    wanted = [(head.format(name, name) + texts[name][texts[name].index(start) :], name) for name, start in starts.items() for head in heads]
+    wanted += [(texts["MIT"].split("\n\n", 2)[2].replace("\n", " "), "MIT"), ("MIT License\n", None), ("license\n" * 3, None)]
+    docs = frame(spark, [(i, text) for i, (text, _) in enumerate(wanted)])
+    got = {r.doc_id: r.license for r in licenses.scan_licenses(docs, licenses.known_licenses(spark)).collect()}
+    assert [got[i] for i in range(len(wanted))] == [name for _, name in wanted]
+    assert licenses.scan_licenses(docs.limit(0), licenses.known_licenses(spark)).count() == 0
+
+
+def test_license_tags_name_all_their_licenses(spark):
+    tags = {
+        "SPDX-License-Identifier: MIT OR Apache-2.0": ["Apache-2.0", "MIT"],
+        "/* SPDX-License-Identifier: AGPL-3.0-only */": ["AGPL-3.0"],
+        "# SPDX-License-Identifier: (GPL-2.0-or-later WITH Classpath-exception-2.0) AND BSD-3-Clause\nx": ["BSD-3-Clause", "GPL-2.0"],
+        "SPDX-License-Identifier:": [],
+    }
+    docs = frame(spark, list(enumerate(tags)))
+    got = {r.doc_id: r.grants for r in licenses.scan_licenses(docs, licenses.known_licenses(spark)).collect()}
+    assert [got[i] for i in range(len(tags))] == list(tags.values())

@@ -15,7 +15,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Lines that only name the holder of the rights.
-COPYRIGHT_LINE = r"(?m)^[^\p{L}\p{N}\n(©]*(?:(?:copyright|\(c\)|©)[ \t]*)+(?:[\d<\[{]|by\b)[^\n]*$|^[^\p{L}\n]*all rights reserved[^\p{L}\n]*$"
+COPYRIGHT_LINE = r"(?m)^[^\p{L}\p{N}\n(©]*(?:(?:(?:copyright|\(c\)|©)[ \t]*)+(?:[\d<\[{]|by\b)|copyright[ \t]*(?:\(c\)|©)|©)[^\n]*$|^[^\p{L}\n]*all rights reserved[^\p{L}\n]*$"
+
+# Before its first sentence, a licence may have a heading or none: short lines, lines that name a licence, and holders.
+HEADING = r"^(?:[ \t]*+(?:[^\s]++(?: [^\s]++){0,4}+ ?|copyright [^\n]*+|[^\n]{0,60}\blicense\b[^\n]{0,30})?\n)++"
+
+# Licences by their short names, as tags in source files combine them: "MIT OR (GPL-2.0-only WITH Classpath-exception-2.0)".
+TAGGED = r"(?i)SPDX-License-Identifier:[ \t]*([^\n]*)"
+TAG_NAME = r"[A-Za-z][A-Za-z0-9.-]*[A-Za-z0-9]"
 
 # Spellings that mean the same in a licence.
 SPELLINGS = {
@@ -88,7 +95,6 @@ def known_licenses(spark: SparkSession, texts: dict[str, str] | None = None) ->
         texts = {f.name.removesuffix(".txt"): f.read_text() for f in sorted(shipped, key=lambda f: f.name)}
     rows = [(name, text) for name, text in texts.items()] + [(name, line) for line, name in GRANTS.items()]
     rows += [(name, text[: text.index(END_OF_TERMS) + len(END_OF_TERMS)]) for name, text in texts.items() if END_OF_TERMS in text]
-    rows += [(name, f"SPDX-License-Identifier: {name}{which}") for name in texts for which in ("", "-only", "-or-later")]
     return spark.createDataFrame(rows, "license string, text string").select("license", digest(canonical_lines(F.col("text"))).alias("digest")).distinct()
 
 
@@ -96,9 +102,22 @@ def one_line(lines: Column) -> Column:
     return F.trim(F.regexp_replace(lines, r"\s+", " "))
 
 
+def body(lines: Column) -> Column:
+    """A canonical text on one line, without its heading."""
+    return one_line(F.regexp_replace(lines, HEADING, ""))
+
+
 def digest(lines: Column) -> Column:
-    """Digest of a canonical text, its line ends counting as spaces."""
-    return F.sha2(one_line(lines), 256)
+    """Digest of a canonical text without its heading, its line ends counting as spaces."""
+    return F.sha2(body(lines), 256)
+
+
+def tagged(text: Column) -> Column:
+    """Licences that tags in the raw text name, all those of an expression, without exceptions and '-only' or '-or-later'."""
+    plain = lambda e: F.regexp_replace(e, r"(?i)\bWITH\s+[\w.-]+|(?<![\w-])(?:AND|OR)(?![\w-])", " ")
+    names = F.flatten(F.transform(F.regexp_extract_all(text, F.lit(TAGGED), F.lit(1)), lambda e: F.regexp_extract_all(plain(e), F.lit(TAG_NAME), F.lit(0))))
+    found = F.transform(names, lambda n: F.regexp_replace(n, "(?i)-(?:only|or-later)$", ""))
+    return F.when(text.contains("SPDX-"), found).otherwise(F.array().cast("array<string>"))
 
 
 def noticed(flat: Column) -> Column:
@@ -116,10 +135,10 @@ def scan_licenses(docs: DataFrame, known: DataFrame, text: str = "text") -> Data
     the driver, and is sent to all tasks.
     """
     pairs = {r.digest: r.license for r in known.orderBy(F.desc("license")).collect()}
-    own = docs.withColumn("__lines", canonical_lines(F.col(text))).drop(text, "text_digest", "license", "grants")
+    own = docs.withColumns({"__lines": canonical_lines(F.col(text)), "__tagged": tagged(F.col(text))}).drop(text, "text_digest", "license", "grants")
     digests = own.withColumn("__flat", one_line(F.col("__lines"))).withColumns(
         {
-            "text_digest": F.sha2("__flat", 256),
+            "text_digest": digest(F.col("__lines")),
             "__noticed": noticed(F.concat("__flat", F.lit(" "))),
             "__found": F.filter(
                 F.transform(F.filter(F.split("__lines", "\n"), lambda x: x.contains("license")), digest),
@@ -130,7 +149,7 @@ def scan_licenses(docs: DataFrame, known: DataFrame, text: str = "text") -> Data
     names = F.create_map(*[F.lit(x) for pair in pairs.items() for x in pair])
     one_each = F.broadcast(known.groupBy(F.col("digest").alias("text_digest")).agg(F.min("license").alias("license")))
     return (
-        digests.withColumn("grants", F.array_sort(F.array_union(F.transform("__found", lambda d: names[d]), "__noticed")))
-        .drop("__lines", "__flat", "__found", "__noticed")
+        digests.withColumn("grants", F.array_sort(F.array_union(F.array_union(F.transform("__found", lambda d: names[d]), "__noticed"), F.coalesce("__tagged", F.array()))))
+        .drop("__lines", "__flat", "__found", "__noticed", "__tagged")
         .join(one_each, "text_digest", "left")
     )
