@@ -1,13 +1,16 @@
 import hashlib
+import time
 from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 from vaultweave.llm import exact_dedup, simhash
 from vaultweave.llm.bytes import utf8
+from vaultweave.llm.groups import join_groups
 
 ROWS = [(1, "same text"), (2, "same text"), (3, None), (4, ""), (5, "other"), (5, "other"), (None, "same text"), (6, "x" * 200_000), (7, "x" * 200_000), (8, "x" * 199_999 + "y")]
 
@@ -39,6 +42,28 @@ def test_exact_drop_keeps_columns_and_one_row_each(spark):
     assert exact_dedup.drop_duplicates(docs.limit(0)).count() == 0
 
 
+def test_long_texts_are_cut_once(spark):
+    """Two equal texts of 12 MB and one that differs in its last letter."""
+    long = "längere Texte " * 800_000
+    docs = frame(spark, [(1, "x"), (2, "x")]).select("doc_id", F.when(F.col("doc_id") < 9, F.lit("längere Texte ")).alias("text"))
+    docs = docs.unionByName(frame(spark, [(3, "x")]).select("doc_id", F.lit("längere Texte ").alias("text")))
+    docs = docs.withColumn("text", F.concat(F.repeat("text", 800_000), F.when(F.col("doc_id") == 3, "?").otherwise("!")))
+    begun = time.monotonic()
+    found = {r.doc_id: (r.keep_id, r.group_size, r.text_sha256) for r in exact_dedup.duplicate_groups(docs).collect()}
+    same, other = (hashlib.sha256((long + end).encode()).hexdigest() for end in "!?")
+    assert found == {1: (2, 2, same), 2: (2, 2, same), 3: (3, 1, other)}
+    assert time.monotonic() - begun < 20
+
+
+def test_a_large_group_joins_like_any_other(spark):
+    rows = spark.range(20_000).select("id", F.when(F.col("id") % 3 > 0, 0).otherwise(F.col("id")).alias("k"))
+    groups = rows.groupBy("k").agg(F.count("*").alias("n"), F.max("id").alias("top")).filter("n > 1")
+    got = join_groups(rows, groups, ["k"], "n")
+    assert got.count() == 20_000
+    assert got.filter("k = 0").select("n", "top").distinct().collect() == [(13334, 19999)]
+    assert got.filter("k > 0 AND n IS NULL").count() == 20_000 - 13334
+
+
 def test_chunk_hashes_combine_to_one_whole_hash():
     texts = ["", "a", "é" * 700, "abc" * 5000]
     data, offsets = utf8(pa.array(texts))

@@ -4,6 +4,7 @@ from collections import Counter
 from itertools import pairwise
 
 import pytest
+from pyspark.sql import functions as F
 
 from vaultweave.llm import decontamination, html_text, language, licenses, lm_scoring, quality
 
@@ -30,6 +31,22 @@ def test_quality_on_held_out_texts(spark):
     assert not untrained.any()
 
 
+def test_models_do_not_depend_on_row_order(spark):
+    """Made-up texts, stored in two orders and numbers of partitions."""
+    rng = random.Random(2)
+    rows = [(i, " ".join("".join(rng.choices("abcdef"[i % 2 :], k=4)) for _ in range(30))) for i in range(200)]
+    labels = spark.createDataFrame([(i, i % 2) for i in range(200)], "doc_id bigint, label int")
+    models = []
+    for seed, parts in ((1, 2), (2, 7)):
+        random.Random(seed).shuffle(rows)
+        docs = frame(spark, rows).repartition(parts)
+        models.append((quality.train(docs, labels), language.train(docs, labels.select("doc_id", F.concat(F.lit("l"), "label").alias("label")))))
+    assert (models[0][0] == models[1][0]).all()
+    texts = frame(spark, rows)
+    found = [sorted(tuple(r) for r in language.identify(texts, m).collect()) for _, m in models]
+    assert found[0] == found[1]
+
+
 def test_language_codes_correct_a_wrong_bit():
     for n in (2, 3, 4, 6, 9):
         code = language.codewords(n)

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from vaultweave.llm.bytes import mix, run_hashes, runs, slices, utf8
+from vaultweave.operators.common import materialize
 
 WINDOW = 10
 SEGMENT = 64
@@ -149,8 +150,8 @@ def benchmark_hits(
     words is one window; repeated items count once per id, and a null id is reported as
     an empty string.  Columns of ``docs`` named like the new ones are replaced.
 
-    The benchmark is searched in blocks of about ``block_bytes`` of text, each sent to
-    all tasks, so that its size bounds no task's memory.
+    The benchmark is searched in blocks of about ``block_bytes`` of text, one after another and
+    each sent to all tasks, so that no task's memory grows with its size.
     """
     spark = docs.sparkSession
     items = benchmark.select(F.coalesce(F.col(item_id).cast("string"), F.lit("")).alias("id"), F.col(item_text).alias("text"))
@@ -163,6 +164,8 @@ def benchmark_hits(
         own = items.filter(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block).toArrow()
         searches = spark.sparkContext.broadcast((own["id"].to_pylist(), build_searches(own["text"].combine_chunks())))
         out = out.mapInArrow(_searcher(searches, text, out.columns), out.schema)
+        if block < blocks - 1:
+            out = materialize(out)
     return out
 
 

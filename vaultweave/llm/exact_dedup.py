@@ -16,12 +16,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from vaultweave.llm.bytes import slices, sums, utf8
+from vaultweave.llm.groups import join_groups
 from vaultweave.operators.common import materialize
 
 PRIMES = (2147483647, 2147483629)
 BASE = 1_000_003
 CHUNK_BYTES = 1024
-COMPARE_CHARS = 65_536
+COMPARE_BYTES = 65_536
+PIECES_AT_ONCE = 64
 
 
 def _powers(n: int, prime: int) -> np.ndarray:
@@ -78,6 +80,29 @@ def with_fingerprint(docs: DataFrame, text: str = "text", primes=PRIMES) -> Data
     return docs.mapInArrow(run, schema)
 
 
+def text_chunks(rows: DataFrame, text: str, size: int = COMPARE_BYTES) -> DataFrame:
+    """``rows`` with ``text`` replaced by its bytes in pieces: ``chunk`` counts them from 0, ``part`` is the piece.
+    A text is cut in its buffer, so that a long one costs no more per byte than a short one."""
+    rest = [f for f in rows.schema.fields if f.name != text]
+    schema = T.StructType([*rest, T.StructField("chunk", T.IntegerType()), T.StructField("part", T.BinaryType())])
+
+    def cut(batches):
+        for part in slices(batches, text):
+            data, offsets = utf8(part.column(text))
+            pieces = -(-np.diff(offsets) // size)
+            row = np.repeat(np.arange(part.num_rows), pieces)
+            chunk = np.arange(len(row)) - np.repeat(np.cumsum(pieces) - pieces, pieces)
+            bounds = np.append(offsets[row] + chunk * size, offsets[-1])
+            whole = pa.Array.from_buffers(pa.large_binary(), len(row), [None, pa.py_buffer(bounds.astype(np.int64)), pa.py_buffer(data)])
+            # a few pieces at a time: every one becomes a row
+            for at in range(0, len(row), PIECES_AT_ONCE):
+                some = slice(at, at + PIECES_AT_ONCE)
+                columns = [part.column(f.name).take(pa.array(row[some])) for f in rest]
+                yield pa.RecordBatch.from_arrays([*columns, pa.array(chunk[some].astype(np.int32)), whole[some].cast(pa.binary())], schema.names)
+
+    return rows.mapInArrow(cut, schema)
+
+
 def duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", primes=PRIMES) -> DataFrame:
     """One row per row of ``docs``: ``doc_id, text_sha256, keep_id, group_size, kept``.
 
@@ -97,34 +122,31 @@ def duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text"
         .withColumn("__uid", F.monotonically_increasing_id())
     )
     same = ["fingerprint", "n_bytes"]
-    repeated = marked.groupBy(*same).agg(F.count(F.lit(1)).alias("__n")).filter("__n > 1").drop("__n")
-    suspects = marked.join(repeated, same).select("__row", *same).distinct()
-    chunks = (
-        rows.withColumn("__row", row_key)
-        .join(suspects, "__row")
-        .select(*same, "__text", F.explode(F.sequence(F.lit(0), F.floor(F.length("__text") / COMPARE_CHARS).cast("int"))).alias("__chunk"))
-        .select(*same, "__chunk", F.expr(f"substring(__text, __chunk * {COMPARE_CHARS} + 1, {COMPARE_CHARS})").alias("__part"))
-    )
+    repeated = materialize(marked.groupBy(*same).agg(F.count(F.lit(1)).alias("__n")).filter("__n > 1"))
+    suspects = join_groups(marked, repeated, same, "__n").filter("__n > 1").select("__row", *same).distinct()
+    # Texts are cut before they are exchanged, so that no exchanged row is long.
+    parts = text_chunks(rows.select(row_key.alias("__row"), "__text"), "__text").join(suspects, "__row")
     differing = (
-        chunks.groupBy(*same, "__chunk")
-        .agg((F.min("__part") != F.max("__part")).alias("__differs"))
+        parts.groupBy(*same, "chunk")
+        .agg((F.min("part") != F.max("part")).alias("__differs"))
         .filter("__differs")
         .select(*same)
         .distinct()
         .withColumn("__mixed", F.lit(True))
     )
     # Different texts under one fingerprint: their digest completes the group's key.
-    keyed = marked.join(differing, same, "left").withColumn(
-        "__split", F.when(F.col("__mixed"), F.col("text_sha256")).otherwise(F.lit(""))
-    )
+    mixed = materialize(repeated.join(differing, same, "left"))
+    keyed = materialize(join_groups(marked, mixed, same, "__n").withColumn("__split", F.when(F.col("__mixed"), F.col("text_sha256")).otherwise(F.lit(""))))
     key = [*same, "__split"]
-    groups = keyed.groupBy(*key).agg(
+    groups = keyed.filter("__n > 1").groupBy(*key).agg(
         F.max(F.struct(F.col("__id"), F.col("__uid"))).alias("__keep"), F.count(F.lit(1)).alias("group_size")
     )
-    return keyed.join(groups, key).select(
+    alone = F.struct("__id", "__uid")
+    found = join_groups(keyed, materialize(groups), key, "group_size").withColumn("__keep", F.coalesce("__keep", alone))
+    return found.select(
         F.col("__id").alias(doc_id),
         F.col("__keep.__id").alias("keep_id"),
-        "group_size",
+        F.coalesce("group_size", F.lit(1)).cast("bigint").alias("group_size"),
         (F.col("__uid") == F.col("__keep.__uid")).alias("kept"),
         "text_sha256",
     )

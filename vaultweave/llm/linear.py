@@ -48,7 +48,8 @@ def fit(docs: DataFrame, sample: DataFrame, text: str, key: str, limit: int, buc
     ``sample`` has ``(key, label)``, at most ``limit`` rows; it is sent to all tasks.  Tasks turn
     texts into their distinct features (``buckets`` maps bytes and text offsets to feature
     numbers and offsets), each with its share of the text's features times ``scale``.  One
-    task then learns from at most ``limit`` of them; ``targets`` maps their labels to a matrix
+    task then learns from at most ``limit`` of them, in the order of their keys, so that the same
+    documents give the same weights however they are stored; ``targets`` maps their labels to a matrix
     with a 0/1 column per classifier.  Only weights reach the driver.
     """
     chosen = docs.select(key, F.col(text).alias("__text")).join(F.broadcast(sample.select(key, F.col("label").alias("__label"))), key)
@@ -58,7 +59,7 @@ def fit(docs: DataFrame, sample: DataFrame, text: str, key: str, limit: int, buc
             found, offsets = buckets(*utf8(part.column("__text")))
             own = [np.unique(found[a:b], return_counts=True) for a, b in zip(offsets[:-1], offsets[1:])]
             yield pa.RecordBatch.from_arrays(
-                [part.column("__label"), *(pa.array([o[k].astype("<u4").tobytes() for o in own], pa.binary()) for k in (0, 1))], ["label", "feature", "count"]
+                [part.column("__order"), part.column("__label"), *(pa.array([o[k].astype("<u4").tobytes() for o in own], pa.binary()) for k in (0, 1))], ["order", "label", "feature", "count"]
             )
 
     def learn(batches):
@@ -74,5 +75,6 @@ def fit(docs: DataFrame, sample: DataFrame, text: str, key: str, limit: int, buc
                 yield pa.RecordBatch.from_arrays([pa.array([k]), pa.array([weights.tobytes()], pa.binary())], ["classifier", "weights"])
 
     label = chosen.schema["__label"].dataType.simpleString()
-    described = chosen.select("__label", "__text").mapInArrow(describe, f"label {label}, feature binary, count binary").limit(limit)
+    found = chosen.select(F.xxhash64(key).alias("__order"), "__label", "__text").mapInArrow(describe, f"order bigint, label {label}, feature binary, count binary")
+    described = found.repartition(1).sortWithinPartitions("order", "label", "feature", "count").limit(limit)
     return {r.classifier: np.frombuffer(r.weights, np.float32) for r in described.mapInArrow(learn, "classifier bigint, weights binary").collect()}

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from vaultweave.llm.bytes import slices, sums
+from vaultweave.llm.groups import join_groups
 from vaultweave.operators.common import materialize
 from vaultweave.operators.links import connected_components
 
@@ -196,12 +197,12 @@ def near_duplicates(docs: DataFrame, words: int, distance: int, doc_id: str = "d
     keep their row; an empty table gives none; other columns are ignored.
     """
     prints = materialize(fingerprints(docs, words, doc_id, text))
-    firsts = prints.groupBy("fingerprint").agg(F.min(doc_id).alias("__first"))
+    firsts = materialize(prints.groupBy("fingerprint").agg(F.min(doc_id).alias("__first"), F.count(F.lit(1)).alias("__n")))
     labels = connected_components(firsts.select(F.col("fingerprint").alias("node")), close_pairs(prints, distance), keys=())
     named = labels.join(firsts, F.col("node") == F.col("fingerprint"))
     components = named.groupBy("label").agg(F.min("__first").alias("component_id"))
-    by_print = named.join(components, "label").select(F.col("node").alias("__print"), "component_id")
-    return prints.join(by_print, F.col("fingerprint") == F.col("__print")).select(doc_id, "fingerprint", "component_id")
+    by_print = materialize(named.join(components, "label").select("fingerprint", "component_id", "__n"))
+    return join_groups(prints, by_print, ["fingerprint"], "__n").select(doc_id, "fingerprint", "component_id")
 
 
 def drop_near_duplicates(docs: DataFrame, words: int, distance: int, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
