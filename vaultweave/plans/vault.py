@@ -23,11 +23,13 @@ class Vault:
     """The derived views of one set of landed tables, built once per job.
 
     Mined notes are stored for jobs that read them in several branches; a job with a
-    single branch says so with ``one_branch`` and mines as it reads."""
+    single branch says so with ``one_branch`` and mines as it reads, and one that only
+    follows links says ``links_only`` and stores nothing else."""
 
-    def __init__(self, spark: SparkSession, root: str, now: str = NOW, one_branch: bool = False):
+    def __init__(self, spark: SparkSession, root: str, now: str = NOW, one_branch: bool = False, links_only: bool = False):
         self.spark = spark
         self.one_branch = one_branch
+        self.links_only = links_only
         self.t = Tables(spark, root)
         self.now = now
         self._cache: dict[str, DataFrame] = {}
@@ -44,7 +46,10 @@ class Vault:
     @property
     def mined(self) -> DataFrame:
         """Ids, tags and links of each note."""
-        return self._get("mined", lambda: mining.mine_notes(self.notes) if self.one_branch else materialize(mining.mine_notes(self.notes)))
+        mined = mining.mine_notes(self.notes)
+        if self.links_only:
+            mined = mined.select("vault_id", "path", "links")
+        return self._get("mined", lambda: mined if self.one_branch else materialize(mined))
 
     @property
     def catalog(self) -> DataFrame:
@@ -186,12 +191,12 @@ def link_edges(spark: SparkSession, root: str) -> DataFrame:
 
 def link_degrees(spark: SparkSession, root: str) -> DataFrame:
     """Out- and in-degree of every note."""
-    return Vault(spark, root).degrees
+    return Vault(spark, root, links_only=True).degrees
 
 
 def orphan_notes(spark: SparkSession, root: str) -> DataFrame:
     """Notes with no links either way."""
-    return Vault(spark, root).orphans
+    return Vault(spark, root, links_only=True).orphans
 
 
 def unlinked_mentions(spark: SparkSession, root: str) -> DataFrame:
@@ -264,7 +269,7 @@ def archive_candidates(spark: SparkSession, root: str) -> DataFrame:
 
 def restore_candidates(spark: SparkSession, root: str) -> DataFrame:
     """Archived notes linked again from a live note other than the index."""
-    return Vault(spark, root).to_restore
+    return Vault(spark, root, one_branch=True).to_restore
 
 
 def apply_tiering(spark: SparkSession, root: str) -> DataFrame:

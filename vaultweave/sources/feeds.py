@@ -49,7 +49,7 @@ def read_task_feed(spark: SparkSession, path: str, kind: str, landed_at: str | N
 
 
 def write_completion_pages(completions: DataFrame, path: str, page_size: int = 200) -> None:
-    """Land completions as JSON pages of about ``page_size`` items per vault, the
+    """Land completions as JSON pages of up to ``page_size`` items of one vault, the
     shape the task service delivers.  Used to replay a feed.
 
     Items are spread over a vault's pages by a hash of their id, so no page is
@@ -61,4 +61,6 @@ def write_completion_pages(completions: DataFrame, path: str, page_size: int = 2
     pages = numbered.groupBy("vault_id", "__page").agg(
         F.collect_list(F.struct("id", "task_id", "completed_at")).alias("items")
     )
-    pages.select("vault_id", "items").write.mode("overwrite").json(path)
+    # A hash deals some pages more than their share: these are cut.
+    cut = F.transform(F.sequence(F.lit(1), F.size("items"), F.lit(page_size)), lambda at: F.slice("items", at, page_size))
+    pages.select("vault_id", F.explode(cut).alias("items")).write.mode("overwrite").json(path)
