@@ -302,18 +302,19 @@ def task_root_ancestors(payloads: DataFrame) -> DataFrame:
         F.when(F.col("__ok"), F.lit(1)).otherwise(F.lit(0)).cast("bigint").alias("depth"),
         F.col("__ok").isNull().alias("done"),
     ).join(sizes, ["vault_id"])
-    state = materialize(init)
-    while True:
-        open_rows = state.filter(~F.col("done") & (F.col("depth") <= F.col("__n")))
-        if open_rows.isEmpty():
-            break
-        q = state.select("vault_id", F.col("id").alias("anc"), F.col("anc").alias("a2"), F.col("depth").alias("d2"), F.col("done").alias("done2"))
-        stepped = open_rows.join(q, ["vault_id", "anc"]).select(
+    rows = materialize(init)
+    # Tasks that reached their root are set aside; only the others are written again.
+    settled, rest = rows.filter("done"), rows.filter("NOT done")
+    while not (on_way := rest.filter(F.col("depth") <= F.col("__n"))).isEmpty():
+        ahead = settled.unionByName(rest).select(
+            "vault_id", F.col("id").alias("anc"), F.col("anc").alias("a2"), F.col("depth").alias("d2"), F.col("done").alias("done2")
+        )
+        stepped = on_way.join(ahead, ["vault_id", "anc"]).select(
             "vault_id", "id", F.col("a2").alias("anc"), (F.col("depth") + F.col("d2")).alias("depth"), F.col("done2").alias("done"), "__n"
         )
-        rest = state.join(open_rows.select("vault_id", "id"), ["vault_id", "id"], "left_anti")
-        state = materialize(rest.unionByName(stepped))
-    return state.select(
+        stepped = materialize(stepped.unionByName(rest.filter(F.col("depth") > F.col("__n"))))
+        settled, rest = settled.unionByName(stepped.filter("done")), stepped.filter("NOT done")
+    return settled.unionByName(rest).select(
         "vault_id",
         "id",
         F.when(F.col("done"), F.col("anc")).alias("root_id"),
