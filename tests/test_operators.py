@@ -284,6 +284,16 @@ def test_components_match_union_find(spark):
     assert got == want
 
 
+def test_orphans_and_restores_follow_from_linked_names(spark):
+    rows = [(1, "A.md", "B"), (1, "B.md", None), (1, "x/B.md", None), (1, "C.md", None), (1, "D.md", None), (2, "B.md", None), (1, "Archived Notes.md", "C"), (1, "Archived Notes.md", "Cold"), (1, "A.md", "Warm")]
+    outlinks = spark.createDataFrame(rows, schemas.OUTLINKS)
+    names = links.linked_names(outlinks)
+    assert {(r["vault_id"], r["name"]): r["by_note"] for r in names.collect()} == {(1, "B"): True, (1, "C"): False, (1, "Cold"): False, (1, "Warm"): True}
+    assert sorted((r["vault_id"], r["file"], r["fname"]) for r in links.unlinked_notes(outlinks, names).collect()) == [(1, "D.md", "D"), (2, "B.md", "B")]
+    log = spark.createDataFrame([(v, f"old/{n}.md", n) for v, n in ((1, "Cold"), (1, "Warm"), (2, "Warm"))], "vault_id long, file string, fname string")
+    assert [tuple(r) for r in retention.linked_again(log, names.filter("by_note")).collect()] == [(1, "old/Warm.md", "Warm", "old")]
+
+
 def test_approx_targets_within_five_percent(spark):
     o = spark.createDataFrame([(v, "a.md", f"t{i % (v * 700)}") for v in (1, 2, 3) for i in range(5000)], schemas.OUTLINKS)
     for r in links.approx_link_target_counts(o).collect():

@@ -1,6 +1,9 @@
 """Run-directory state: only committed runs are visible; replace and append."""
 
+from pyspark.sql import functions as F
+
 from vaultweave.plans.tasks import fresh_store
+from vaultweave.sources.state import BUCKETS, buckets_of
 
 SCHEMA = "k long, v string"
 
@@ -30,6 +33,26 @@ def test_state_commit_replace_and_append(spark):
     assert [r.k for r in store.read("t", SCHEMA).collect()] == [9]
 
 
+def test_derived_buckets_are_outdated_until_made_again(spark):
+    store = fresh_store(spark, "test-derived")
+    vaults = spark.range(200).select(F.col("id").alias("vault_id"))
+
+    def write(name, rows, buckets=None):
+        run = store.begin()
+        run.write_buckets(name, rows, buckets)
+        run.commit()
+
+    assert store.outdated("counts", "links") == []
+    write("links", vaults)
+    every = store.outdated("counts", "links")
+    assert every == list(range(BUCKETS))
+    write("counts", vaults, every)
+    assert store.outdated("counts", "links") == []
+    one = buckets_of(vaults.limit(1))
+    write("links", vaults.limit(0), one)
+    assert store.outdated("counts", "links") == one
+
+
 def test_compaction_merges_appends_without_changing_rows(spark):
     store = fresh_store(spark, "test-compact")
     for k in range(4):

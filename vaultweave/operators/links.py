@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vaultweave import INDEX_NOTE
 from vaultweave.functions import paths, text
 from vaultweave.operators.common import materialize, ordered_list
 
@@ -53,6 +54,19 @@ def orphan_notes(degrees: DataFrame) -> DataFrame:
     return degrees.filter((F.col("outlink_cnt") + F.col("inlink_cnt")) == 0)
 
 
+def linked_names(outlinks: DataFrame, index: str = INDEX_NOTE) -> DataFrame:
+    """``(vault_id, name, by_note)`` of every name that is linked to; ``by_note`` is false if only the
+    archive index links to it."""
+    named = outlinks.filter(F.col("outlinks").isNotNull())
+    return named.groupBy("vault_id", F.col("outlinks").alias("name")).agg(F.max(F.col("file") != index).alias("by_note"))
+
+
+def unlinked_notes(outlinks: DataFrame, names: DataFrame) -> DataFrame:
+    """``(vault_id, file, fname)`` of the orphan notes, given the ``linked_names`` of their vaults."""
+    without = link_edges(outlinks.filter(F.col("outlinks").isNull())).drop("outlinks")
+    return without.join(names.select("vault_id", F.col("name").alias("fname")), ["vault_id", "fname"], "left_anti").select("vault_id", "file", "fname")
+
+
 def backlinks(edges: DataFrame, notes: DataFrame) -> DataFrame:
     """For every note with an incoming edge, the sorted distinct files linking to
     its name.  The lists are built per target (sorted in bounded chunks, so a hub
@@ -115,14 +129,17 @@ def _small_star(e: DataFrame, keys: list[str]) -> DataFrame:
     return spokes.unionByName(centre).filter(F.col("u") != F.col("v")).distinct()
 
 
-def _unfinished(e: DataFrame, keys: list[str]) -> DataFrame:
-    """Nodes that keep a graph from being a set of stars: leaves of two centres,
-    and leaves that are centres too."""
+def _open_centres(e: DataFrame, keys: list[str]) -> DataFrame:
+    """Centres of the stars that are not whole components yet.
+
+    A star is one unless a node keeps it from that: a leaf of two centres, or a leaf
+    that is a centre too."""
     ends = e.select(*keys, "u", F.lit(1).alias("leaf"), F.lit(0).alias("centre")).unionByName(
         e.select(*keys, F.col("v").alias("u"), F.lit(0).alias("leaf"), F.lit(1).alias("centre"))
     )
     roles = ends.groupBy(*keys, "u").agg(F.sum("leaf").alias("leaf"), F.max("centre").alias("centre"))
-    return roles.filter((F.col("leaf") > 1) | ((F.col("leaf") == 1) & (F.col("centre") == 1)))
+    tangled = roles.filter((F.col("leaf") > 1) | ((F.col("leaf") == 1) & (F.col("centre") == 1))).select(*keys, "u")
+    return e.join(tangled, [*keys, "u"], "left_semi").select(*keys, "v").unionByName(tangled.withColumnRenamed("u", "v")).distinct()
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame, keys: Sequence[str] = ("vault_id",)) -> DataFrame:
@@ -131,7 +148,8 @@ def connected_components(nodes: DataFrame, edges: DataFrame, keys: Sequence[str]
     ``nodes`` has ``(*keys, node)``, ``edges`` ``(*keys, u, v)``; edges stay within one
     value of ``keys``.  Alternates the large-star and small-star steps (Kiveris et
     al., 2014) until every node has one edge, to the centre of its star; each node's
-    label is then the smallest node of its component.  No step emits all pairs of a
+    label is then the smallest node of its component.  Components that are such a star
+    already are set aside, so a round works on the others only.  No step emits all pairs of a
     group, and the state is written to the shared folder each round so plans stay short.
     """
     keys = list(keys)
@@ -140,9 +158,11 @@ def connected_components(nodes: DataFrame, edges: DataFrame, keys: Sequence[str]
         .select(*keys, F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v"))
         .distinct()
     )
-    while not _unfinished(e, keys).isEmpty():
-        e = materialize(_small_star(_large_star(e, keys), keys))
-    labels = e.select(*keys, F.col("u").alias("node"), F.col("v").alias("label"))
+    finished = e.limit(0)
+    while not (centres := materialize(_open_centres(e, keys))).isEmpty():
+        finished = finished.unionByName(e.join(centres, [*keys, "v"], "left_anti"))
+        e = materialize(_small_star(_large_star(e.join(centres, [*keys, "v"], "left_semi"), keys), keys))
+    labels = finished.unionByName(e).select(*keys, F.col("u").alias("node"), F.col("v").alias("label"))
     return nodes.select(*keys, "node").distinct().join(labels, [*keys, "node"], "left").select(
         *keys, "node", F.coalesce("label", "node").alias("label")
     )

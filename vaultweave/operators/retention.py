@@ -50,13 +50,16 @@ def restore_candidates(edges: DataFrame, log: DataFrame, index: str = INDEX_NOTE
 
     ``folder`` is the original directory ('' at the root) to restore into.
     """
-    targets = edges.filter((F.col("file") != index) & F.col("outlinks").isNotNull()).select(
-        "vault_id", F.col("outlinks").alias("fname")
-    )
+    targets = edges.filter((F.col("file") != index) & F.col("outlinks").isNotNull())
+    return linked_again(log, targets.select("vault_id", F.col("outlinks").alias("name")))
+
+
+def linked_again(log: DataFrame, names: DataFrame) -> DataFrame:
+    """``restore_candidates`` from the ``(vault_id, name)`` that live notes link to."""
     return (
         log.select("vault_id", "file", "fname")
         .distinct()
-        .join(targets, ["vault_id", "fname"], "left_semi")
+        .join(names.select("vault_id", F.col("name").alias("fname")), ["vault_id", "fname"], "left_semi")
         .select("vault_id", "file", "fname", paths.folder("file").alias("folder"))
     )
 

@@ -119,6 +119,16 @@ def take_in_scan(store: RunStore, files: DataFrame, now: str, changes: DataFrame
     return changes
 
 
+def current_linked_names(store: RunStore) -> DataFrame:
+    """The names that stored notes link to, gathered anew only in buckets whose links changed."""
+    changed = store.outdated("linked_names", "outlinks")
+    if changed:
+        run = store.begin()
+        run.write_buckets("linked_names", links.linked_names(store.read("outlinks", schemas.OUTLINKS, changed)), changed)
+        run.commit()
+    return store.read("linked_names", schemas.LINKED_NAMES)
+
+
 def sync(
     spark: SparkSession,
     root: str,
@@ -182,10 +192,10 @@ def sync(
 
     # 5. Archive idle orphans, restore linked archived notes, rebuild the index.
     cold, log = get("cold_docs"), get("archived_notes")
-    edges = materialize(links.link_edges(outlinks))
-    orphans = materialize(links.orphan_notes(links.link_degrees(edges)))
+    linked = current_linked_names(store)
+    orphans = materialize(links.unlinked_notes(outlinks, linked))
     archive = materialize(retention.archive_candidates(retention.idle_report(orphans, notes, now), now))
-    restored = materialize(retention.restored_documents(cold, doc_paths, retention.restore_candidates(edges, log), now))
+    restored = materialize(retention.restored_documents(cold, doc_paths, retention.linked_again(log, linked.filter("by_note")), now))
     back = restored.select("vault_id", F.col("path").alias("file"))
     gone = materialize(archive.select("vault_id", F.col("file").alias("path")).distinct())
     cold_paths = cold.select("vault_id", "path").unionByName(gone).distinct().join(restored.select("vault_id", "path"), ["vault_id", "path"], "left_anti")

@@ -97,6 +97,8 @@ NOTE_LINKS = _struct(("vault_id", L), ("file", S), ("fname", S), ("links", STRIN
 
 INLINKS = _struct(("vault_id", L), ("target", S), ("inlink_cnt", L))
 
+LINKED_NAMES = _struct(("vault_id", L), ("name", S), ("by_note", B))
+
 LINK_COUNTS = _struct(("vault_id", L), ("file", S), ("fname", S), ("outlink_cnt", L), ("inlink_cnt", L))
 
 # Documents as files: where each is stored, and its size and time when it was read.
@@ -130,6 +132,7 @@ STATE = {
     "vault_folders": FOLDERS,
     "notes": NOTES,
     "outlinks": OUTLINKS,
+    "linked_names": LINKED_NAMES,
     "deleted_notes": NOTES,
     "archived_notes": ARCHIVE_LOG,
     "docs": DOCS,

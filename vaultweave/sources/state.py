@@ -87,6 +87,27 @@ class RunStore:
         rows = m.filter(F.col("table") == table).select("at", "run_id", "mode", "bucket").distinct().orderBy("at", "run_id").collect()
         return [(r.run_id, r.mode, r.bucket) for r in rows]
 
+    def tables(self) -> list[str]:
+        """Names of all tables ever committed."""
+        m = self._manifest()
+        return [] if m is None else sorted(r.table for r in m.select("table").distinct().collect())
+
+    def schema(self, table: str) -> T.StructType:
+        """The columns ``table`` was last written with; none if it never had a row."""
+        filled = [entry for entry in self.committed(table) if entry[1] != "clear"]
+        if not filled:
+            return T.StructType([])
+        run_id, _, bucket = filled[-1]
+        return self.spark.read.parquet(self.data_path(table, run_id) + ("" if bucket is None else f"/bucket={bucket}")).schema
+
+    def outdated(self, table: str, source: str) -> list[int]:
+        """Buckets of ``source`` written since ``table``, which is made from it bucket by bucket, last was."""
+        m = self._manifest()
+        if m is None:
+            return []
+        at = lambda name: F.coalesce(F.max(F.when(F.col("table") == name, F.col("at"))), F.lit(""))
+        return sorted(r.bucket for r in m.groupBy("bucket").agg(at(source).alias("now"), at(table).alias("then")).filter("now > then").collect())
+
     def data_path(self, table: str, run_id: str) -> str:
         return f"{self.root}/{table}/run={run_id}"
 
