@@ -96,6 +96,22 @@ def test_edits_meet_own_moves(spark, scan, back, displaced, at):
     assert {(r.path, r.at, r.written) for r in merge.placed.collect()} == at
 
 
+def test_erased_vaults_leave_the_state_of_a_sync(spark):
+    done = lambda v: (v, f"{v}-c", "1", "2024-01-05T10:00:00Z", day("2024-01-05"))
+    both = [note(v, p, text) for v in (1, 2) for p, text in (("Hub.md", "[[Kept]]"), ("Kept.md", 'taskid: "1"'), ("Idle.md", "alone"))]
+    root = tables(spark, note_files=both, task_payloads=[task(v, k, f"t{k}") for v in (1, 2) for k in "12"], task_completions=[done(1), done(2), (1, "x", "none", "2024-01-05T10:00:00Z", day("2024-01-05"))])
+    store = fresh_store(spark, "test-erase-sync")
+    sync.sync(spark, root, store)
+    rows = lambda: {name: sorted(map(str, store.read(name, store.schema(name)).filter("vault_id = 2").collect())) for name in store.tables() if store.schema(name).names}
+    before = rows()
+    assert before["docs"] and before["completed_tasks_history"] and before["archived_notes"] and before["linked_names"]
+    assert erase.erase_vaults(store, spark.createDataFrame([(1,)], "vault_id long")) == []
+    assert rows() == before
+    for name in before:
+        every = spark.read.schema("vault_id long").option("recursiveFileLookup", "true").parquet(f"{store.root}/{name}")
+        assert every.filter("vault_id = 1").isEmpty(), name
+
+
 def test_user_text_wins_over_planned_notes(spark):
     root = tables(
         spark, note_files=NOTES, task_payloads=TASKS, note_dirs=[(1, "todoist")],
