@@ -65,6 +65,12 @@ def test_context_and_checks_decide(text, kinds):
     assert [s[0] for s in pd.find_spans(text)] == kinds
 
 
+def test_numbers_end_before_the_words_that_follow():
+    text = "IBAN GB82 WEST 1234 5698 7654 32 USD DE89370400440532013000 BIC XY, card 3056 930902 5904 1"
+    found = [(kind, text[start:end]) for kind, start, end, _ in pd.find_spans(text)]
+    assert found == [("iban", "GB82 WEST 1234 5698 7654 32"), ("iban", "DE89370400440532013000"), ("short_card", "3056 930902 5904")]
+
+
 def test_very_long_texts_take_linear_time():
     for unit in ("a", "1", "300.", "1 ", "+1 ", "@", "a@", "A1"):
         assert len(pd.find_spans(unit * 1_000_000)) < 2

@@ -44,11 +44,23 @@ def luhn(number: str) -> bool:
     return total % 10 == 0
 
 
+# Length of an international account number by its country.
+ACCOUNT_LENGTHS = dict(
+    AD=24, AE=23, AL=28, AT=20, AZ=28, BA=20, BE=16, BG=22, BH=22, BR=29, BY=28, CH=21, CR=22, CY=28, CZ=24, DE=22,
+    DK=18, DO=28, EE=20, EG=29, ES=24, FI=18, FO=18, FR=27, GB=22, GE=22, GI=23, GL=18, GR=27, GT=28, HR=21, HU=28,
+    IE=22, IL=23, IQ=23, IS=26, IT=27, JO=30, KW=30, KZ=20, LB=28, LC=32, LI=21, LT=20, LU=20, LV=21, MC=27, MD=24,
+    ME=22, MK=19, MR=27, MT=31, MU=30, NL=18, NO=15, PK=24, PL=28, PS=29, PT=25, QA=29, RO=24, RS=22, SA=24, SE=24,
+    SI=19, SK=24, SM=27, TN=24, TR=26, UA=29, VA=22, VG=24, XK=20,
+)
+
+
 def remainder_97(account: str) -> bool:
-    """Whether an international account number, its first four characters moved to the end and letters
-    read as 10 to 35, leaves 1 when divided by 97."""
+    """Whether an international account number has its country's length and, its first four characters
+    moved to the end and letters read as 10 to 35, leaves 1 when divided by 97."""
     account = account.replace(" ", "")
-    return 15 <= len(account) <= 34 and int("".join(str(int(c, 36)) for c in account[4:] + account[:4])) % 97 == 1
+    if not 15 <= len(account) == ACCOUNT_LENGTHS.get(account[:2], len(account)) <= 34:
+        return False
+    return int("".join(str(int(c, 36)) for c in account[4:] + account[:4])) % 97 == 1
 
 
 def _network_address(text: str) -> bool:
@@ -134,11 +146,24 @@ def _overlaps(spans: list[tuple[int, int]], start: int, end: int) -> bool:
     return before > 0 and spans[before - 1][1] > start
 
 
+def valid_matches(kind: Kind, text: str) -> Iterator[tuple[int, int]]:
+    """What passes the kind's check.  A pattern may run on into the words that follow, such as the
+    bank's code after an account number, so a refused match is tried again without its last words."""
+    match = COMPILED[kind.name].search(text)
+    while match:
+        start, end = match.span()
+        while end > start and not kind.valid(text[start:end]):
+            end = max(text.rfind(" ", start, end), start)
+        if end > start:
+            yield start, end
+        match = COMPILED[kind.name].search(text, end if end > start else match.end())
+
+
 def find_spans(text: str) -> list[tuple[str, int, int, float]]:
     """``(kind, start, end, score)`` by kind and place, in characters, ``end`` exclusive.
 
-    Spans of one kind never overlap; a match that its check refuses is dropped as a whole.
-    Kinds that depend on context are only looked for where no certain one lies.
+    Spans of one kind never overlap.  A match of a certain kind that its check refuses is dropped as
+    a whole.  Kinds that depend on context are only looked for where no certain one lies.
     """
     found = [("email", start, end, 1.0) for start, end in mail_addresses(text)]
     if not any(c in text for c in "0123456789"):
@@ -147,11 +172,11 @@ def find_spans(text: str) -> list[tuple[str, int, int, float]]:
         found += [(kind.name, m.start(), m.end(), kind.score) for m in COMPILED[kind.name].finditer(text) if kind.valid(m.group())]
     taken = _merged(sorted((start, end) for _, start, end, _ in found))
     for kind in BY_CONTEXT:
-        for match in COMPILED[kind.name].finditer(text):
-            if kind.valid(match.group()) and not _overlaps(taken, match.start(), match.end()):
-                score = score_in_context(kind, text, match.start())
+        for start, end in valid_matches(kind, text):
+            if not _overlaps(taken, start, end):
+                score = score_in_context(kind, text, start)
                 if score >= LEAST_SCORE:
-                    found.append((kind.name, match.start(), match.end(), score))
+                    found.append((kind.name, start, end, score))
     return found
 
 
