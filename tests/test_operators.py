@@ -387,6 +387,15 @@ def test_mentions_are_whole_words(spark):
     assert len(found) == len(want) and {(r.file, r.mentioned_in) for r in found} == want
 
 
+def test_common_words_alone_bring_up_no_note(spark):
+    names = spark.createDataFrame([(1, "red blue green"), (1, "red blue green tea"), (1, "blue")], "vault_id long, name string")
+    texts = ["green blue red", "red, blue: green", "red blue red green red blue", "green tea", "a red blue green tea"]
+    notes = spark.createDataFrame([(v, str(i), t) for v in (1, 2) for i, t in enumerate(texts)], "vault_id long, path string, low string")
+    got = {(r.vault_id, r.path): sorted(r.names) for r in links.possible_mentions(names, notes).collect()}
+    every = ["blue", "red blue green", "red blue green tea"]
+    assert got == {(1, "0"): ["blue"], (1, "1"): every[:2], (1, "2"): ["blue"], (1, "4"): every}
+
+
 def test_changed_notes(spark):
     day = lambda n: datetime(2024, 1, n)
     now = spark.createDataFrame([(1, "new.md", day(1)), (1, "same.md", day(2)), (1, "older.md", day(1))], "vault_id long, path string, mtime timestamp_ntz")
