@@ -1,5 +1,6 @@
 import hashlib
 import time
+import tracemalloc
 from itertools import combinations
 
 import numpy as np
@@ -9,7 +10,7 @@ import xxhash
 from pyspark.sql import functions as F
 
 from vaultweave.llm import exact_dedup, simhash
-from vaultweave.llm.bytes import utf8
+from vaultweave.llm.bytes import run_hashes, runs, slices, utf8
 from vaultweave.llm.groups import join_groups
 
 ROWS = [(1, "same text"), (2, "same text"), (3, None), (4, ""), (5, "other"), (5, "other"), (None, "same text"), (6, "x" * 200_000), (7, "x" * 200_000), (8, "x" * 199_999 + "y")]
@@ -127,3 +128,14 @@ def test_near_duplicates_keep_one_of_each_group(spark):
     assert left.columns == docs.columns
     assert sorted((r.doc_id, r.text) for r in left.collect()) == [(3, "A  b c d"), (4, "entirely different words here"), (5, None)]
     assert simhash.near_duplicates(docs.limit(0), 3, 3).count() == 0
+
+
+def test_long_batches_take_little_memory():
+    batch = pa.RecordBatch.from_arrays([pa.array(["some words of a text " * 50] * 6000)], ["text"])
+    tracemalloc.start()
+    for part in slices([batch], "text"):
+        data, offsets = utf8(part.column("text"))
+        run_hashes(data, *runs((data != 32).astype(np.uint8), offsets))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 40 << 20

@@ -2,7 +2,7 @@
 
 Operators that look at every character run inside ``mapInArrow`` on the column's
 own byte buffer: no Python string is made per row.  ``slices`` keeps the working
-set to a few megabytes of text (or one longer text) at a time.
+set to half a megabyte of text (or one longer text) at a time.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 19
 _MULTIPLIER = 0x9E3779B97F4A7C15
 _INVERSE = pow(_MULTIPLIER, -1, 1 << 64)
 _powers = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
