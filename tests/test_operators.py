@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from vaultweave import schemas
 from vaultweave.operators import links, mining, reconcile, retention
 from vaultweave.operators import tasks as T
+from vaultweave.operators.common import without_keys
 
 NOW = "2024-06-01 00:00:00"
 
@@ -404,3 +405,13 @@ def test_changed_notes(spark):
     )
     got = {(r.path, r.change, r.mtime) for r in mining.changed_notes(now, before).collect()}
     assert got == {("new.md", "added", day(1)), ("older.md", "edited", day(1)), ("gone.md", "removed", day(4))}
+
+
+def test_rows_without_keys(spark):
+    """Many keys share a mark when there is one number of marks only; rows with such a mark are compared in full."""
+    rows = spark.createDataFrame([(i % 500 if i % 7 else None, i) for i in range(1000)], "k long, n long")
+    keys = spark.createDataFrame([(k,) for k in [*range(0, 500, 25), None]], "k long")
+    want = sorted(i for i in range(1000) if i % 7 and i % 500 % 25)
+    for slots in (1, 1 << 18):
+        kept = without_keys(rows, F.col("k"), keys, slots)
+        assert kept.columns == rows.columns and sorted(r.n for r in kept.collect()) == want
