@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from vaultweave import schemas
 from vaultweave.operators import links, mining, reconcile, retention
 from vaultweave.operators import tasks as T
-from vaultweave.operators.common import without_keys
+from vaultweave.operators.common import sparse_join, without_keys
 
 NOW = "2024-06-01 00:00:00"
 
@@ -415,3 +415,20 @@ def test_rows_without_keys(spark):
     for slots in (1, 1 << 18):
         kept = without_keys(rows, F.col("k"), keys, slots)
         assert kept.columns == rows.columns and sorted(r.n for r in kept.collect()) == want
+
+
+def test_sparse_join_equals_a_plain_join(spark):
+    rows = spark.range(300).selectExpr("if(id % 50 = 0, null, id % 40) AS a", "concat('n', id % 7) AS b", "id")
+    few = rows.filter("id % 11 = 0").select("a", "b").distinct().withColumn("more", F.lit(1))
+    for how in ("inner", "left", "left_semi", "left_anti"):
+        found, plain = sparse_join(rows, few, ["a", "b"], how), rows.join(few, ["a", "b"], how)
+        assert found.columns == plain.columns
+        assert sorted(map(str, found.collect())) == sorted(map(str, plain.collect()))
+
+
+def test_task_completed_often_has_one_last_modification(spark):
+    made = datetime(2024, 1, 1)
+    rows = [(1, f"c{k}", "t", "Water plants", None, made) for k in range(5)] + [(1, None, "kid", "Fill can", "t", datetime(2024, 2, 1))]
+    tasks = spark.createDataFrame(rows, "vault_id long, uid string, id string, content string, parent_id string, created_at timestamp_ntz")
+    assert T.task_last_modified(tasks).count() == 5
+    assert [tuple(r) for r in T.task_last_modified(tasks, per_completion=False).collect()] == [(1, "t", "Water plants", made, datetime(2024, 2, 1))]
