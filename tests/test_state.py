@@ -3,6 +3,7 @@
 from pyspark.sql import functions as F
 
 from vaultweave.plans.tasks import fresh_store
+from vaultweave.sources import state
 from vaultweave.sources.state import BUCKETS, buckets_of
 
 SCHEMA = "k long, v string"
@@ -64,3 +65,19 @@ def test_compaction_merges_appends_without_changing_rows(spark):
         after = store.compact("t", SCHEMA)
         assert len(store.paths("t")) == 1 and len(after.inputFiles()) == 1
         assert sorted(after.collect()) == sorted(before.collect())
+
+
+def test_buckets_rewritten_in_place_keep_their_rows_and_stay_few_files(spark, monkeypatch):
+    monkeypatch.setattr(state, "FILES", 1)
+    store = fresh_store(spark, "test-in-place")
+    schema = "vault_id long, v long"
+    files = []
+    for k in range(4):
+        added = spark.range(200).select(F.col("id").alias("vault_id"), F.lit(k).cast("long").alias("v")).coalesce(1)
+        run = store.begin()
+        run.write_buckets("t", store.read("t", schema).unionByName(added), in_place=True)
+        run.commit()
+        files.append(len(store.read("t", schema).inputFiles()))
+    assert store.read("t", schema).distinct().count() == store.read("t", schema).count() == 4 * 200
+    assert max(files) <= 3 * BUCKETS
+    assert any(later < before for before, later in zip(files, files[1:]))
